@@ -1,0 +1,207 @@
+"""Iterative graph algorithms over DataFrames of ``source`` and ``target`` nodes.
+
+Every iteration ends in a reliable checkpoint, which keeps plans short and lets a job lose
+executors without starting over. Only a few counters per iteration leave the cluster.
+"""
+
+from itertools import combinations_with_replacement
+
+import numpy as np
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
+
+from routeloom.operators.skew import HotKeySplit
+from routeloom.runtime import cached, cut_lineage
+
+_MAX_BROADCAST_BYTES = 16 * 2**20
+_ROW_OVERHEAD_BYTES = 48
+_STEPS_PER_CYCLE = 5
+
+
+def cheapest_paths(edges: DataFrame, start: str, start_cost: Column, cost: Column) -> DataFrame:
+    """The lowest ``cost`` of each ``node`` that ``start`` reaches, and the edge it comes ``via``.
+
+    Only nodes that just got cheaper are expanded, until none does. Of equally cheap edges the
+    smallest ``via`` wins.
+
+    Args:
+        edges: The texts ``source``, ``target`` and ``via``, and whatever ``cost`` needs.
+        start: The node to start from.
+        start_cost: Its cost.
+        cost: The cost at the target of an edge, from the edge's columns and the column ``cost`` at
+            its source; null if the edge cannot be taken. It must exceed the cost at the source
+            and must not rise when that falls.
+    """
+    reached = edges.sparkSession.range(1, numPartitions=1).select(
+        F.lit(start).alias("node"),
+        start_cost.alias("cost"),
+        F.lit(None).cast("string").alias("via"),
+        F.lit(True).alias("improved"),
+    )
+    frontier_bytes = len(start.encode()) + _ROW_OVERHEAD_BYTES
+    frontier_size = F.sum(F.when(F.col("improved"), F.octet_length("node") + _ROW_OVERHEAD_BYTES))
+    with cached(edges):
+        split = HotKeySplit.plan(edges, ["source"], [F.xxhash64("target", "via")])
+        while frontier_bytes:
+            frontier = reached.where("improved").select(F.col("node").alias("source"), "cost")
+            if frontier_bytes <= _MAX_BROADCAST_BYTES:
+                taken = edges.join(F.broadcast(frontier), "source")
+            else:
+                taken = split.join(edges, frontier)
+            offers = taken.select(F.col("target").alias("node"), cost.alias("cost"), "via")
+            reached, (frontier_bytes,) = _checkpoint_with(
+                _keep_cheapest(reached, offers.dropna(subset="cost")), frontier_size
+            )
+    return reached.drop("improved")
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Each ``node``, the smallest node of its undirected ``component``, and ``component_size``.
+
+    Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
+    MapReduce and Beyond" (2014), until each component is a star around its smallest node. Long
+    chains collapse in few iterations, and the number of links never grows.
+    """
+    high, low = F.col("high"), F.col("low")
+    ends = F.greatest("source", "target").alias("high"), F.least("source", "target").alias("low")
+    given, (link_count,) = _checkpoint_with(edges.select(*ends).distinct(), F.count("*"))
+    links = given.where(high != low)
+    while True:
+        arcs = links.select(F.inline(F.array(_arc(high, low), _arc(low, high))))
+        neighbourhoods, (unsettled,) = _checkpoint_with(
+            _smallest_around(arcs), F.count_if((F.col("smallest") < F.col("node")) & (F.col("degree") > 1))
+        )
+        if not unsettled:
+            break
+        links = _small_star(_large_star(arcs, neighbourhoods, link_count), link_count)
+
+    loops = given.where(high == low).select(high.alias("node"), low.alias("smallest"))
+    labels = cut_lineage(
+        neighbourhoods.drop("degree").union(loops).groupBy("node").agg(F.min("smallest").alias("component"))
+    )
+    sizes = labels.groupBy("component").agg(F.count("*").alias("component_size"))
+    split = HotKeySplit.plan(labels, ["component"], [F.xxhash64("node")])
+    return split.join(labels, sizes).select("node", "component", "component_size")
+
+
+def page_rank(links: DataFrame, damping: float, tolerance: float) -> DataFrame:
+    """The weighted PageRank ``score`` and the ``out_weight`` of each ``node``.
+
+    Solves ``y = 1 + damping * inflow(y)`` and scales ``y`` to sum to 1, which equals PageRank with
+    dead ends spreading their score evenly. If one step moves no ``y`` by more than ``r``, every
+    ``y`` is within the fraction ``r`` of its fixed point. So ``tolerance`` is a guaranteed bound
+    on the relative error of each score.
+
+    Args:
+        links: ``source``, ``target`` and a positive ``weight``, without links of a node to itself.
+        damping: The share of a score that is passed on, below 1.
+        tolerance: The greatest relative error of a score.
+    """
+    with cached(links):
+        ends = F.array(
+            F.struct(F.col("source"), F.col("weight")),
+            F.struct(F.col("target").alias("source"), F.lit(0).alias("weight")),
+        )
+        nodes = links.select(F.inline(ends)).groupBy("source").agg(F.sum("weight").alias("out_weight"))
+        nodes = cut_lineage(nodes)
+        split = HotKeySplit.plan(links, ["source"], [F.xxhash64("target")])
+        share = (damping * F.col("weight") / F.col("out_weight")).alias("share")
+        # An empty flow from each node to itself carries its earlier values through every step.
+        stays = nodes.select("source", F.col("source").alias("target"), F.lit(0.0).alias("share"))
+        with cached(split.join(links, nodes).select("source", "target", share).union(stays)) as flows:
+            flows.count()
+            values, residual = nodes.select("source", F.lit(1 / (1 - damping)).alias("y0")), 1.0
+            while residual > tolerance / (2 + tolerance):
+                values, residual = _extrapolate(_power_steps(flows, values, split))
+    total = values.agg(F.sum("y0")).first()[0]
+    score = (F.col("y0") / total).alias("score")
+    return nodes.join(values, "source").select(F.col("source").alias("node"), "out_weight", score)
+
+
+def _checkpoint_with(rows: DataFrame, *totals: Column) -> tuple[DataFrame, list]:
+    """Checkpoint ``rows`` and compute some aggregates over them in the same pass."""
+    observation = Observation()
+    named = {f"total_{place}": total for place, total in enumerate(totals)}
+    saved = cut_lineage(rows.observe(observation, *(c.alias(name) for name, c in named.items())))
+    return saved, [observation.get[name] for name in named]
+
+
+def _keep_cheapest(reached: DataFrame, offers: DataFrame) -> DataFrame:
+    known = reached.select("node", "cost", "via", F.col("cost").alias("old_cost"))
+    improved = ~F.col("best.cost").eqNullSafe(F.col("old_cost"))
+    return (
+        known.unionByName(offers, allowMissingColumns=True)
+        .groupBy("node")
+        .agg(F.min(F.struct("cost", "via")).alias("best"), F.min("old_cost").alias("old_cost"))
+        .select("node", "best.*", improved.alias("improved"))
+    )
+
+
+def _arc(node: Column, neighbour: Column) -> Column:
+    return F.struct(node.alias("node"), neighbour.alias("neighbour"))
+
+
+def _smallest_around(arcs: DataFrame) -> DataFrame:
+    smallest = F.least("node", F.min("neighbour"))
+    return arcs.groupBy("node").agg(smallest.alias("smallest"), F.count("*").alias("degree"))
+
+
+def _join_on_node(arcs: DataFrame, neighbourhoods: DataFrame, link_count: int) -> DataFrame:
+    split = HotKeySplit.plan(arcs, ["node"], [F.xxhash64("node", "neighbour")], link_count)
+    return split.join(arcs, neighbourhoods)
+
+
+def _large_star(arcs: DataFrame, neighbourhoods: DataFrame, link_count: int) -> DataFrame:
+    """Link each node's larger neighbours to the smallest node around it; arcs point downward."""
+    upward = arcs.where(F.col("neighbour") > F.col("node"))
+    relinked = _join_on_node(upward, neighbourhoods, link_count)
+    return cut_lineage(relinked.select("neighbour", "smallest").toDF("node", "neighbour"))
+
+
+def _small_star(downward: DataFrame, link_count: int) -> DataFrame:
+    """Link each node and its smaller neighbours to the smallest of them."""
+    return cut_lineage(
+        _join_on_node(downward, _smallest_around(downward), link_count)
+        .select(F.explode(F.array("node", "neighbour")).alias("high"), F.col("smallest").alias("low"))
+        .where(F.col("high") != F.col("low"))
+        .distinct()
+    )
+
+
+def _power_steps(flows: DataFrame, values: DataFrame, split: HotKeySplit) -> DataFrame:
+    """From the column ``y0``, add the next iterates as ``y1``, ``y2`` and so on."""
+    is_stay = F.col("source") == F.col("target")
+    for step in range(_STEPS_PER_CYCLE):
+        earlier = (F.max(F.when(is_stay, F.col(y))).alias(y) for y in values.columns[1:])
+        newest = (1 + F.sum(F.col("share") * F.col(f"y{step}"))).alias(f"y{step + 1}")
+        inflows = split.join(flows, values).groupBy("target").agg(*earlier, newest)
+        values = inflows.withColumnRenamed("target", "source")
+    return cut_lineage(values)
+
+
+def _extrapolate(iterates: DataFrame) -> tuple[DataFrame, float]:
+    """Mix the iterates so that their changes cancel out; also returns a bound on the error.
+
+    This is reduced-rank extrapolation, which saves about two steps in three. The mix is taken
+    only if it beats the last iterate, so convergence is never slower than without it.
+    """
+    steps = range(_STEPS_PER_CYCLE)
+    changes = [F.col(f"y{step + 1}") - F.col(f"y{step}") for step in steps]
+    pairs = list(combinations_with_replacement(steps, 2))
+    products = iterates.agg(*(F.sum(changes[i] * changes[j]) for i, j in pairs)).fillna(0).first()
+    gram = np.zeros((len(steps), len(steps)))
+    for (i, j), product in zip(pairs, products, strict=True):
+        gram[i, j] = gram[j, i] = product
+    ridge = 1e-13 * (gram.trace() or 1) * np.eye(len(steps))
+    weights = np.linalg.solve(gram + ridge, np.ones(len(steps)))
+    weights = (weights / weights.sum()).tolist()
+
+    mixed = F.abs(sum(weight * change for weight, change in zip(weights, changes, strict=True)))
+    plain = F.abs(changes[-1])
+    mix_is_better, mixed_residual, plain_residual = iterates.agg(
+        F.sum(mixed) < F.sum(plain), F.max(mixed), F.max(plain)
+    ).first()
+    if not mix_is_better:
+        return iterates.select("source", F.col(f"y{len(steps)}").alias("y0")), plain_residual or 0.0
+    value = sum(weight * F.col(f"y{step + 1}") for step, weight in enumerate(weights))
+    return iterates.select("source", value.alias("y0")), mixed_residual
