@@ -1,6 +1,7 @@
 """Expressions over the columns of a route: its identity, its mutable state and its limits."""
 
 from collections.abc import Iterable
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,6 +30,7 @@ def as_stored(field: str) -> Column:
     return F.upper(field) if field in AIRPORT_FIELDS else F.col(field)
 
 
+@cache
 def route_id(rules: RouteRules = DEFAULT_RULES) -> Column:
     """The leading hex digits of the SHA-256 of ``airline|SOURCE|DESTINATION|time``.
 
@@ -56,6 +58,7 @@ def exceeds_limit(column: str) -> Column:
     return F.length(column) > MAX_LENGTHS[column]
 
 
+@cache
 def too_long_to_store() -> Column:
     """Whether any route text is over its limit once stored. Upper-casing can lengthen a text."""
     over = any_of(F.length(as_stored(field)) > MAX_LENGTHS[field] for field in TEXT_FIELDS)

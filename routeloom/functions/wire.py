@@ -44,6 +44,11 @@ def json_member_types(payload: Column) -> Column:
     )
 
 
+def may_hold_container_or_fraction(payload: Column) -> Column:
+    """False only if no member is an object, an array, or a number with decimals or an exponent."""
+    return payload.rlike(r":\s*+(?:[\[{]|-?\d++[.eE])")
+
+
 def is_absent(text: Column) -> Column:
     """Whether a number or time is left out: null, empty or only padding."""
     return text.isNull() | text.rlike(_padded(""))

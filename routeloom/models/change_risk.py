@@ -6,7 +6,7 @@ fixed number of features, so the model does not grow with the data and takes uns
 
 from datetime import datetime, timedelta
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -20,8 +20,12 @@ _PRIOR_PRECISION = 3.0
 _MAX_ITERATIONS = 30
 
 
-def predict_changes(routes: DataFrame, cutoff: datetime) -> DataFrame:
-    """Learn from routes that depart before ``cutoff``; give later ones a ``probability``."""
+def predict_changes(routes: DataFrame, cutoff: datetime, model_path: str) -> DataFrame:
+    """Learn from routes that depart before ``cutoff``; give later ones a ``probability``.
+
+    The model is saved at the new ``model_path``. If all training routes fared alike there is
+    nothing to learn, and every route gets their smoothed rate of change.
+    """
     is_past = F.col("departure_time") < time_literal(cutoff)
     training = routes.where(is_past).withColumn("label", (F.col("version") > 0).cast("double"))
     upcoming = routes.where(~is_past)
@@ -29,10 +33,16 @@ def predict_changes(routes: DataFrame, cutoff: datetime) -> DataFrame:
     if changed in (0, size):
         return upcoming.select("id", F.lit((changed + 1) / (size + 2)).alias("probability"))
 
-    model = LogisticRegression(
+    learner = LogisticRegression(
         regParam=_PRIOR_PRECISION / size, standardization=False, maxIter=_MAX_ITERATIONS, tol=1e-4
-    ).fit(_with_features(training))
-    scored = model.transform(_with_features(upcoming))
+    )
+    learner.fit(_with_features(training)).save(model_path)
+    return score_routes(upcoming, model_path)
+
+
+def score_routes(routes: DataFrame, model_path: str) -> DataFrame:
+    """The ``probability`` of a change for each route, by a saved model."""
+    scored = LogisticRegressionModel.load(model_path).transform(_with_features(routes))
     return scored.select("id", vector_to_array("probability")[1].alias("probability"))
 
 

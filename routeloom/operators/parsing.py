@@ -5,6 +5,8 @@ value into null, so a misspelled departure would silently get the default time a
 Here every payload either yields a route or carries the reason why it does not.
 """
 
+from functools import cache, reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,31 +34,32 @@ def parse_payloads(messages: DataFrame) -> DataFrame:
     then hold whatever could be read. Missing stops are 0 and other missing fields are null.
     Works on batches and streams, without a shuffle.
     """
-    members = F.col("_members")
-    parsed = (
-        messages.withColumn("_members", wire.json_members(F.col("msg_value")))
-        .withColumns({f"_{field}": members[name] for field, name in WIRE_NAMES.items()})
-        .withColumn("_whole_stops", wire.integer_from_text(_text("stops")))
-        .withColumn("_types", F.when(_types_matter(), wire.json_member_types(F.col("msg_value"))))
-        .withColumns(
-            {
-                **{field: _text(field) for field in TEXT_FIELDS},
-                "stops": _stops(),
-                "departure_time": wire.time_from_text(_text("departure_time")),
-            }
-        )
-    )
+    parsed = reduce(lambda rows, columns: rows.withColumns(columns), _steps(), messages)
     # Catalyst would copy the whole parse into each later filter on its results, but it pushes no
     # filter through a generator.
-    outcome = F.struct(*ROUTE_FIELDS, _first_fault().alias("reason"))
-    return parsed.select(*messages.columns, F.inline(F.array(outcome)))
+    return parsed.select(*messages.columns, F.inline(F.array("_outcome")))
 
 
 def drop_bad_records(parsed: DataFrame) -> DataFrame:
-    """Keep the sound rows of :func:`parse_payloads`."""
+    """Keep the rows that have no ``reason`` against them."""
     return parsed.where(F.col("reason").isNull()).drop("reason")
 
 
+@cache
+def _steps() -> tuple[dict[str, Column], ...]:
+    """The columns to add, each step building on the one before. Built once, not per batch."""
+    payload, members = F.col("msg_value"), F.col("_members")
+    # Types settle only what texts leave open, so few payloads need to be read a second time.
+    types = F.when(wire.may_hold_container_or_fraction(payload), wire.json_member_types(payload))
+    converted = {"stops": _stops(), "departure_time": wire.time_from_text(_text("departure_time"))}
+    return (
+        {"_members": wire.json_members(payload), "_types": types},
+        {f"_{field}": members[name] for field, name in WIRE_NAMES.items()},
+        {field: _text(field) for field in TEXT_FIELDS} | converted,
+        {"_outcome": F.struct(*ROUTE_FIELDS, _first_fault().alias("reason"))},
+    )
+
+
 def _text(field: str) -> Column:
     return F.col(f"_{field}")
 
@@ -66,29 +69,30 @@ def _json_type(field: str) -> Column:
     return F.get("_types", place.cast("int") - 1)
 
 
-def _types_matter() -> Column:
-    """Whether the texts alone leave the outcome open. Only these few payloads are read twice."""
-    looks_nested = any_of(F.substring(_text(field), 1, 1).isin("{", "[") for field in TEXT_FIELDS)
-    return looks_nested | (_text("stops").isNotNull() & F.col("_whole_stops").isNull())
-
-
 def _stops() -> Column:
     """Digits count whether quoted or not; a fraction counts, cut toward zero, only as a number."""
+    text = _text("stops")
     return F.coalesce(
-        "_whole_stops",
-        F.when(wire.is_absent(_text("stops")), 0),
-        F.when(_json_type("stops") == "number", _text("stops").try_cast("double").try_cast("int")),
+        wire.integer_from_text(text),
+        F.when(wire.is_absent(text), 0),
+        F.when(_json_type("stops") == "number", text.try_cast("double").try_cast("int")),
     )
 
 
-def _first_fault() -> Column:
+def _has_unknown_field() -> Column:
+    known_values = sum(_text(field).isNotNull().cast("int") for field in ROUTE_FIELDS)
     unknown_names = F.array_except(F.map_keys("_members"), F.lit(list(WIRE_NAMES.values())))
+    # The cheap count settles nearly every payload; members that are null need a look at the names.
+    return (F.size("_members") > known_values) & (F.size(unknown_names) > 0)
+
+
+def _first_fault() -> Column:
     nested = any_of(_json_type(field).isin("object", "array") for field in TEXT_FIELDS)
     bad_time = F.col("departure_time").isNull() & ~wire.is_absent(_text("departure_time"))
     unreadable = F.when(is_blank(F.col("msg_value")), BLANK).otherwise(MALFORMED_JSON)
     return (
         F.when(F.col("_members").isNull(), unreadable)
-        .when(F.size(unknown_names) > 0, UNKNOWN_FIELD)
+        .when(_has_unknown_field(), UNKNOWN_FIELD)
         .when(F.col("_types").isNotNull() & nested, BAD_FIELD_TYPE)
         .when(F.col("stops").isNull(), BAD_STOPS)
         .when(bad_time, BAD_DEPARTURE_TIME)

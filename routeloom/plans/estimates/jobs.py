@@ -59,10 +59,18 @@ def approx_known_routes(
 
 
 def predict_route_changes(
-    spark: SparkSession, data_dir: str, *, cutoff: datetime = datetime(2025, 2, 15)
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cutoff: datetime = datetime(2025, 2, 15),
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """For each route that departs from ``cutoff`` on, the probability that it gets changed."""
-    return predict_changes(read_table(spark, data_dir, "routes"), cutoff)
+    """For each route that departs from ``cutoff`` on, the probability that it gets changed.
+
+    Writes ``change_model``, with which later routes can be scored without training again.
+    """
+    model_path = f"{output_folder(spark, output_dir)}/change_model"
+    return predict_changes(read_table(spark, data_dir, "routes"), cutoff, model_path)
 
 
 def predict_missing_equipment(
