@@ -43,12 +43,20 @@ def counts_with_subtotals(routes: DataFrame) -> DataFrame:
         F.min("departure_time").alias("first_departure"),
         F.max("departure_time").alias("last_departure"),
     )
-    totals = finest.rollup(*LEG_FIELDS).agg(
-        *(F.sum(name).alias(name) for name in ("route_count", "nonstop", "code_shares")),
-        F.count_distinct("equipment").alias("equipment_kinds"),
-        F.min("first_departure").alias("first_departure"),
-        F.max("last_departure").alias("last_departure"),
-        (len(LEG_FIELDS) - F.bit_count(F.grouping_id())).alias("depth"),
+    counts = ("route_count", "nonstop", "code_shares")
+    # A rollup of no rows has no grand total, so a row of zeros stands by.
+    zeros = routes.sparkSession.sql(f"SELECT {', '.join(f'0 AS {name}' for name in counts)}")
+    totals = (
+        finest.unionByName(zeros, allowMissingColumns=True)
+        .rollup(*LEG_FIELDS)
+        .agg(
+            *(F.sum(name).alias(name) for name in counts),
+            F.count_distinct("equipment").alias("equipment_kinds"),
+            F.min("first_departure").alias("first_departure"),
+            F.max("last_departure").alias("last_departure"),
+            (len(LEG_FIELDS) - F.bit_count(F.grouping_id())).alias("depth"),
+        )
+        .where((F.col("route_count") > 0) | (F.col("depth") == 0))
     )
     return totals.select("depth", *totals.columns[:-1])
 

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from routeloom.functions.clock import millis_between
+from routeloom.runtime import cut_lineage
 
 # 2**14 registers: at most 16 kB per sketch and a standard error of 0.8%.
 _HLL_PRECISION = 14
@@ -63,23 +64,22 @@ def daily_delay_quantiles(events: DataFrame) -> DataFrame:
 def frequent_senders(events: DataFrame, share: float) -> DataFrame:
     """All sender keys with at least ``share`` of the keyed events, and none with under half of it.
 
-    The sketch tracks enough keys to be off by less than a quarter of ``share``, so cutting at
-    three quarters keeps both promises.
+    Each part of the log gets a frequent-items sketch that is off by less than a quarter of
+    ``share``, and so is the sum of their estimates. Cutting at three quarters keeps both promises.
     """
-    tracked = math.ceil(16 / share)
-    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked))
-    leaders = F.call_function("approx_top_k_estimate", merged, F.lit(math.ceil(2 / share)))
-    return (
+    tracked = F.lit(math.ceil(24 / share))
+    leaders = F.call_function("approx_top_k", F.col("msg_key"), tracked, tracked)
+    parts = cut_lineage(
         events.where(F.col("msg_key").isNotNull())
         .groupBy(F.spark_partition_id() % _MERGE_GROUPS)
-        .agg(
-            F.call_function("approx_top_k_accumulate", F.col("msg_key"), F.lit(tracked)).alias("sketch"),
-            F.count("*").alias("events"),
-        )
-        .agg(leaders.alias("leaders"), F.sum("events").alias("events"))
-        .select(F.inline("leaders"), "events")
-        .where(F.col("count") >= 0.75 * share * F.col("events"))
-        .select(F.col("item").alias("msg_key"), F.col("count").alias("estimated_events"))
+        .agg(leaders.alias("leaders"), F.count("*").alias("events"))
+    )
+    total = parts.agg(F.sum("events")).first()[0] or 0
+    return (
+        parts.select(F.inline("leaders"))
+        .groupBy(F.col("item").alias("msg_key"))
+        .agg(F.sum("count").alias("estimated_events"))
+        .where(F.col("estimated_events") >= 0.75 * share * total)
     )
 
 

@@ -15,10 +15,11 @@ from routeloom.operators.intake import (
     route_records,
     screen_events,
 )
+from routeloom.operators.latest import latest_per_key
 from routeloom.operators.payloads import screen_repaired
 from routeloom.rules import DEFAULT_RULES, RouteRules
-from routeloom.runtime import cached, output_folder
-from routeloom.schemas import AUDIT_STAMPS, EVENTS, LEG_FIELDS, ROUTE_FIELDS
+from routeloom.runtime import cached, cut_lineage, output_folder
+from routeloom.schemas import AUDIT_STAMPS, EVENTS, IDENTITY_FIELDS, LEG_FIELDS, ROUTE_FIELDS
 from routeloom.sources.tables import read_log, read_table, write_table, write_tables
 
 _RECORD_COLUMNS = ("seq", "id", *ROUTE_FIELDS, "defaulted", "arrived_at")
@@ -72,10 +73,11 @@ def stamp_audit_columns(
     spark: SparkSession, data_dir: str, *, rules: RouteRules = DEFAULT_RULES
 ) -> DataFrame:
     """A dry run: the audit stamps and version that the log would give each route it changes."""
-    proposals = upsert.record_proposals(route_records(read_log(spark, data_dir), rules), rules)
-    size = read_table(spark, data_dir, "route_events").count()
-    changes = upsert.real_changes(proposals, read_table(spark, data_dir, "routes"), size)
-    return upsert.final_rows(changes).select("id", *AUDIT_STAMPS.names)
+    records = route_records(read_log(spark, data_dir), rules)
+    with cached(upsert.record_proposals(records, rules).drop(*IDENTITY_FIELDS)) as proposals:
+        changes = upsert.real_changes(proposals, read_table(spark, data_dir, "routes"))
+        stamps = changes.select("id", *AUDIT_STAMPS.names)
+        return cut_lineage(latest_per_key(stamps, ["id"], "version"))
 
 
 def require_route_fields(

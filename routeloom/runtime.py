@@ -28,6 +28,13 @@ def session_builder(app_name: str = "routeloom") -> SparkSession.Builder:
     )
 
 
+def settings_under(spark: SparkSession, group: str) -> dict[str, str]:
+    """The session's ``spark.routeloom.<group>.*`` settings, by the rest of their name."""
+    prefix = f"spark.routeloom.{group}."
+    settings = spark.conf.getAll.items()
+    return {name.removeprefix(prefix): value for name, value in settings if name.startswith(prefix)}
+
+
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether all tasks share one JVM, as in local mode."""
     return _SINGLE_PROCESS_MASTER.fullmatch(spark.sparkContext.master) is not None

@@ -13,6 +13,10 @@ from pyspark.sql.types import BinaryType, TimestampType
 from routeloom.schemas import BIGINT, INT, layout
 from routeloom.sources.endpoint import Endpoint
 
+# Default names of the input and the output topic.
+EVENT_TOPIC = "routes"
+FEED_TOPIC = "routes-ag"
+
 # The columns of Spark's Kafka source that the service uses.
 TOPIC_RECORDS = layout(
     key=BinaryType(), value=BinaryType(), partition=INT, offset=BIGINT, timestamp=TimestampType()
@@ -21,13 +25,13 @@ TOPIC_RECORDS = layout(
 _POSITIONS_PER_BATCH = 2**32
 
 
-def topic_source(servers: str, topic: str = "routes", **options: str) -> Endpoint:
+def topic_source(servers: str, topic: str = EVENT_TOPIC, **options: str) -> Endpoint:
     """The topic of raw events, read from its start unless a checkpoint says otherwise."""
     defaults = {"subscribe": topic, "startingOffsets": "earliest"}
     return Endpoint("kafka", options={"kafka.bootstrap.servers": servers, **defaults, **options})
 
 
-def topic_sink(servers: str, topic: str = "routes-ag", **options: str) -> Endpoint:
+def topic_sink(servers: str, topic: str = FEED_TOPIC, **options: str) -> Endpoint:
     """The topic of the change feed, compressed and acknowledged by all in-sync replicas."""
     defaults = {"topic": topic, "kafka.acks": "all", "kafka.compression.type": "lz4"}
     return Endpoint("kafka", options={"kafka.bootstrap.servers": servers, **defaults, **options})

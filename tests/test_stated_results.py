@@ -1,0 +1,22 @@
+"""Every job that has a SQL statement beside it returns what that statement says."""
+
+import pytest
+
+from routeloom.plans import all_jobs, sql_statements
+from tests.support import assert_same, stated_result
+
+JOBS = all_jobs()
+STATED = sorted(JOBS.keys() & sql_statements().keys())
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_on_sample_traffic(spark, sample_dir, name):
+    assert_same(JOBS[name](spark, sample_dir), stated_result(sample_dir, name))
+
+
+@pytest.mark.usefixtures("split_small_keys")
+@pytest.mark.parametrize("name", STATED)
+def test_on_odd_tables_with_hot_keys_split(spark, odd_dir, name):
+    expected = stated_result(odd_dir, name)
+    assert expected.num_rows > 0
+    assert_same(JOBS[name](spark, odd_dir), expected)
