@@ -17,8 +17,8 @@ from routeloom.rules import DEFAULT_RULES, RouteRules
 from routeloom.runtime import session_builder, settings_under
 from routeloom.schemas import EVENTS, TEXT_FIELDS
 from routeloom.sources import broker
-from routeloom.sources.database import configured_database
-from routeloom.sources.endpoint import Endpoint
+from routeloom.sources.database import StoreMirror, configured_database
+from routeloom.sources.endpoint import event_files
 from routeloom.sources.store import RouteStore, adopt_tables
 from routeloom.sources.tables import write_table, write_tables
 from routeloom.streaming.ingest import FLUSH_INTERVAL, RouteIngest
@@ -41,8 +41,8 @@ def duration(text: str) -> timedelta:
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
-    service = RouteIngest(_store(spark, args), _rules(args), mirror=configured_database(spark))
-    events = _source(args).stream(spark, EVENTS)
+    service = RouteIngest(_store(spark, args), _rules(args), mirror=_mirror(spark))
+    events = event_files(args.source, args.format).stream(spark, EVENTS)
     service.start(events, f"{args.store}/checkpoint", args.every).awaitTermination()
 
 
@@ -50,20 +50,20 @@ def _live(spark: SparkSession, args: argparse.Namespace) -> None:
     client = {f"kafka.{name}": value for name, value in settings_under(spark, "kafka").items()}
     source = broker.topic_source(args.servers, args.topic, **client)
     feed = broker.TopicFeed(broker.topic_sink(args.servers, args.feed_topic, **client))
-    mirror = configured_database(spark)
-    service = RouteIngest(_store(spark, args), _rules(args), feed=feed, mirror=mirror, coalesce=True)
+    store = _store(spark, args)
+    service = RouteIngest(store, _rules(args), feed=feed, mirror=_mirror(spark), coalesce=True)
     records = source.stream(spark, broker.TOPIC_RECORDS)
     service.start_live(records, f"{args.store}/topic_checkpoint", args.every).awaitTermination()
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     store = RouteStore(spark, args.store)
-    service = RouteIngest(store, _rules(args), mirror=configured_database(spark))
-    service.backfill(_source(args).read(spark, EVENTS))
+    service = RouteIngest(store, _rules(args), mirror=_mirror(spark))
+    service.backfill(event_files(args.source, args.format).read(spark, EVENTS))
 
 
 def _land(spark: SparkSession, args: argparse.Namespace) -> None:
-    land_events(spark, _source(args), args.table, args.checkpoint)
+    land_events(spark, event_files(args.source, args.format), args.table, args.checkpoint)
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -90,14 +90,21 @@ def _rules(args: argparse.Namespace) -> RouteRules:
     )
 
 
-def _source(args: argparse.Namespace) -> Endpoint:
-    return Endpoint(args.format, args.source, {"recursiveFileLookup": "true"})
+def _mirror(spark: SparkSession) -> StoreMirror | None:
+    database = configured_database(spark)
+    return StoreMirror(database) if database else None
 
 
 def _store(spark: SparkSession, args: argparse.Namespace) -> RouteStore:
     if args.adopt:
         return adopt_tables(spark, args.adopt, args.store)
-    return RouteStore(spark, args.store)
+    store = RouteStore(spark, args.store)
+    if args.adopt_database:
+        mirror = _mirror(spark)
+        if mirror is None:
+            raise SystemExit("--adopt-database needs the setting spark.routeloom.jdbc.url")
+        store.adopt(**mirror.tables())
+    return store
 
 
 def _settings_of(job: Job) -> dict[str, object]:
@@ -117,7 +124,9 @@ def _parser() -> argparse.ArgumentParser:
     files.add_argument("--source", required=True, help="folder of event files")
     files.add_argument("--format", default="parquet", help="their format")
     store.add_argument("--store", required=True, help="folder of the routes and their audit trail")
-    adopt.add_argument("--adopt", help="data folder whose stored tables a new store starts from")
+    origin = adopt.add_mutually_exclusive_group()
+    origin.add_argument("--adopt", help="start a new store from the tables in this data folder")
+    origin.add_argument("--adopt-database", action="store_true", help="or from the database")
 
     parser = argparse.ArgumentParser(prog="routeloom", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")

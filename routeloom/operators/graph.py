@@ -11,9 +11,8 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from routeloom.operators.skew import HotKeySplit
-from routeloom.runtime import cached, cut_lineage
+from routeloom.runtime import broadcast_limit, cached, cut_lineage
 
-_MAX_BROADCAST_BYTES = 16 * 2**20
 _ROW_OVERHEAD_BYTES = 48
 _STEPS_PER_CYCLE = 5
 
@@ -44,7 +43,7 @@ def cheapest_paths(edges: DataFrame, start: str, start_cost: Column, cost: Colum
         split = HotKeySplit.plan(edges, ["source"], [F.xxhash64("target", "via")])
         while frontier_bytes:
             frontier = reached.where("improved").select(F.col("node").alias("source"), "cost")
-            if frontier_bytes <= _MAX_BROADCAST_BYTES:
+            if frontier_bytes <= broadcast_limit(edges.sparkSession):
                 taken = edges.join(F.broadcast(frontier), "source")
             else:
                 taken = split.join(edges, frontier)

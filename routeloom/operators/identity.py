@@ -12,7 +12,7 @@ from routeloom.operators.enrichment import floor_departure_time, normalize_airpo
 from routeloom.operators.ordered import OrderedGroups, label_chains
 from routeloom.operators.skew import HotKeySplit, join_skewed
 from routeloom.rules import DEFAULT_RULES, RouteRules
-from routeloom.schemas import LEG_FIELDS, ROUTE_FIELDS
+from routeloom.schemas import LEG_FIELDS, ROUTE_FIELDS, ROUTES
 
 
 def freshest_first(id_column: str = "id") -> Column:
@@ -38,17 +38,20 @@ def rekey_routes(routes: DataFrame, rules: RouteRules) -> DataFrame:
 
 
 def merge_rekeyed(rekeyed: DataFrame) -> DataFrame:
-    """One row per new id: the route updated last, with the earliest creation of its group."""
-    survivor = F.struct(F.col("old_id").alias("kept_id"), *ROUTE_FIELDS)
+    """A routes table with one row per new id, plus the ``kept_id`` and how many were ``merged``.
+
+    The route updated last survives, with the creation stamps of the oldest route of its group.
+    """
+    survivor = F.struct("old_id", *ROUTE_FIELDS, "updated_at", "updated_by", "version")
     return (
         rekeyed.groupBy("id")
         .agg(
             F.min_by(survivor, freshest_first("old_id")).alias("survivor"),
-            F.min("created_at").alias("created_at"),
-            F.max("updated_at").alias("updated_at"),
+            F.min(F.struct("created_at", "created_by")).alias("oldest"),
             F.count("*").alias("merged"),
         )
-        .select("id", "survivor.*", "created_at", "updated_at", "merged")
+        .select("id", "survivor.*", "oldest.*", "merged")
+        .select(*ROUTES.names, F.col("old_id").alias("kept_id"), "merged")
     )
 
 

@@ -16,6 +16,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from routeloom.runtime import fits_broadcast
+
 MIN_HOT_ROWS_SETTING = "spark.routeloom.minHotKeyRows"
 
 _MIN_HOT_ROWS = 5_000
@@ -119,7 +121,12 @@ class HotKeySplit:
 def join_skewed(
     many: DataFrame, one: DataFrame, on: Sequence[str], how: str, *, told_apart_by: str
 ) -> DataFrame:
-    """Plan a split of ``many`` and join with it. ``told_apart_by`` varies within a key."""
+    """Join many rows per key to one: by broadcast if ``one`` is small enough, else salted.
+
+    ``told_apart_by`` is a column of ``many`` that varies within a key.
+    """
+    if fits_broadcast(one):
+        return many.join(F.broadcast(one), list(on), how)
     return HotKeySplit.plan(many, on, [F.xxhash64(told_apart_by)]).join(many, one, how)
 
 

@@ -9,6 +9,7 @@ from routeloom.operators import history, time_travel
 from routeloom.rules import DEFAULT_RULES, RouteRules
 from routeloom.runtime import cached, cut_lineage, output_folder
 from routeloom.schemas import MUTABLE_FIELDS
+from routeloom.sources.loads import load_name
 from routeloom.sources.store import adopt_tables
 from routeloom.sources.tables import read_table, write_table, write_tables
 
@@ -91,16 +92,14 @@ def roll_back_routes(
 ) -> DataFrame:
     """Take back a faulty user's last updates under one new revision; return the restored values.
 
-    The tables are copied to a store in ``output_dir`` first. Earlier history stays as it is.
+    Works on the store in ``output_dir``, which starts as a copy of the stored tables. Earlier
+    history stays as it is.
     """
     store = adopt_tables(spark, data_dir, output_folder(spark, output_dir))
-    routes, now = read_table(spark, data_dir, "routes"), datetime.now(UTC).replace(tzinfo=None)
-    restored = cut_lineage(
-        time_travel.undo_user(
-            routes, *_trail(spark, data_dir), faulty_user, by=rules.audit_user, at=now
-        )
-    )
-    store.amend(store.open_load("roll-back"), restored)
+    tables = store.routes(), store.history(), store.revisions()
+    now = datetime.now(UTC).replace(tzinfo=None)
+    restored = cut_lineage(time_travel.undo_user(*tables, faulty_user, by=rules.audit_user, at=now))
+    store.amend(store.open_load(load_name("roll-back", restored.drop("updated_at"))), restored)
     return restored.select("id", "restored_rev", *MUTABLE_FIELDS, "version")
 
 

@@ -1,4 +1,10 @@
-SELECT id, version, updated_at, count(*) AS feed_rows, arg_max(msg_value, seq) AS last_value
+WITH records AS (SELECT id, count(*) AS feed_rows FROM {{rekey_by_identity}} GROUP BY id),
+changes AS (SELECT id, count(*) AS changed FROM {{route_history}} GROUP BY id)
+SELECT
+    id, code_share, stops, equipment, version,
+    coalesce(changed, 0) AS history_rows,
+    coalesce(changed, 0) AS revisions,
+    feed_rows
 FROM {{ingest_route_events}}
-JOIN {{publish_route_changes}} ON msg_key = id
-GROUP BY ALL
+JOIN records USING (id)
+LEFT JOIN changes USING (id)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from routeloom.operators import identity, replica
 from routeloom.rules import DEFAULT_RULES, RouteRules
 from routeloom.runtime import output_folder
+from routeloom.schemas import ROUTE_FIELDS
 from routeloom.sources.tables import read_table, write_tables
 
 
@@ -62,7 +63,8 @@ def migrate_slot_width(
         routes=identity.merge_rekeyed(rekeyed),
         id_map=rekeyed.select("old_id", F.col("id").alias("new_id")),
     )
-    return written["routes"]
+    reported = ("id", "kept_id", *ROUTE_FIELDS, "created_at", "updated_at", "merged")
+    return written["routes"].select(*reported)
 
 
 def near_duplicate_routes(

@@ -25,6 +25,9 @@ def session_builder(app_name: str = "routeloom") -> SparkSession.Builder:
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        # Each micro-batch builds and compiles the same plans again; these two make that cheap.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "1000")
     )
 
 
@@ -61,6 +64,17 @@ def output_folder(spark: SparkSession, given: str | None = None) -> str:
     return given.rstrip("/") if given else f"{shared_folder(spark)}/routeloom-{uuid.uuid4().hex}"
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that the session allows a join to broadcast; negative if it allows none."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the size of ``rows``, as Spark derives it from their files, is within the limit."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= broadcast_limit(rows.sparkSession)
+
+
 def cut_lineage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)

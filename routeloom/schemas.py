@@ -38,9 +38,15 @@ IDENTITY_FIELDS = (*LEG_FIELDS, "departure_time")
 MUTABLE_FIELDS = ("code_share", "stops", "equipment")
 TEXT_FIELDS = (*LEG_FIELDS, "code_share", "equipment")
 
-# Constraints of the routes table. Lengths are in code points.
+# Columns of the routes table that must have a value.
 NOT_NULL_COLUMNS = ("id", "stops", "created_at", "updated_at", "version")
-MAX_LENGTHS = {"id": 32, **dict.fromkeys(TEXT_FIELDS, 255), "created_by": 64, "updated_by": 64}
+
+# The longest text that each column may hold, in code points.
+MAX_LENGTHS = {
+    "id": 32,
+    **dict.fromkeys(TEXT_FIELDS, 255),
+    **dict.fromkeys(("created_by", "updated_by", "username"), 64),
+}
 
 # Values of ``revtype`` in the history.
 INSERT, UPDATE, DELETE = 0, 1, 2
@@ -88,5 +94,6 @@ ROUTES = layout(layout(id=TEXT), ROUTE, AUDIT_STAMPS)
 HISTORY = layout(layout(id=TEXT, rev=BIGINT, revtype=SMALLINT), ROUTE, AUDIT_STAMPS)
 REVISIONS = layout(rev=BIGINT, revtstmp=BIGINT, username=TEXT)
 QUARANTINE = layout(EVENTS, reason=TEXT)
+REFUSED_IMPORTS = layout(IMPORTS, reason=TEXT)
 PUBLISHED_FEED = layout(seq=BIGINT, msg_key=TEXT, msg_value=TEXT)
 CAPTURED_FEED = layout(feed_seq=BIGINT, msg_key=TEXT, msg_value=TEXT, published_at=TIME)

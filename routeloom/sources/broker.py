@@ -45,8 +45,8 @@ class TopicFeed:
 
     def write(self, load: str, rows: DataFrame) -> None:
         """Send the feed records of a load."""
-        key, value = F.col("msg_key").alias("key"), F.col("msg_value").alias("value")
-        self.endpoint.append(rows.select(key, value))
+        records = rows.select(F.col("msg_key").cast("binary"), F.col("msg_value").cast("binary"))
+        self.endpoint.append(records.toDF("key", "value"))
 
 
 def receive_records(records: DataFrame) -> DataFrame:

@@ -37,3 +37,12 @@ class Endpoint:
     def _declared(self, schema: StructType) -> StructType | None:
         """Files are never inferred; connectors without a path bring a fixed schema along."""
         return schema if self.path else None
+
+
+def event_files(path: str, file_format: str = "parquet") -> Endpoint:
+    """All event files below ``path``.
+
+    A line that is no event fails the read. Spark would otherwise turn it into a row of nulls,
+    which has no place in the order of events.
+    """
+    return Endpoint(file_format, path, {"recursiveFileLookup": "true", "mode": "FAILFAST"})

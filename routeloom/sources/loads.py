@@ -117,6 +117,10 @@ class KeyedTable:
             newer = latest_per_key(newer, self.keys, "load")
         return self.overlay(base, newer.drop("load"))
 
+    def written_by(self, load: str) -> DataFrame:
+        """The rows that ``load`` wrote: its updates, or the whole table if it rewrote that."""
+        return (self.updates if self.updates.has(load) else self.snapshots).read([load])
+
     def lookup(self, wanted: DataFrame, before: str) -> DataFrame:
         """The rows that the keys in ``wanted`` had just ``before`` a load."""
         base, updates = self._parts(before)
@@ -144,12 +148,9 @@ class KeyedTable:
         return self.snapshots.read([newest]), [load for load in updates if load > newest]
 
 
-def load_name(kind: str, rows: DataFrame, position: str) -> str:
-    """A name that is the same whenever the same input is loaded, and differs for another input.
-
-    The input is recognised by the values in its unique column ``position``.
-    """
-    size, digest = rows.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64(position)))).first()
+def load_name(kind: str, rows: DataFrame) -> str:
+    """A name made from the content of ``rows``, by which a retry is told from a new input."""
+    size, digest = rows.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64("*")))).first()
     return f"{kind}-{size}-{digest or 0}"
 
 

@@ -16,11 +16,12 @@ from routeloom.operators.intake import (
     screen_events,
 )
 from routeloom.operators.parsing import drop_bad_records
-from routeloom.operators.upsert import final_rows, record_proposals
+from routeloom.operators.upsert import record_proposals
 from routeloom.rules import DEFAULT_RULES, RouteRules
 from routeloom.runtime import cached, run_together
-from routeloom.schemas import PUBLISHED_FEED, QUARANTINE
+from routeloom.schemas import MUTABLE_FIELDS, PUBLISHED_FEED, QUARANTINE
 from routeloom.sources.broker import number_events, receive_records
+from routeloom.sources.database import StoreMirror
 from routeloom.sources.loads import LoadTable, Sink, load_name
 from routeloom.sources.store import RouteStore
 from routeloom.streaming import runner
@@ -38,6 +39,25 @@ def quarantine_table(store: RouteStore) -> LoadTable:
     return LoadTable(store.spark, f"{store.root}/quarantine", QUARANTINE)
 
 
+def delivery_report(store: RouteStore, feed: DataFrame) -> DataFrame:
+    """Per published route, its stored values and how many rows the service wrote to each sink."""
+    audited = (
+        store.history()
+        .where(F.col("cause").isNotNull())
+        .join(store.revisions(), "rev", "left")
+        .groupBy("id")
+        .agg(F.count("*").alias("history_rows"), F.count("revtstmp").alias("revisions"))
+    )
+    published = feed.groupBy(F.col("msg_key").alias("id")).agg(F.count("*").alias("feed_rows"))
+    return (
+        store.routes()
+        .select("id", *MUTABLE_FIELDS, "version")
+        .join(audited, "id", "left")
+        .fillna(0, ["history_rows", "revisions"])
+        .join(published, "id")
+    )
+
+
 class RouteIngest:
     """Applies raw events to a store and fans them out to the other sinks.
 
@@ -50,7 +70,7 @@ class RouteIngest:
         rules: Enrichment rules and the audit user.
         feed: Takes one keyed JSON record per accepted event.
         quarantine: Takes the rejected events with their reason.
-        mirror: Takes the final row of each changed route; a database, for example.
+        mirror: A database that is kept equal to the store.
         coalesce: Publish only the last record of each route in a batch. Use this with sinks that
             drop ``seq``, such as a topic, where it keeps the records of a key in order.
     """
@@ -62,7 +82,7 @@ class RouteIngest:
         *,
         feed: Sink | None = None,
         quarantine: Sink | None = None,
-        mirror: Sink | None = None,
+        mirror: StoreMirror | None = None,
         coalesce: bool = False,
     ) -> None:
         self.store, self.rules = store, rules
@@ -84,7 +104,7 @@ class RouteIngest:
 
     def backfill(self, events: DataFrame) -> None:
         """Fill an empty store from a whole log in one batch. A second run adds nothing."""
-        load = self.store.open_load(load_name("backfill", events, "seq"), must_be_first=True)
+        load = self.store.open_load(load_name("backfill", events), must_be_first=True)
         self._fan_out(load, screen_events(events, self.rules), rewrite=True)
 
     def _start(
@@ -109,7 +129,7 @@ class RouteIngest:
             records = drop_bad_records(batch)
             self.store.upsert(load, record_proposals(records, self.rules), rewrite=rewrite)
             if self.mirror:
-                self.mirror.write(load, final_rows(self.store.history([load])))
+                self.mirror.catch_up(self.store)
             changes = encode_changes(latest_records(records) if self.coalesce else records)
             run_together(
                 self.store.spark,

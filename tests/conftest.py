@@ -26,11 +26,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         .config("spark.driver.extraJavaOptions", java_options)
         .config("spark.sql.session.timeZone", _ZONE)
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.checkpoint.dir", str(scratch / "checkpoints"))
         .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.log.level", "ERROR")
         .getOrCreate()
@@ -54,7 +52,7 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 
 @pytest.fixture
-def split_small_keys(spark: SparkSession) -> Iterator[None]:
-    """Makes even tiny hot keys take the path that is meant for huge ones."""
-    with settings(spark, {MIN_HOT_ROWS_SETTING: "8"}):
+def as_if_huge(spark: SparkSession) -> Iterator[None]:
+    """Makes tiny tables take the paths meant for huge ones: hot keys split, nothing broadcast."""
+    with settings(spark, {MIN_HOT_ROWS_SETTING: "8", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield

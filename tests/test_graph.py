@@ -35,7 +35,7 @@ def test_hub_ranks_are_within_tolerance_of_the_exact_solution(spark, sample_dir)
     assert all(row["departures"] == departures[row["airport"]] for row in ranks)
 
 
-@pytest.mark.usefixtures("split_small_keys")
+@pytest.mark.usefixtures("as_if_huge")
 def test_page_rank_copes_with_a_hub_cycles_chains_and_dead_ends(spark):
     weights = Counter({("hub", f"spoke {number}"): number + 1 for number in range(60)})
     weights.update([("spoke 1", "hub"), ("spoke 2", "a"), *pairwise("abcdefgd"), *pairwise("xyx")])
@@ -45,7 +45,7 @@ def test_page_rank_copes_with_a_hub_cycles_chains_and_dead_ends(spark):
     assert scores == pytest.approx(exact_page_rank(weights, 0.8), rel=0.001)
 
 
-@pytest.mark.usefixtures("split_small_keys")
+@pytest.mark.usefixtures("as_if_huge")
 def test_components_of_a_long_shuffled_chain_a_star_and_a_loop(spark):
     names = list(range(400))
     Random(4).shuffle(names)
@@ -56,7 +56,7 @@ def test_components_of_a_long_shuffled_chain_a_star_and_a_loop(spark):
     assert sorted(graph.connected_components(edges).collect()) == sorted(expected)
 
 
-@pytest.mark.usefixtures("split_small_keys")
+@pytest.mark.usefixtures("as_if_huge")
 @pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
 def test_cheapest_paths_with_and_without_broadcasts(spark, broadcast_limit):
     random = Random(6)

@@ -44,7 +44,7 @@ def test_even_keys_are_not_split(spark):
     assert not HotKeySplit.plan(rows, ["key"], ["id"]).cuts
 
 
-@pytest.mark.usefixtures("split_small_keys")
+@pytest.mark.usefixtures("as_if_huge")
 def test_split_scans_equal_plain_windows(log):
     split = HotKeySplit.plan(log, ["key"], ["position"])
     assert len({cut[0] for cut in split.cuts}) == 2
@@ -63,7 +63,7 @@ def test_split_scans_equal_plain_windows(log):
     assert bag(scanned.to_frame()) == bag(log.select("*", *(f.over(window) for f in plain)))
 
 
-@pytest.mark.usefixtures("split_small_keys")
+@pytest.mark.usefixtures("as_if_huge")
 def test_a_scan_carries_across_blocks_that_a_filter_emptied(log):
     rare = F.col("number") % 120 == 1
     scanned = (
@@ -77,7 +77,7 @@ def test_a_scan_carries_across_blocks_that_a_filter_emptied(log):
     assert bag(scanned.to_frame()) == bag(plain.withColumn("before", F.lag("number").over(window)))
 
 
-@pytest.mark.usefixtures("split_small_keys")
+@pytest.mark.usefixtures("as_if_huge")
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_salted_joins_equal_plain_joins(spark, log, how):
     names = [{"key": key, "name": str(key).title()} for key in ("hot", "cold 1", "unused", None)]
@@ -87,7 +87,7 @@ def test_salted_joins_equal_plain_joins(spark, log, how):
     assert bag(split.join(log, one, how)) == bag(log.join(one, "key", how))
 
 
-@pytest.mark.usefixtures("split_small_keys")
+@pytest.mark.usefixtures("as_if_huge")
 @pytest.mark.parametrize("offsets", [(0, 0), (2, 8), (-3, 3)])
 def test_range_counts_equal_counting_pairs(spark, offsets):
     random = Random(7)

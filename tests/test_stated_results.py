@@ -14,7 +14,7 @@ def test_on_sample_traffic(spark, sample_dir, name):
     assert_same(JOBS[name](spark, sample_dir), stated_result(sample_dir, name))
 
 
-@pytest.mark.usefixtures("split_small_keys")
+@pytest.mark.usefixtures("as_if_huge")
 @pytest.mark.parametrize("name", STATED)
 def test_on_odd_tables_with_hot_keys_split(spark, odd_dir, name):
     expected = stated_result(odd_dir, name)
