@@ -165,12 +165,15 @@ def _parser() -> argparse.ArgumentParser:
 
 def _add_jobs(run: argparse.ArgumentParser, rules: argparse.ArgumentParser) -> None:
     """One subcommand per job, with an option for each setting that text can express."""
-    readers = {str: str, int: int, float: float, datetime: datetime.fromisoformat, timedelta: duration}
     jobs = run.add_subparsers(required=True, metavar="JOB")
     for name, job in sorted(all_jobs().items()):
         settings, about = _settings_of(job), inspect.getdoc(job)
-        parents = [rules] if "rules" in settings else []
-        parser = jobs.add_parser(name, help=about.splitlines()[0], description=about, parents=parents)
+        parser = jobs.add_parser(
+            name,
+            help=about.splitlines()[0],
+            description=about,
+            parents=[rules] if "rules" in settings else [],
+        )
         parser.add_argument("--data", required=True, help="folder of the input tables")
         parser.add_argument("--save", help="write the result here instead of showing its start")
         parser.set_defaults(action=_run, job=job)
@@ -180,6 +183,7 @@ def _add_jobs(run: argparse.ArgumentParser, rules: argparse.ArgumentParser) -> N
                 parser.add_argument(option, help="folder for the tables that the job writes")
             elif default is False:
                 parser.add_argument(option, action="store_true")
-            elif type(default) in readers:
-                read = readers[type(default)]
+            elif isinstance(default, str | int | float | datetime | timedelta):
+                readers = {datetime: datetime.fromisoformat, timedelta: duration}
+                read = readers.get(type(default), type(default))
                 parser.add_argument(option, type=read, default=default, help=f"default: {default}")

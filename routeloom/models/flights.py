@@ -57,16 +57,20 @@ def repair_legs(routes: DataFrame) -> DataFrame:
 
     def question(field: str) -> Column:
         others = (or_empty(F.col(other)) for other in LEG_FIELDS if other != field)
-        service = F.xxhash64(F.lit(field), time_of_day, *others)
-        return F.struct(F.lit(field).alias("field"), service.alias("service"), F.col(field).alias("value"))
+        return F.struct(
+            F.lit(field).alias("field"),
+            F.col(field).alias("value"),
+            F.xxhash64(F.lit(field), time_of_day, *others).alias("service"),
+        )
 
     questions = routes.select("id", F.inline(F.array(*map(question, LEG_FIELDS))))
+    share = F.max("count") / F.sum("count")
     usual_values = (
         questions.dropna(subset="value")
         .groupBy("service", "value")
         .count()
         .groupBy("service")
-        .agg(F.max_by("value", "count").alias("usual"), (F.max("count") / F.sum("count")).alias("share"))
+        .agg(F.max_by("value", "count").alias("usual"), share.alias("share"))
         .where(F.col("share") >= _USUAL_SHARE)
     )
     repairs = (

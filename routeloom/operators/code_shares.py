@@ -30,7 +30,7 @@ def match_operators(routes: DataFrame) -> DataFrame:
     matched = split.join(shares, overall, "left")
     matched = split.join(matched, by_airline, "left", also_on=["airline"])
     matched = split.join(matched, by_equipment, "left", also_on=["equipment"])
-    chosen = F.coalesce(_first_of_other_airline("same_equipment"), _first_of_other_airline("any_equipment"))
+    chosen = F.coalesce(*map(_first_of_other_airline, ("same_equipment", "any_equipment")))
     return matched.select(
         "id",
         (F.zeroifnull("all_routes") - F.zeroifnull("own_routes")).alias("candidates"),

@@ -31,7 +31,7 @@ def with_revision(history: DataFrame, revisions: DataFrame) -> DataFrame:
 
 
 def fill_versions(history: DataFrame, split: HotKeySplit | None = None) -> DataFrame:
-    """Set ``version``: 0 where a route starts or starts again, then counting up; null if deleted."""
+    """Set ``version``: 0 wherever a route starts, then counting up; null for a deletion."""
     number = F.col("_number")
     starts_at = F.when(has_revtype(INSERT), number).when(has_revtype(DELETE), number + 1)
     version = F.when(~has_revtype(DELETE), number - F.coalesce("_start", F.lit(1)))
@@ -70,7 +70,8 @@ def field_changes(history: DataFrame, revisions: DataFrame) -> DataFrame:
 def flapping(history: DataFrame) -> DataFrame:
     """Routes that went back to the state before the last, how often, and how often in a row."""
     state, number = _live_state(), F.col("_number")
-    is_revert = F.coalesce((state != F.col("_one_back")) & (state == F.col("_two_back")), F.lit(False))
+    went_back = (state != F.col("_one_back")) & (state == F.col("_two_back"))
+    is_revert = F.coalesce(went_back, F.lit(False))
     return (
         OrderedGroups.of(history, split_by_route(history))
         .scan(_one_back=previous(state), _number=running_count())

@@ -104,7 +104,8 @@ def near_duplicates(routes: DataFrame, tolerance: timedelta) -> DataFrame:
     ).where(all_filled(*LEG_FIELDS) & F.col("departure").isNotNull())
     departure = F.col("departure")
     split = HotKeySplit.plan(flights, LEG_FIELDS, [departure, F.xxhash64("id")], routes.count())
-    members = label_chains(OrderedGroups.of(flights, split), departure, departure, micros(tolerance))
+    in_order = OrderedGroups.of(flights, split)
+    members = label_chains(in_order, departure, departure, micros(tolerance))
     clusters = (
         members.groupBy(*LEG_FIELDS, "chain")
         .agg(

@@ -13,7 +13,7 @@ from routeloom.schemas import LEG_FIELDS
 
 def fewest_legs(routes: DataFrame, start: str) -> DataFrame:
     """Every airport that ``start`` leads to, the fewest legs it takes, and the airport before."""
-    links = _flights(routes).select("source", "target").distinct().withColumn("via", F.col("source"))
+    links = _flights(routes).select("source", "target", F.col("source").alias("via")).distinct()
     paths = cheapest_paths(links, start, start_cost=F.lit(0), cost=F.col("cost") + 1)
     return paths.toDF("airport", "legs", "reached_from")
 
@@ -55,5 +55,6 @@ def hub_ranks(routes: DataFrame, damping: float, tolerance: float) -> DataFrame:
 
 def _flights(routes: DataFrame) -> DataFrame:
     """The routes between two different, named airports."""
-    renamed = routes.withColumnsRenamed({"source_airport": "source", "destination_airport": "target"})
-    return renamed.where(all_filled("source", "target") & (F.col("source") != F.col("target")))
+    ends = {"source_airport": "source", "destination_airport": "target"}
+    is_link = all_filled("source", "target") & (F.col("source") != F.col("target"))
+    return routes.withColumnsRenamed(ends).where(is_link)

@@ -68,6 +68,7 @@ def _wire_name(name: Column) -> Column:
 
 def _member_json(member: Column) -> Column:
     name, text = member["name"], member["text"]
-    respelled = F.when(name == WIRE_NAMES["departure_time"], wire.respell_time(text)).otherwise(text)
+    is_time = name == WIRE_NAMES["departure_time"]
+    respelled = F.when(is_time, wire.respell_time(text)).otherwise(text)
     value = F.when(member["kind"] == "string", wire.json_string(respelled))
     return F.concat(wire.json_string(name), F.lit(":"), F.coalesce(value, text, F.lit("null")))

@@ -24,7 +24,9 @@ def search_routes(
         "destination": ("destination_airport", destination and destination.upper()),
     }
     searches = {
-        name: F.col(column) == value for name, (column, value) in wanted.items() if value is not None
+        name: F.col(column) == value
+        for name, (column, value) in wanted.items()
+        if value is not None
     }
     if not searches:
         raise ValueError("give an airline, a source or a destination to search for")
@@ -62,7 +64,7 @@ def counts_with_subtotals(routes: DataFrame) -> DataFrame:
 
 
 def daily_peaks(routes: DataFrame, slot: timedelta, span: timedelta) -> DataFrame:
-    """Per airport and date: the departures, the fullest ``slot`` and the busiest rolling ``span``."""
+    """Per airport and date: departures, the fullest ``slot`` and the busiest rolling ``span``."""
     departure = F.col("departure_time")
     flights = _scheduled(routes, "source_airport").withColumn("at", epoch_micros(departure))
     times = flights.groupBy("source_airport", "departure_time", "at").count()
@@ -143,13 +145,12 @@ def _scheduled(routes: DataFrame, *filled: str) -> DataFrame:
 
 def _scopes(airport: str, other_end: str) -> Column:
     """One row per set of flights at ``airport`` that a route belongs to; null stands for any."""
-    anything = F.lit(None).cast("string")
+    anything, airline = F.lit(None).cast("string"), F.col("airline")
 
-    def of(carrier: Column) -> list[Column]:
-        return [
-            F.struct(F.col(airport).alias("airport"), to.alias("bound_for"), carrier.alias("carrier"))
-            for to in (anything, F.col(other_end))
-        ]
+    def scopes_of(carrier: Column) -> list[Column]:
+        place = F.col(airport).alias("airport")
+        ends = (anything, F.col(other_end))
+        return [F.struct(place, end.alias("bound_for"), carrier.alias("carrier")) for end in ends]
 
-    with_airline = F.array(*of(anything), *of(F.col("airline")))
-    return F.inline(F.when(F.col("airline").isNull(), F.array(*of(anything))).otherwise(with_airline))
+    general, own = scopes_of(anything), scopes_of(airline)
+    return F.inline(F.when(airline.isNull(), F.array(*general)).otherwise(F.array(*general, *own)))

@@ -112,7 +112,8 @@ class HotKeySplit:
             return many.join(one, on, how)
         cuts_per_key = Counter(cut[0] for cut in self.cuts)
         entries = ", ".join(f"{key_hash}L, {count + 1}" for key_hash, count in cuts_per_key.items())
-        salts = F.when(self.is_hot(), F.expr(f"map({entries})")[F.xxhash64(*self.keys)]).otherwise(1)
+        blocks = F.expr(f"map({entries})")[F.xxhash64(*self.keys)]
+        salts = F.when(self.is_hot(), blocks).otherwise(1)
         salted = many.withColumn("_salt", F.pmod(F.hash(*self.order), salts))
         repeated = one.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         return salted.join(repeated, [*on, "_salt"], how).drop("_salt")

@@ -29,6 +29,7 @@ def net_changes(
     history: DataFrame, revisions: DataFrame, since: datetime, until: datetime
 ) -> DataFrame:
     """The routes that were added, removed or changed between two instants, on balance."""
+    start, end = time_literal(since), time_literal(until)
     old, new = F.col("old"), F.col("new")
     change_kind = (
         F.when(old.isNull() & new.isNotNull(), "added")
@@ -37,9 +38,9 @@ def net_changes(
     )
     return (
         with_revision(history, revisions)
-        .where(_known_at(time_literal(max(since, until))))
+        .where(_known_at(F.greatest(start, end)))
         .groupBy("id")
-        .agg(_state_at(time_literal(since)).alias("old"), _state_at(time_literal(until)).alias("new"))
+        .agg(_state_at(start).alias("old"), _state_at(end).alias("new"))
         .select("id", change_kind.alias("change_kind"), *_old_and_new_values())
         .where(F.col("change_kind").isNotNull())
     )

@@ -28,7 +28,9 @@ def daily_intake(screened: DataFrame, rules: RouteRules = DEFAULT_RULES) -> Data
     )
 
 
-def daily_outcomes(records: DataFrame, routes: DataFrame, row_count: int | None = None) -> DataFrame:
+def daily_outcomes(
+    records: DataFrame, routes: DataFrame, row_count: int | None = None
+) -> DataFrame:
     """Per date and airline, how many records would insert, update or merely repeat a route."""
     outcomes = (INSERTED, UPDATED, UNCHANGED)
     return (

@@ -15,11 +15,10 @@ from pyspark.sql import functions as F
 from routeloom.functions.clock import epoch_millis
 from routeloom.functions.route import mutable_state
 from routeloom.operators.enrichment import normalize_airports
-from routeloom.operators.latest import latest_per_key
-from routeloom.operators.ordered import OrderedGroups, first, previous, running_count
+from routeloom.operators.ordered import OrderedGroups, first, following, previous, running_count
 from routeloom.operators.skew import HotKeySplit
 from routeloom.rules import DEFAULT_RULES, RouteRules
-from routeloom.schemas import IDENTITY_FIELDS, INSERT, ROUTE_FIELDS, ROUTES, UPDATE
+from routeloom.schemas import IDENTITY_FIELDS, INSERT, REVISIONS, ROUTE_FIELDS, ROUTES, UPDATE
 
 INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
 
@@ -69,31 +68,35 @@ def real_changes(
     """The whole row after each insert and real change, with its ``cause`` and ``revtype``.
 
     Mutable fields are overwritten, nulls included. Identity fields and creation stamps keep their
-    first written values, and ``version`` rises by one with each change. The arguments are those
+    first written values, and ``version`` rises by one with each change. ``is_final`` marks the
+    last change of each id, which spares the table a shuffle of its own. The arguments are those
     of :func:`label_outcomes`, and both inputs must also have ``version``.
     """
     inherited = [name for name in _WRITTEN_ONCE if name in proposals.columns]
     origin = F.col("_origin")
+    after_change = {name: origin[name] for name in inherited} | {
+        "version": origin["version"] + F.col("_number") - 1,
+        "revtype": F.when(F.col("_before").isNull(), INSERT).otherwise(UPDATE).cast("short"),
+        "is_final": F.col("_next_cause").isNull(),
+    }
     return (
         _behind_stored_rows(proposals, stored, row_count)
         .where(_outcome() != UNCHANGED)
-        .scan(_origin=first(F.struct("version", *inherited)), _number=running_count())
+        .scan(
+            _origin=first(F.struct("version", *inherited)),
+            _number=running_count(),
+            _next_cause=following(F.col("cause")),
+        )
         .to_frame()
         .where(F.col("cause").isNotNull())
-        .withColumns(
-            {
-                **{name: origin[name] for name in inherited},
-                "version": origin["version"] + F.col("_number") - 1,
-                "revtype": F.when(_outcome() == INSERTED, INSERT).otherwise(UPDATE).cast("short"),
-            }
-        )
-        .select(*proposals.columns, "revtype")
+        .withColumns(after_change)
+        .select(*proposals.columns, "revtype", "is_final")
     )
 
 
 def final_rows(changes: DataFrame) -> DataFrame:
     """The routes row that each changed id ends up with."""
-    return latest_per_key(changes, ["id"], "version").select(*ROUTES.names)
+    return changes.where("is_final").select(*ROUTES.names)
 
 
 def number_revisions(changes: DataFrame, last_rev: int, first_cause: int) -> DataFrame:
@@ -104,13 +107,10 @@ def number_revisions(changes: DataFrame, last_rev: int, first_cause: int) -> Dat
     return changes.withColumn("rev", F.col("cause") - first_cause + (last_rev + 1))
 
 
-def revisions_of(history: DataFrame) -> DataFrame:
-    """One revision row, with its time and user, for each ``rev`` among new history rows."""
-    return history.select(
-        "rev",
-        epoch_millis(F.col("updated_at")).alias("revtstmp"),
-        F.col("updated_by").alias("username"),
-    ).distinct()
+def revisions_of(history: DataFrame, *, shared: bool) -> DataFrame:
+    """The revisions of new history rows. ``shared`` says that rows can have one in common."""
+    revisions = history.select("rev", epoch_millis(F.col("updated_at")), "updated_by")
+    return (revisions.distinct() if shared else revisions).toDF(*REVISIONS.names)
 
 
 def _behind_stored_rows(

@@ -50,7 +50,7 @@ def approx_known_routes(
     rules: RouteRules = DEFAULT_RULES,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Screen the ids of the log against ``id_filter``, a compact summary written from ``routes``."""
+    """Write ``id_filter``, a compact summary of the stored ids, and screen the log against it."""
     summary = sketches.build_id_filter(read_table(spark, data_dir, "routes"))
     written = write_table(summary, f"{output_folder(spark, output_dir)}/id_filter")
     records = route_records(read_log(spark, data_dir), rules)
@@ -95,6 +95,6 @@ def detect_sender_anomalies(
 
 
 def resolve_flight_identities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the stored routes into physical flights, across spellings, retimings and code shares."""
+    """Group stored routes into physical flights, across spellings, retimings and code shares."""
     history = read_table(spark, data_dir, "routes_aud")
     return resolve_flights(read_table(spark, data_dir, "routes"), history)

@@ -15,7 +15,6 @@ from routeloom.operators.intake import (
     route_records,
     screen_events,
 )
-from routeloom.operators.latest import latest_per_key
 from routeloom.operators.payloads import screen_repaired
 from routeloom.rules import DEFAULT_RULES, RouteRules
 from routeloom.runtime import cached, cut_lineage, output_folder
@@ -76,8 +75,7 @@ def stamp_audit_columns(
     records = route_records(read_log(spark, data_dir), rules)
     with cached(upsert.record_proposals(records, rules).drop(*IDENTITY_FIELDS)) as proposals:
         changes = upsert.real_changes(proposals, read_table(spark, data_dir, "routes"))
-        stamps = changes.select("id", *AUDIT_STAMPS.names)
-        return cut_lineage(latest_per_key(stamps, ["id"], "version"))
+        return cut_lineage(changes.where("is_final").select("id", *AUDIT_STAMPS.names))
 
 
 def require_route_fields(

@@ -4,10 +4,9 @@ SELECT
     'missing_required' AS reason,
     concat_ws(
         ',',
-        if(regexp_full_match(coalesce(airline, ''), {{blank_pattern}}), 'airline', NULL),
-        if(regexp_full_match(coalesce(stored_source, ''), {{blank_pattern}}), 'sourceAirport', NULL),
-        if(regexp_full_match(coalesce(stored_destination, ''), {{blank_pattern}}),
-           'destinationAirport', NULL)
+        if(regexp_full_match(coalesce(airline, ''), blank), 'airline', NULL),
+        if(regexp_full_match(coalesce(source_airport, ''), blank), 'sourceAirport', NULL),
+        if(regexp_full_match(coalesce(destination_airport, ''), blank), 'destinationAirport', NULL)
     ) AS missing
-FROM {{log_records}}
+FROM (SELECT *, {{blank_pattern}} AS blank FROM {{log_records}})
 WHERE missing <> ''

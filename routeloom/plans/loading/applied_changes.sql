@@ -2,7 +2,7 @@
 WITH compared AS (
     SELECT
         incoming.*,
-        known AS stored_row,
+        known AS old_row,
         first_value(incoming) OVER by_cause AS first_row,
         CASE
             WHEN row_number() OVER by_cause > 1
@@ -14,7 +14,7 @@ WITH compared AS (
     WINDOW by_cause AS (PARTITION BY incoming.id ORDER BY cause)
 ),
 changes AS (
-    SELECT *, stored_row.id IS NULL AS is_new
+    SELECT *, old_row.id IS NULL AS is_new
     FROM compared
     WHERE state_before IS DISTINCT FROM (code_share, stops, equipment)
 )
@@ -22,16 +22,16 @@ SELECT
     cause,
     id,
     CAST(state_before IS NOT NULL AS SMALLINT) AS revtype,
-    if(is_new, first_row.airline, stored_row.airline) AS airline,
-    if(is_new, first_row.source_airport, stored_row.source_airport) AS source_airport,
-    if(is_new, first_row.destination_airport, stored_row.destination_airport) AS destination_airport,
+    if(is_new, first_row.airline, old_row.airline) AS airline,
+    if(is_new, first_row.source_airport, old_row.source_airport) AS source_airport,
+    if(is_new, first_row.destination_airport, old_row.destination_airport) AS destination_airport,
     code_share,
     stops,
     equipment,
-    if(is_new, first_row.departure_time, stored_row.departure_time) AS departure_time,
-    if(is_new, first_row.made_at, stored_row.created_at) AS created_at,
+    if(is_new, first_row.departure_time, old_row.departure_time) AS departure_time,
+    if(is_new, first_row.made_at, old_row.created_at) AS created_at,
     made_at AS updated_at,
-    if(is_new, 'system', stored_row.created_by) AS created_by,
+    if(is_new, 'system', old_row.created_by) AS created_by,
     'system' AS updated_by,
-    if(is_new, -1, stored_row.version) + row_number() OVER (PARTITION BY id ORDER BY cause) AS version
+    if(is_new, -1, old_row.version) + row_number() OVER (PARTITION BY id ORDER BY cause) AS version
 FROM changes

@@ -5,6 +5,7 @@ session or machine time zone may move it.
 """
 
 from pyspark.sql.types import (
+    BooleanType,
     DataType,
     IntegerType,
     LongType,
@@ -16,6 +17,7 @@ from pyspark.sql.types import (
 )
 
 TEXT = StringType()
+BOOLEAN = BooleanType()
 SMALLINT = ShortType()
 INT = IntegerType()
 BIGINT = LongType()

@@ -123,9 +123,9 @@ class RouteIngest:
         return runner.start(screened.writeStream.foreachBatch(write), checkpoint, interval)
 
     def _fan_out(self, load: str, screened: DataFrame, rewrite: bool = False) -> None:
-        # Only the quarantine needs payloads; without the others the cache is a fraction as large.
-        slim = screened.withColumn("msg_value", F.when(is_rejected(), F.col("msg_value")))
-        with cached(key_events(slim, self.rules)) as batch:
+        # Only rejected events need their raw text; dropping the rest keeps the cache small.
+        raw = {name: F.when(is_rejected(), F.col(name)) for name in ("msg_key", "msg_value")}
+        with cached(key_events(screened.withColumns(raw), self.rules)) as batch:
             records = drop_bad_records(batch)
             self.store.upsert(load, record_proposals(records, self.rules), rewrite=rewrite)
             if self.mirror:

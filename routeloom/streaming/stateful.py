@@ -15,11 +15,10 @@ from pyspark.sql.streaming import StreamingQuery
 from routeloom.operators import feed
 from routeloom.operators.enrichment import normalize_airports
 from routeloom.operators.intake import route_records
-from routeloom.operators.latest import latest_per_key
 from routeloom.operators.upsert import real_changes, record_proposals
 from routeloom.rules import DEFAULT_RULES, RouteRules
 from routeloom.runtime import cached
-from routeloom.schemas import BIGINT, CAPTURED_FEED, INSERT, INT, ROUTE, TEXT, layout
+from routeloom.schemas import BIGINT, BOOLEAN, CAPTURED_FEED, INSERT, INT, ROUTE, TEXT, layout
 from routeloom.sources.loads import KeyedTable, LoadTable, write_in_order
 from routeloom.streaming.runner import start_loading
 
@@ -51,7 +50,7 @@ class RealChanges(StatefulStream):
     def __init__(self, spark: SparkSession, folder: str, rules: RouteRules = DEFAULT_RULES) -> None:
         self.folder, self.rules = folder, rules
         emitted = layout(layout(seq=BIGINT, id=TEXT, change_kind=TEXT), _VERSIONED_STATE)
-        self.emitted = LoadTable(spark, f"{folder}/changes", emitted)
+        self.emitted = LoadTable(spark, f"{folder}/changes", layout(emitted, is_final=BOOLEAN))
         self.state = KeyedTable(spark, f"{folder}/state", layout(_VERSIONED_STATE, id=TEXT), ["id"])
 
     def write(self, load: str, rows: DataFrame) -> None:
@@ -62,11 +61,11 @@ class RealChanges(StatefulStream):
             kind = F.when(F.col("revtype") == INSERT, "new").otherwise("changed")
             changes = changes.withColumnRenamed("cause", "seq").withColumn("change_kind", kind)
             self.emitted.write(load, changes)
-        self.state.write(load, latest_per_key(self.emitted.read([load]), ["id"], "version"))
+        self.state.write(load, self.emitted.read([load]).where("is_final"))
 
     def read(self) -> DataFrame:
         """Everything emitted so far."""
-        return self.emitted.read()
+        return self.emitted.read().drop("is_final")
 
 
 class RouteCounts(StatefulStream):

@@ -24,7 +24,7 @@ SENT_DEPARTURES = [
     datetime(1969, 12, 31, 23, 59),
     None,
 ]
-BAD_PAYLOADS = [None, "", " \t\n", "\u2003", "\u00a0", "null", "[{}]", '{"airline":"B', "{'a':1}", "{}"]
+ODD_PAYLOADS = [None, "", " \t\n", "\u2003", "\u00a0", "null", "[{}]", '{"a":"B', "{'a':1}", "{}"]
 ODD_MEMBERS = [
     {"gate": None},
     {"Stops": 1},
@@ -90,7 +90,7 @@ def _near(random: Random, moment: datetime) -> datetime:
 
 def _payload(random: Random, route: dict) -> str | None:
     if random.random() < 0.08:
-        return random.choice(BAD_PAYLOADS)
+        return random.choice(ODD_PAYLOADS)
     members = {name: route[field] for field, name in WIRE_NAMES.items()}
     if route["departure_time"]:
         members["departureTime"] = route["departure_time"].isoformat(" ", "minutes")

@@ -14,7 +14,8 @@ _PADDING = "".join(map(chr, range(0x21)))
 def route_id(route: dict) -> str:
     """The id of a route with its time as it is."""
     moment = route["departure_time"]
-    text = re.sub(r"(:00\.000000|\.000000|000)$", "", f"{moment:%Y-%m-%dT%H:%M:%S.%f}") if moment else ""
+    text = moment.isoformat(timespec="microseconds") if moment else ""
+    text = re.sub(r"(:00\.000000|\.000000|000)$", "", text)
     airports = ((route[name] or "").upper() for name in ("source_airport", "destination_airport"))
     identity = "|".join([route["airline"] or "", *airports, text])
     return hashlib.sha256(identity.encode()).hexdigest()[:32]
@@ -41,8 +42,10 @@ def parse(payload: str | None) -> dict | str:
             route[field] = json.dumps(route[field])
     for field, convert in (("stops", _stops), ("departure_time", _departure_time)):
         value = route[field]
+        if isinstance(value, str):
+            value = value.strip(_PADDING) or None
         try:
-            route[field] = convert(value.strip(_PADDING) or None if isinstance(value, str) else value)
+            route[field] = convert(value)
         except (ValueError, OverflowError):
             return f"bad_{field}"
     return route

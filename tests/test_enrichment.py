@@ -14,20 +14,21 @@ from tests.support import NOON, bag, event_rows, frame, payload, rows_of, table_
 
 # Stored tables depend on these ids, so they must never change.
 KNOWN_IDS = {
-    payload("BA", "LHR", "JFK"): "0ef0efb1643b1a4e50cd786939e59c26",
-    payload("BA", "LHR", "JFK", departureTime="2025-06-01 14:37"): "d589662f882d94b981f53005c2362117",
-    payload("EK", "DXB", "SYD", departureTime="2024-06-01 14:23"): "abd40feb9de056d9ca38a373f416949f",
-    payload("EK", "dxb", "syd", departureTime="2024-06-01 14:29"): "abd40feb9de056d9ca38a373f416949f",
-    payload("EK", "DXB", "SYD", departureTime="2024-06-01 14:30"): "d395c5ef00349fa971420830a29b5237",
-    payload("ek", "DXB", "SYD", departureTime="2024-06-01 14:23"): "9c54fe8c1f6f00513c1b467b5d760bf5",
-    payload("", "", ""): "1fb962b93b7f30813a18114c78bf27b7",
-    "{}": "1fb962b93b7f30813a18114c78bf27b7",
+    ("BA", "LHR", "JFK", None): "0ef0efb1643b1a4e50cd786939e59c26",
+    ("BA", "LHR", "JFK", "2025-06-01 14:37"): "d589662f882d94b981f53005c2362117",
+    ("EK", "DXB", "SYD", "2024-06-01 14:23"): "abd40feb9de056d9ca38a373f416949f",
+    ("EK", "dxb", "syd", "2024-06-01 14:29"): "abd40feb9de056d9ca38a373f416949f",
+    ("EK", "DXB", "SYD", "2024-06-01 14:30"): "d395c5ef00349fa971420830a29b5237",
+    ("ek", "DXB", "SYD", "2024-06-01 14:23"): "9c54fe8c1f6f00513c1b467b5d760bf5",
+    ("", "", "", None): "1fb962b93b7f30813a18114c78bf27b7",
+    (None, None, None, None): "1fb962b93b7f30813a18114c78bf27b7",
 }
 
 
 def test_ids_are_stable(spark):
-    records = route_records(frame(spark, event_rows(*KNOWN_IDS), EVENTS))
-    assert dict(records.select("msg_value", "id").collect()) == KNOWN_IDS
+    payloads = (payload(*leg, departureTime=departure) for *leg, departure in KNOWN_IDS)
+    records = route_records(frame(spark, event_rows(*payloads), EVENTS))
+    assert [row["id"] for row in rows_of(records, "seq")] == list(KNOWN_IDS.values())
 
 
 def test_ids_of_typed_routes_include_seconds_and_fractions(spark, odd_dir):

@@ -25,7 +25,8 @@ def exact_page_rank(weights: Counter, damping: float) -> dict:
 
 
 def test_hub_ranks_are_within_tolerance_of_the_exact_solution(spark, sample_dir):
-    legs = ((row["source_airport"], row["destination_airport"]) for row in table_rows(sample_dir, "routes"))
+    routes = table_rows(sample_dir, "routes")
+    legs = ((route["source_airport"], route["destination_airport"]) for route in routes)
     weights = Counter(leg for leg in legs if all(leg) and leg[0] != leg[1])
     ranks = rows_of(airport_hub_rank(spark, sample_dir))
     scores = {row["airport"]: row["score"] for row in ranks}

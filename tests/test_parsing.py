@@ -108,7 +108,8 @@ def test_odd_but_readable_payloads_are_accepted(spark):
 def test_randomly_damaged_payloads_fare_as_with_a_strict_decoder(spark):
     random = Random(3)
     pieces = [*'{}[]:,"\\ \n\t01-.eEu', "", "null", "true", '"stops"', "\\u0041", "é"]
-    sound = [payload(departureTime="2024-06-01 14:23"), '{"stops":12,"airline":"A"}', '{"stops":"1"}']
+    dated = payload(departureTime="2024-06-01 14:23")
+    sound = [dated, '{"stops":12,"airline":"A"}', '{"stops":"1"}']
     damaged = set()
     for _ in range(20_000):
         text = random.choice(sound)
@@ -168,7 +169,8 @@ def test_strict_decoding_fails_only_on_corrupt_values(spark):
 
 def test_repair_fixes_names_and_times_but_keeps_types(spark):
     expected = {
-        '{"SOURCE_airport":"l\\"hr","gate":1,"stops":"1.5"}': {"sourceAirport": 'l"hr', "stops": "1.5"},
+        '{"SOURCE_airport":"l\\"hr","gate":1}': {"sourceAirport": 'l"hr'},
+        '{"gate":1,"stops":"1.5"}': {"stops": "1.5"},
         '{"departure_time":" 2024-06-01T14:23:59 "}': {"departureTime": "2024-06-01 14:23"},
         '{"departureTime":"2024-06-01 14:23:60"}': {"departureTime": "2024-06-01 14:23:60"},
         '{"Equipment":[1],"airline":null,"ſtops":1}': {"equipment": [1], "airline": None},

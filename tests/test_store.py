@@ -43,12 +43,8 @@ def test_only_real_changes_get_a_version_a_history_row_and_a_revision(spark, sto
     ]
     store.upsert(store.open_load("first"), frame(spark, proposals, PROPOSALS))
     history = rows_of(store.history(), "rev")
-    assert [(row["cause"], row["revtype"], row["version"], row["code_share"]) for row in history] == [
-        (1, 0, 0, "Y"),
-        (3, 1, 1, "Y"),
-        (4, 1, 2, None),
-        (5, 1, 3, "Y"),
-    ]
+    changes = [(row["cause"], row["revtype"], row["version"], row["code_share"]) for row in history]
+    assert changes == [(1, 0, 0, "Y"), (3, 1, 1, "Y"), (4, 1, 2, None), (5, 1, 3, "Y")]
     assert rows_of(store.revisions(), "rev") == [
         {"rev": row["rev"], "revtstmp": 1717243200000 + 1000 * row["cause"], "username": "system"}
         for row in history
@@ -69,12 +65,14 @@ ROWS = st.fixed_dictionaries(
 @settings(max_examples=4, deadline=None, derandomize=True, database=None)
 @given(rows=st.lists(ROWS, min_size=30, max_size=30), cuts=st.sets(st.integers(0, 30), max_size=2))
 def test_any_batching_equals_applying_records_one_by_one(spark, tmp_path_factory, rows, cuts):
-    stored = [dict.fromkeys(ROUTES.names) | route_row(key, airline="OLD", version=4) for key in "bz"]
+    nulls = dict.fromkeys(ROUTES.names)
+    stored = [nulls | route_row(key, airline="OLD", version=4) for key in "bz"]
     proposals = [proposal(10 * number, **row) for number, row in enumerate(rows)]
     store = RouteStore(spark, str(tmp_path_factory.mktemp("store")))
     store.adopt(frame(spark, stored, ROUTES))
     for start, end in pairwise([0, *sorted(cuts), 30]):
-        store.upsert(store.open_load(f"{start}-{end}"), frame(spark, proposals[start:end], PROPOSALS))
+        batch = frame(spark, proposals[start:end], PROPOSALS)
+        store.upsert(store.open_load(f"{start}-{end}"), batch)
 
     table, history = plain_python.upsert(stored, proposals)
     written = rows_of(store.history(), "rev")
@@ -139,7 +137,8 @@ def test_a_keyed_table_reads_the_same_across_compactions(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], max_updates=2)
     states = [{}]
     for number, keys in enumerate(["abc", "a", "", "ad", "b", "b"]):
-        table.write(str(number), frame(spark, [{"key": key, "value": number} for key in keys], PAIRS))
+        rows = [{"key": key, "value": number} for key in keys]
+        table.write(str(number), frame(spark, rows, PAIRS))
         states.append(states[-1] | dict.fromkeys(keys, number))
     assert table.snapshots.loads() == ["2", "4"]
     wanted = frame(spark, [{"key": key} for key in "aadz"], PAIRS)
@@ -168,8 +167,8 @@ def test_a_list_is_one_transaction_and_a_line_its_own(
 ):
     lines = [(1, "A", 0), (1, "B", 0), (2, "A", 1), (2, "A", 0), (3, "C", 0), (3, "x" * 256, 0)]
     imports = [
-        {"line_id": number, "batch_id": batch, "submitted_at": NOON, "airline": name, "stops": stops}
-        for number, (batch, name, stops) in enumerate(lines)
+        {"line_id": line, "batch_id": batch, "submitted_at": NOON, "airline": name, "stops": stops}
+        for line, (batch, name, stops) in enumerate(lines)
     ]
     data_dir = add_rows(tmp_path / "data", route_imports=imports)
     for _ in range(2):

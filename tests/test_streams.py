@@ -86,10 +86,11 @@ def test_an_old_feed_record_does_not_revive_a_deleted_route(spark, run, tmp_path
     route = {"feed_seq": 1, "msg_key": "a", "msg_value": payload()}
     tombstone = {"feed_seq": 2, "msg_key": "a"}
     # Made up for this test: a value that was cut off, and one without a key.
-    unusable = [route | {"feed_seq": 3, "msg_value": '{"air'}, route | {"feed_seq": 4, "msg_key": None}]
+    cut_off = route | {"feed_seq": 3, "msg_value": '{"air'}
+    keyless = route | {"feed_seq": 4, "msg_key": None}
     assert run("stream_feed_replica", route_feed=[route]).count() == 1
     assert run("stream_feed_replica", route_feed=[tombstone]).count() == 0
-    assert run("stream_feed_replica", route_feed=[route, *unusable]).count() == 0
+    assert run("stream_feed_replica", route_feed=[route, cut_off, keyless]).count() == 0
     quarantine = FeedReplica(spark, str(tmp_path / "output")).quarantine.read()
     assert [row["reason"] for row in rows_of(quarantine, "feed_seq")] == ["corrupt", "keyless"]
 

@@ -30,7 +30,8 @@ def test_a_backfilled_store_agrees_with_its_audit_trail_and_its_feed(spark, odd_
 def test_publishing_the_repairs_ends_all_drift(spark, odd_dir, tmp_path):
     assert not feed_jobs.reconcile_change_feed(spark, odd_dir, output_dir=str(tmp_path)).isEmpty()
     repairs = spark.read.parquet(f"{tmp_path}/feed_repairs").withColumn("feed_seq", F.lit(10**6))
-    repaired = read_table(spark, odd_dir, "route_feed").unionByName(repairs, allowMissingColumns=True)
+    captured = read_table(spark, odd_dir, "route_feed")
+    repaired = captured.unionByName(repairs, allowMissingColumns=True)
     assert feed.feed_drift(repaired, read_table(spark, odd_dir, "routes")).isEmpty()
 
 
@@ -66,11 +67,13 @@ def test_a_roll_back_is_one_new_revision_on_top_of_the_old_history(spark, odd_di
     assert bag(store.history([adopted]).drop("cause")) == bag(history)
     (revision,) = store.revisions([roll_back]).collect()
     assert revision["rev"] > history.agg(F.max("rev")).first()[0]
-    assert set(store.history([roll_back]).select("rev", "revtype").collect()) == {(revision["rev"], 1)}
+    appended = store.history([roll_back]).select("rev", "revtype")
+    assert set(appended.collect()) == {(revision["rev"], 1)}
 
 
 def test_merging_the_same_copy_again_changes_nothing(spark, odd_dir, tmp_path):
-    merged = upkeep_jobs.merge_route_replica(spark, odd_dir, output_dir=str(tmp_path)).drop("origin")
+    upkeep_jobs.merge_route_replica(spark, odd_dir, output_dir=str(tmp_path))
+    merged = spark.read.parquet(f"{tmp_path}/routes").drop("origin")
     copy = read_table(spark, odd_dir, "routes_replica")
     sound, _ = replica.sort_out_unstorable(copy)
     assert bag(replica.merge_replica(merged, sound).drop("origin")) == bag(merged)
@@ -86,7 +89,7 @@ def test_the_id_map_leads_every_old_id_to_a_migrated_route(spark, odd_dir, tmp_p
     assert bag(id_map.groupBy("new_id").count()) == bag(migrated.select("id", "merged"))
 
 
-def test_a_replay_splits_the_quarantine_into_ingestible_events_and_the_rest(spark, odd_dir, tmp_path):
+def test_a_replay_leaves_ingestible_events_and_a_smaller_quarantine(spark, odd_dir, tmp_path):
     event_jobs.replay_rejected_payloads(spark, odd_dir, output_dir=str(tmp_path))
     recovered = spark.read.parquet(f"{tmp_path}/route_events")
     remaining = spark.read.parquet(f"{tmp_path}/quarantine").drop("sent_at")
