@@ -1,11 +1,15 @@
 """Finding the hours in which an airline does not behave like itself.
 
-Three signals are learned per airline and hour of the week: the volume, the share of rejected
-events, and the share of records that really change a route. A deviation is first scaled by the
-noise that counts of that size have anyway, so that one bad event in a quiet hour raises no alarm,
-and then by how erratic the airline usually is.
+Airlines publish on a weekly rhythm, so their volume, and the share of records that really change a
+route, are learned per hour of the week. Rejections have no rhythm but can creep in and stay, as
+when a sender adds a field. They are compared with the airline's own past, both for the single hour
+and pooled over the last day.
+
+A deviation is scaled by the noise that counts of its size have anyway, so that one bad event in a
+quiet hour raises no alarm.
 """
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,7 +26,8 @@ from routeloom.schemas import MUTABLE_FIELDS
 
 _HOUR = micros(timedelta(hours=1))
 _WEEK_HOURS = 7 * 24
-# An airline's overall rate weighs as much as this many events of one hour of the week.
+_DAY_HOURS = 24
+# In a learned rate, the airline's overall rate weighs as much as this many comparable events.
 _PRIOR_EVENTS = 20
 # Larger deviations are anomalies, and must not pass for an airline's ordinary noise.
 _ORDINARY_DEVIATION = 3.0
@@ -63,42 +68,43 @@ def score_hours(activity: DataFrame, threshold: float) -> DataFrame:
     Scores read like standard deviations. ``activity`` has one row per airline and hour, so the
     calendar bounds every window here.
     """
-    airline = Window.partitionBy("airline")
     weekly_hour = Window.partitionBy("airline", F.pmod("hour", F.lit(_WEEK_HOURS)))
-
-    def usual_rate(hits: str, trials: str) -> Column:
-        """The rate in the same hour of other weeks, pulled toward that of all other hours."""
-        (near_hits, near_trials), (all_hits, all_trials) = (
-            [F.sum(name).over(window) - F.col(name) for name in (hits, trials)]
-            for window in (weekly_hour, airline)
-        )
-        overall = (all_hits + 1) / (all_trials + 2)
-        return (near_hits + _PRIOR_EVENTS * overall) / (near_trials + _PRIOR_EVENTS)
-
-    def in_own_noise(deviation: Column) -> Column:
-        ordinary = F.least(deviation**2, F.lit(_ORDINARY_DEVIATION**2))
-        weight = F.col("expected_events") + 1
-        variance = F.sum(weight * ordinary).over(airline) / F.sum(weight).over(airline)
-        return deviation / F.sqrt(F.greatest(variance, F.lit(1.0)))
-
-    deviations = {
-        "volume_score": _count_deviation(F.col("events"), F.col("expected_events")),
-        "rejection_score": _rate_deviation("rejected", "events", F.col("expected_rejection_rate")),
-        "change_score": _rate_deviation("changes", "records", F.col("expected_change_rate")),
+    timeline = Window.partitionBy("airline").orderBy("hour")
+    last_day = timeline.rangeBetween(1 - _DAY_HOURS, 0)
+    earlier_days = timeline.rangeBetween(Window.unboundedPreceding, -_DAY_HOURS)
+
+    expectations = {
+        "expected_events": F.median("events").over(weekly_hour),
+        "expected_rejection_rate": _usual_rate(
+            "rejected", "events", lambda name: F.zeroifnull(F.sum(name).over(earlier_days))
+        ),
+        "expected_change_rate": _usual_rate(
+            "changes", "records", lambda name: F.sum(name).over(weekly_hour) - F.col(name)
+        ),
+    }
+    events, rejected = F.col("events"), F.col("rejected")
+    rejection_rate, change_rate = F.col("expected_rejection_rate"), F.col("expected_change_rate")
+    scores = {
+        "volume_score": _count_deviation(events, F.col("expected_events")),
+        "change_score": _rate_deviation(F.col("changes"), F.col("records"), change_rate),
+        "rejection_score": _rate_deviation(rejected, events, rejection_rate),
+        "drift_score": _rate_deviation(
+            F.sum(rejected).over(last_day), F.sum(events).over(last_day), rejection_rate
+        ),
     }
+    # On a bad day, an hour needs only half the evidence.
+    rejection_limit = F.when(F.col("drift_score") > threshold, threshold / 2).otherwise(threshold)
     anomalies = {
         "surge": F.col("volume_score") > threshold,
-        "silence": F.col("volume_score") < -threshold,
-        "rejections": F.col("rejection_score") > threshold,
+        "slump": F.col("volume_score") < -threshold,
         "change_rate": F.abs("change_score") > threshold,
+        "rejections": F.col("rejection_score") > rejection_limit,
     }
     return (
         _with_silent_hours(activity)
-        .withColumn("expected_events", F.median("events").over(weekly_hour))
-        .withColumn("expected_rejection_rate", usual_rate("rejected", "events"))
-        .withColumn("expected_change_rate", usual_rate("changes", "records"))
-        .withColumns(deviations)
-        .withColumns({name: in_own_noise(F.col(name)) for name in deviations})
+        .withColumns(expectations)
+        .withColumns(scores)
+        .withColumns({name: _in_own_noise(name) for name in ("volume_score", "change_score")})
         .withColumn("anomalies", F.array_join(labels_that_apply(anomalies), ","))
         .withColumn("is_anomaly", F.col("anomalies") != "")
         .withColumn("hour", from_epoch_micros(F.col("hour") * _HOUR))
@@ -119,17 +125,32 @@ def _with_silent_hours(activity: DataFrame) -> DataFrame:
     )
 
 
+def _usual_rate(hits: str, trials: str, comparable: Callable[[str], Column]) -> Column:
+    """The rate in the hours that ``comparable`` sums up, pulled toward that of all other hours."""
+    airline = Window.partitionBy("airline")
+    other_hits, other_trials = (F.sum(name).over(airline) - F.col(name) for name in (hits, trials))
+    overall = (other_hits + 1) / (other_trials + 2)
+    return (comparable(hits) + _PRIOR_EVENTS * overall) / (comparable(trials) + _PRIOR_EVENTS)
+
+
+def _in_own_noise(score: str) -> Column:
+    """A score, scaled down for an airline that is more erratic than chance alone explains."""
+    airline, weight = Window.partitionBy("airline"), F.col("expected_events") + 1
+    ordinary = F.least(F.col(score) ** 2, F.lit(_ORDINARY_DEVIATION**2))
+    variance = F.sum(weight * ordinary).over(airline) / F.sum(weight).over(airline)
+    return F.col(score) / F.sqrt(F.greatest(variance, F.lit(1.0)))
+
+
 def _count_deviation(count: Column, expected: Column) -> Column:
     """The distance after Anscombe's transform, which gives Poisson counts a variance of 1."""
     return 2 * (F.sqrt(count + 3 / 8) - F.sqrt(expected + 3 / 8))
 
 
-def _rate_deviation(hits: str, trials: str, rate: Column) -> Column:
+def _rate_deviation(hits: Column, trials: Column, rate: Column) -> Column:
     """The signed root of the binomial deviance, which stays honest for small counts."""
-    seen, total = F.col(hits), F.col(trials)
 
     def surprise(count: Column, expected: Column) -> Column:
         return F.when(count > 0, count * F.log(F.try_divide(count, expected))).otherwise(0)
 
-    deviance = 2 * (surprise(seen, total * rate) + surprise(total - seen, total * (1 - rate)))
-    return F.signum(seen - total * rate) * F.sqrt(F.greatest(deviance, F.lit(0.0)))
+    deviance = 2 * (surprise(hits, trials * rate) + surprise(trials - hits, trials * (1 - rate)))
+    return F.signum(hits - trials * rate) * F.sqrt(F.greatest(deviance, F.lit(0.0)))

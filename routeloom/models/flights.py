@@ -116,12 +116,8 @@ def _as_announced(routes: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def _tidy(routes: DataFrame) -> DataFrame:
-    """Drop case and padding, and split a ``SOURCE|DESTINATION`` that was sent as one field."""
-    joined = F.upper(F.concat_ws("|", "source_airport", "destination_airport"))
-    airports = F.array_remove(F.split(F.trim(joined), r"\s*\|\s*"), "")
+    """Drop case and padding from airline and airports, and read empty ones as missing."""
     tidy = {field: F.nullif(F.upper(F.trim(field)), F.lit("")) for field in LEG_FIELDS}
-    for place, field in enumerate(("source_airport", "destination_airport")):
-        tidy[field] = F.when(F.size(airports) == 2, F.get(airports, place)).otherwise(tidy[field])
     return routes.withColumns(tidy)
 
 
