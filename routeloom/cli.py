@@ -18,7 +18,7 @@ from routeloom.runtime import session_builder, settings_under
 from routeloom.schemas import EVENTS, TEXT_FIELDS
 from routeloom.sources import broker
 from routeloom.sources.database import StoreMirror, configured_database
-from routeloom.sources.endpoint import event_files
+from routeloom.sources.endpoint import Endpoint, event_files
 from routeloom.sources.store import RouteStore, adopt_tables
 from routeloom.sources.tables import write_table, write_tables
 from routeloom.streaming.ingest import FLUSH_INTERVAL, RouteIngest
@@ -42,7 +42,7 @@ def duration(text: str) -> timedelta:
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     service = RouteIngest(_store(spark, args), _rules(args), mirror=_mirror(spark))
-    events = event_files(args.source, args.format).stream(spark, EVENTS)
+    events = _source(args).stream(spark, EVENTS)
     service.start(events, f"{args.store}/checkpoint", args.every).awaitTermination()
 
 
@@ -59,11 +59,11 @@ def _live(spark: SparkSession, args: argparse.Namespace) -> None:
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     store = RouteStore(spark, args.store)
     service = RouteIngest(store, _rules(args), mirror=_mirror(spark))
-    service.backfill(event_files(args.source, args.format).read(spark, EVENTS))
+    service.backfill(_source(args).read(spark, EVENTS))
 
 
 def _land(spark: SparkSession, args: argparse.Namespace) -> None:
-    land_events(spark, event_files(args.source, args.format), args.table, args.checkpoint)
+    land_events(spark, _source(args), args.table, args.checkpoint)
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -90,6 +90,10 @@ def _rules(args: argparse.Namespace) -> RouteRules:
     )
 
 
+def _source(args: argparse.Namespace) -> Endpoint:
+    return event_files(args.source, args.format, **dict(args.option))
+
+
 def _mirror(spark: SparkSession) -> StoreMirror | None:
     database = configured_database(spark)
     return StoreMirror(database) if database else None
@@ -123,6 +127,14 @@ def _parser() -> argparse.ArgumentParser:
     rules.add_argument("--audit-user", default=DEFAULT_RULES.audit_user)
     files.add_argument("--source", required=True, help="folder of event files")
     files.add_argument("--format", default="parquet", help="their format")
+    files.add_argument(
+        "--option",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("NAME", "VALUE"),
+        help="a reader option, such as maxFilesPerTrigger",
+    )
     store.add_argument("--store", required=True, help="folder of the routes and their audit trail")
     origin = adopt.add_mutually_exclusive_group()
     origin.add_argument("--adopt", help="start a new store from the tables in this data folder")

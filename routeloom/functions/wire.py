@@ -8,7 +8,8 @@ from routeloom.schemas import WIRE_NAMES
 TIME_FORMAT = "yyyy-MM-dd HH:mm"
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
+# The closing quote is optional so that a cut-off string is scanned once, not from each quote in it.
+_STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+"?)'
 _PADDING = r"[\x00-\x20]*+"
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _CLOCK = r"\d\d:\d\d"
@@ -32,7 +33,7 @@ def json_member_types(payload: Column) -> Column:
     As text, the string ``"[1]"`` and the array ``[1]`` look alike. So an apostrophe, with which
     no other JSON value can start, is put at the front of every string before reading.
     """
-    marked = json_members(F.regexp_replace(payload, _STRING_LITERAL, "\"'$1\""))
+    marked = json_members(F.regexp_replace(payload, _STRING_LITERAL, "\"'$1"))
     return F.transform(
         F.map_values(marked),
         lambda text: F.when(text.isNull(), "null")

@@ -18,6 +18,7 @@ from routeloom.operators.enrichment import normalize_airports
 from routeloom.operators.ordered import OrderedGroups, first, following, previous, running_count
 from routeloom.operators.skew import HotKeySplit
 from routeloom.rules import DEFAULT_RULES, RouteRules
+from routeloom.runtime import cut_lineage
 from routeloom.schemas import IDENTITY_FIELDS, INSERT, REVISIONS, ROUTE_FIELDS, ROUTES, UPDATE
 
 INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
@@ -54,8 +55,9 @@ def label_outcomes(
         stored: At most one row per id, or ``None`` to start from nothing.
         row_count: About how many proposals there are; saves counting them.
     """
+    split = HotKeySplit.plan(proposals, ["id"], ["cause"], row_count)
     return (
-        _behind_stored_rows(proposals, stored, row_count)
+        _behind_stored_rows(proposals, stored, split)
         .to_frame()
         .where(F.col("cause").isNotNull())
         .select(*proposals.columns, _outcome().alias("outcome"))
@@ -72,6 +74,10 @@ def real_changes(
     last change of each id, which spares the table a shuffle of its own. The arguments are those
     of :func:`label_outcomes`, and both inputs must also have ``version``.
     """
+    split = HotKeySplit.plan(proposals, ["id"], ["cause"], row_count)
+    if split.cuts and stored is not None:
+        # Each scan of split keys reads its input once more, and finding stored rows is costly.
+        stored = cut_lineage(stored)
     inherited = [name for name in _WRITTEN_ONCE if name in proposals.columns]
     origin = F.col("_origin")
     after_change = {name: origin[name] for name in inherited} | {
@@ -80,7 +86,7 @@ def real_changes(
         "is_final": F.col("_next_cause").isNull(),
     }
     return (
-        _behind_stored_rows(proposals, stored, row_count)
+        _behind_stored_rows(proposals, stored, split)
         .where(_outcome() != UNCHANGED)
         .scan(
             _origin=first(F.struct("version", *inherited)),
@@ -114,10 +120,9 @@ def revisions_of(history: DataFrame, *, shared: bool) -> DataFrame:
 
 
 def _behind_stored_rows(
-    proposals: DataFrame, stored: DataFrame | None, row_count: int | None
+    proposals: DataFrame, stored: DataFrame | None, split: HotKeySplit
 ) -> OrderedGroups:
     """Each id's stored row (with a null ``cause``), then its proposals, with the state before."""
-    split = HotKeySplit.plan(proposals, ["id"], ["cause"], row_count)
     rows = proposals
     if stored is not None:
         rows = rows.unionByName(stored, allowMissingColumns=True).select(*proposals.columns)

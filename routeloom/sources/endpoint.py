@@ -39,10 +39,11 @@ class Endpoint:
         return schema if self.path else None
 
 
-def event_files(path: str, file_format: str = "parquet") -> Endpoint:
-    """All event files below ``path``.
+def event_files(path: str, file_format: str = "parquet", **options: str) -> Endpoint:
+    """All event files below ``path``, read with any further ``options`` of their format.
 
     A line that is no event fails the read. Spark would otherwise turn it into a row of nulls,
     which has no place in the order of events.
     """
-    return Endpoint(file_format, path, {"recursiveFileLookup": "true", "mode": "FAILFAST"})
+    defaults = {"recursiveFileLookup": "true", "mode": "FAILFAST"}
+    return Endpoint(file_format, path, defaults | options)

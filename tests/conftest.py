@@ -6,31 +6,37 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from routeloom.operators.skew import MIN_HOT_ROWS_SETTING
 from routeloom.runtime import session_builder
 from tests.odd_tables import write_odd_tables
-from tests.support import settings
+from tests.support import AS_IF_HUGE, settings
 
 # A zone with clock changes, for both Spark and the JVM, so that any reliance on UTC shows.
 _ZONE = "America/New_York"
+# The tests run thousands of tiny queries, so these cut the fixed cost of each.
+_QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+_QUICK_SPARK = {
+    "spark.buffer.pageSize": "1m",
+    "spark.log.level": "ERROR",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.ui.showConsoleProgress": "false",
+}
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     scratch = tmp_path_factory.mktemp("spark")
-    java_options = f"-Duser.timezone={_ZONE} -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
     session = (
         session_builder("routeloom-tests")
-        .master("local[4]")
+        .master("local[*]")
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", java_options)
+        .config("spark.driver.extraJavaOptions", f"-Duser.timezone={_ZONE} {_QUICK_JVM}")
         .config("spark.sql.session.timeZone", _ZONE)
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.checkpoint.dir", str(scratch / "checkpoints"))
         .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.log.level", "ERROR")
+        .config(map=_QUICK_SPARK)
         .getOrCreate()
     )
     yield session
@@ -53,6 +59,6 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 @pytest.fixture
 def as_if_huge(spark: SparkSession) -> Iterator[None]:
-    """Makes tiny tables take the paths meant for huge ones: hot keys split, nothing broadcast."""
-    with settings(spark, {MIN_HOT_ROWS_SETTING: "8", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    """Splits even tiny hot keys, and broadcasts nothing."""
+    with settings(spark, AS_IF_HUGE):
         yield

@@ -15,10 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from routeloom.operators.skew import MIN_HOT_ROWS_SETTING
 from routeloom.plans import sql_statements
 from routeloom.sources.tables import LAYOUTS
 
 NOON = datetime(2024, 6, 1, 12)
+# Makes tiny tables take the paths meant for huge ones: hot keys split, nothing broadcast.
+AS_IF_HUGE = {MIN_HOT_ROWS_SETTING: "8", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def payload(airline="BA", source="LHR", destination="JFK", **members) -> str:
@@ -94,9 +97,9 @@ def stated_result(data_dir: str, name: str) -> pa.Table:
     return run_sql(data_dir, sql_statements()[name])
 
 
-def assert_same(result: DataFrame, expected: pa.Table) -> None:
+def assert_same(result: DataFrame | pa.Table, expected: pa.Table) -> None:
     """Both have the same columns, types and rows."""
-    found = result.toArrow()
+    found = result if isinstance(result, pa.Table) else result.toArrow()
     assert found.column_names == expected.column_names
     assert found.schema.types == expected.schema.types
     extra, missing = bag(found) - bag(expected), bag(expected) - bag(found)

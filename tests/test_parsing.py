@@ -121,6 +121,14 @@ def test_randomly_damaged_payloads_fare_as_with_a_strict_decoder(spark):
     assert outcomes(spark, damaged) == {text: plain_python.parse(text) for text in damaged}
 
 
+def test_huge_payloads_are_read_whole(spark):
+    quotes = '"' * 300_000
+    whole = payload(stops=1.5, equipment=quotes)
+    found = outcomes(spark, [whole, whole[:-2]])
+    assert (found[whole]["stops"], found[whole]["equipment"]) == (1, quotes)
+    assert found[whole[:-2]] == "malformed_json"
+
+
 def test_length_limit_counts_code_points_after_upper_casing(spark):
     payloads = payload(equipment="🛩" * 255), payload(equipment="x" * 256), payload(source="ß" * 128)
     screened = rows_of(screen_events(frame(spark, event_rows(*payloads), EVENTS)), "seq")

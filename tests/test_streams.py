@@ -5,9 +5,10 @@ from datetime import timedelta
 from random import Random
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from routeloom.plans import all_jobs
-from routeloom.sources.endpoint import Endpoint
+from routeloom.sources.endpoint import event_files
 from routeloom.streaming.aggregates import LatestRoutes
 from routeloom.streaming.relay import land_events
 from routeloom.streaming.stateful import FeedReplica
@@ -102,8 +103,17 @@ def test_landing_takes_each_file_once_and_changes_no_value(spark, odd_dir, tmp_p
     for name, part in (("early", events[:400]), ("late", events[400:]), ("empty", [])):
         lines = (json.dumps(event, default=lambda moment: moment.isoformat()) for event in part)
         (incoming / f"{name}.json").write_text("\n".join(lines))
-        source = Endpoint("json", str(incoming))
+        source = event_files(str(incoming), "json")
         landed = land_events(spark, source, str(table), str(tmp_path / "checkpoint"))
     dated = [event | {"arrival_date": event["arrived_at"].date()} for event in events]
     assert rows_of(landed, "seq") == dated
     assert (table / "arrival_date=2025-03-09").is_dir()
+
+
+def test_landing_stops_at_a_line_that_is_no_event(spark, tmp_path):
+    # The cut-off line is made up for this test.
+    (tmp_path / "incoming").mkdir()
+    (tmp_path / "incoming" / "events.json").write_text('{"seq": 1, "msg_val')
+    source = event_files(str(tmp_path / "incoming"), "json")
+    with pytest.raises(StreamingQueryException, match="events.json"):
+        land_events(spark, source, str(tmp_path / "landed"), str(tmp_path / "checkpoint"))
