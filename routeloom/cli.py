@@ -43,7 +43,7 @@ def duration(text: str) -> timedelta:
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     service = RouteIngest(_store(spark, args), _rules(args), mirror=_mirror(spark))
     events = _source(args).stream(spark, EVENTS)
-    service.start(events, f"{args.store}/checkpoint", args.every).awaitTermination()
+    service.start(events, _checkpoint(args), args.every).awaitTermination()
 
 
 def _live(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -53,7 +53,7 @@ def _live(spark: SparkSession, args: argparse.Namespace) -> None:
     store = _store(spark, args)
     service = RouteIngest(store, _rules(args), feed=feed, mirror=_mirror(spark), coalesce=True)
     records = source.stream(spark, broker.TOPIC_RECORDS)
-    service.start_live(records, f"{args.store}/topic_checkpoint", args.every).awaitTermination()
+    service.start_live(records, _checkpoint(args), args.every).awaitTermination()
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -94,6 +94,10 @@ def _source(args: argparse.Namespace) -> Endpoint:
     return event_files(args.source, args.format, **dict(args.option))
 
 
+def _checkpoint(args: argparse.Namespace) -> str:
+    return args.checkpoint or f"{args.store}/checkpoint"
+
+
 def _mirror(spark: SparkSession) -> StoreMirror | None:
     database = configured_database(spark)
     return StoreMirror(database) if database else None
@@ -118,7 +122,7 @@ def _settings_of(job: Job) -> dict[str, object]:
 
 
 def _parser() -> argparse.ArgumentParser:
-    rules, files, store, adopt = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    rules, files, store, stream = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     rules.add_argument("--departure-slot", type=duration, default=DEFAULT_RULES.slot)
     rules.add_argument(
         "--default-departure", type=time.fromisoformat, default=DEFAULT_RULES.default_departure
@@ -136,7 +140,8 @@ def _parser() -> argparse.ArgumentParser:
         help="a reader option, such as maxFilesPerTrigger",
     )
     store.add_argument("--store", required=True, help="folder of the routes and their audit trail")
-    origin = adopt.add_mutually_exclusive_group()
+    stream.add_argument("--checkpoint", help="folder of the progress; by default inside the store")
+    origin = stream.add_mutually_exclusive_group()
     origin.add_argument("--adopt", help="start a new store from the tables in this data folder")
     origin.add_argument("--adopt-database", action="store_true", help="or from the database")
 
@@ -144,12 +149,12 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     about = "apply new event files to a store"
-    ingest = commands.add_parser("ingest", help=about, parents=[files, store, adopt, rules])
+    ingest = commands.add_parser("ingest", help=about, parents=[files, store, stream, rules])
     ingest.add_argument("--every", type=duration, help="keep running, with a batch this often")
     ingest.set_defaults(action=_ingest)
 
     about = "run between two Kafka topics"
-    live = commands.add_parser("live", help=about, parents=[store, adopt, rules])
+    live = commands.add_parser("live", help=about, parents=[store, stream, rules])
     live.add_argument("--servers", required=True, help="bootstrap servers")
     live.add_argument("--topic", default=broker.EVENT_TOPIC)
     live.add_argument("--feed-topic", default=broker.FEED_TOPIC)

@@ -122,12 +122,12 @@ class HotKeySplit:
 def join_skewed(
     many: DataFrame, one: DataFrame, on: Sequence[str], how: str, *, told_apart_by: str
 ) -> DataFrame:
-    """Join many rows per key to one: by broadcast if ``one`` is small enough, else salted.
+    """Join many rows per key to one: salted, unless ``one`` is so small that Spark broadcasts it.
 
     ``told_apart_by`` is a column of ``many`` that varies within a key.
     """
     if fits_broadcast(one):
-        return many.join(F.broadcast(one), list(on), how)
+        return many.join(one, list(on), how)
     return HotKeySplit.plan(many, on, [F.xxhash64(told_apart_by)]).join(many, one, how)
 
 

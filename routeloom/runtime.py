@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
+_ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _SINGLE_PROCESS_MASTER = re.compile(r"local(\[.*\])?")
 
 
@@ -25,6 +26,9 @@ def session_builder(app_name: str = "routeloom") -> SparkSession.Builder:
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        # Routes never expire, so the state of a stream must not live on the heap.
+        .config("spark.sql.streaming.stateStore.providerClass", _ROCKSDB_STATE_STORE)
+        .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
         # Each micro-batch builds and compiles the same plans again; these two make that cheap.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.codegen.cache.maxEntries", "1000")

@@ -1,6 +1,7 @@
 """Live tables that are streaming aggregates, kept in Spark's state store.
 
-None has a watermark: routes never expire and no event is dropped as late. Aggregates are combined
+None has a watermark: routes never expire and no event is dropped as late. So run them with the
+RocksDB state store, as :func:`routeloom.runtime.session_builder` does. Aggregates are combined
 before the shuffle, so a hot key reaches its state as one row per task.
 """
 

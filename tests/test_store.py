@@ -85,6 +85,8 @@ def test_any_batching_equals_applying_records_one_by_one(spark, tmp_path_factory
 def test_revisions_go_on_above_both_the_log_and_the_history(spark, store):
     history = frame(spark, [{"id": "old", "rev": 90}], HISTORY)
     store.adopt(frame(spark, [], ROUTES), history, frame(spark, [{"rev": 70}], REVISIONS))
+    for number in range(4):
+        store.upsert(store.open_load(f"idle-{number}"), frame(spark, [], PROPOSALS))
     store.upsert(store.open_load("next"), frame(spark, [proposal(-5)], PROPOSALS))
     assert [row["rev"] for row in rows_of(store.history(), "rev")] == [90, 91]
     assert [row["rev"] for row in rows_of(store.revisions(), "rev")] == [70, 91]
