@@ -73,10 +73,14 @@ def broadcast_limit(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size of ``rows`` as Spark derives it from their files, without running anything."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the size of ``rows``, as Spark derives it from their files, is within the limit."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size <= broadcast_limit(rows.sparkSession)
+    """Whether Spark will broadcast ``rows`` in a join."""
+    return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
 
 
 def cut_lineage(rows: DataFrame) -> DataFrame:

@@ -11,6 +11,10 @@ class Folder:
         self._path = self._jvm.org.apache.hadoop.fs.Path(path)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def uri(self) -> str:
+        """The absolute path, with its file system."""
+        return self._files.makeQualified(self._path).toString()
+
     def names(self) -> list[str]:
         """The sorted names of the entries; none if the folder does not exist."""
         if not self._files.exists(self._path):
@@ -25,6 +29,10 @@ class Folder:
         """Whether there is an entry of that name."""
         return self._files.exists(self._path.suffix(f"/{name}"))
 
+    def mark(self, name: str) -> None:
+        """Add an empty file."""
+        self._files.create(self._path.suffix(f"/{name}"), False).close()
+
     def rename(self, old: str, new: str) -> None:
         """Give an entry a name that is not yet taken."""
         source, target = self._path.suffix(f"/{old}"), self._path.suffix(f"/{new}")

@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from routeloom.operators.latest import latest_per_key
 from routeloom.runtime import run_together
 from routeloom.schemas import TEXT, layout
+from routeloom.sources.buckets import read_bucketed, write_bucketed
 from routeloom.sources.folders import Folder
 from routeloom.sources.tables import empty_table
 
@@ -52,7 +53,7 @@ class LoadTable:
         if self.has(load):
             return lambda: None
         hidden = f"_staging-{uuid.uuid4().hex}"
-        rows.select(*self.schema.names).write.parquet(f"{self.path}/{hidden}")
+        self._save(rows.select(*self.schema.names), f"{self.path}/{hidden}")
         return partial(self._folder.rename, hidden, _PREFIX + load)
 
     def write(self, load: str, rows: DataFrame) -> None:
@@ -71,12 +72,33 @@ class LoadTable:
         folders = [f"{self.path}/{_PREFIX}{load}" for load in loads]
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
 
+    def _save(self, rows: DataFrame, folder: str) -> None:
+        rows.write.parquet(folder)
+
+
+class Snapshots(LoadTable):
+    """Loads that are each a whole copy of a table. Large ones are bucketed by the table's keys."""
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]
+    ) -> None:
+        super().__init__(spark, path, schema)
+        self.keys = keys
+
+    def open(self, load: str) -> DataFrame:
+        """One snapshot, in a form that lets joins use its buckets."""
+        return read_bucketed(self.spark, f"{self.path}/{_PREFIX}{load}", self.schema, self.keys)
+
+    def _save(self, rows: DataFrame, folder: str) -> None:
+        write_bucketed(rows, folder, self.keys)
+
 
 class KeyedTable:
     """A table of one row per non-null key, kept as a snapshot and the updates since.
 
-    A load writes only the rows that it changes, so a small batch never rewrites a large table.
-    Once ``max_updates`` loads have piled up they are folded into a new snapshot.
+    A load writes only the rows that it changes and looks its keys up bucket by bucket, so a batch
+    neither rewrites nor shuffles a large table. Once ``max_updates`` loads have piled up they are
+    folded into a new snapshot.
     """
 
     def __init__(
@@ -87,7 +109,7 @@ class KeyedTable:
         keys: Sequence[str],
         max_updates: int = 32,
     ) -> None:
-        self.snapshots = LoadTable(spark, f"{path}/snapshots", schema)
+        self.snapshots = Snapshots(spark, f"{path}/snapshots", schema, keys)
         self.updates = LoadTable(spark, f"{path}/updates", schema)
         self.keys = list(keys)
         self.max_updates = max_updates
@@ -145,7 +167,7 @@ class KeyedTable:
         if not snapshots:
             return self.updates.read(updates[:1]), updates[1:]
         newest = snapshots[-1]
-        return self.snapshots.read([newest]), [load for load in updates if load > newest]
+        return self.snapshots.open(newest), [load for load in updates if load > newest]
 
 
 def load_name(kind: str, rows: DataFrame) -> str:

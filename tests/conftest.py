@@ -59,6 +59,6 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 @pytest.fixture
 def as_if_huge(spark: SparkSession) -> Iterator[None]:
-    """Splits even tiny hot keys, and broadcasts nothing."""
+    """Splits even tiny hot keys, buckets even tiny tables, and broadcasts nothing."""
     with settings(spark, AS_IF_HUGE):
         yield

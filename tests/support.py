@@ -17,11 +17,16 @@ from pyspark.sql.types import StructType
 
 from routeloom.operators.skew import MIN_HOT_ROWS_SETTING
 from routeloom.plans import sql_statements
+from routeloom.sources.buckets import MIN_BUCKETED_BYTES_SETTING
 from routeloom.sources.tables import LAYOUTS
 
 NOON = datetime(2024, 6, 1, 12)
-# Makes tiny tables take the paths meant for huge ones: hot keys split, nothing broadcast.
-AS_IF_HUGE = {MIN_HOT_ROWS_SETTING: "8", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+# Makes tiny tables take the paths that are meant for huge ones.
+AS_IF_HUGE = {
+    MIN_HOT_ROWS_SETTING: "8",
+    MIN_BUCKETED_BYTES_SETTING: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
 
 
 def payload(airline="BA", source="LHR", destination="JFK", **members) -> str:

@@ -150,6 +150,27 @@ def test_a_keyed_table_reads_the_same_across_compactions(spark, tmp_path):
         assert sorted(found) == [(key, state[key]) for key in "ad" if key in state]
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_a_large_snapshot_is_joined_without_being_shuffled(spark, tmp_path, capsys):
+    def pairs(count, value):
+        return frame(spark, [{"key": f"k{key}", "value": value} for key in range(count)], PAIRS)
+
+    table = KeyedTable(spark, str(tmp_path / "it's 100% odd"), PAIRS, ["key"], max_updates=2)
+    table.snapshots.write("0", pairs(0, 0))
+    table.write("1", pairs(100, 1))
+    table.write("2", pairs(50, 2))
+    found = table.lookup(pairs(70, 3), before="3")
+    found.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1
+    assert "Bucketed: true" in plan
+    assert bag(found.select("value")) == {(2,): 50, (1,): 20}
+
+    table.write("3", pairs(10, 3))
+    assert bag(table.read().select("value")) == {(3,): 10, (2,): 40, (1,): 50}
+    assert not spark.catalog.listTables()
+
+
 def test_existing_outputs_are_never_overwritten(spark, tmp_path):
     written = write_table(spark.range(3), str(tmp_path / "table"))
     with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
