@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from routeloom.functions.text import all_filled
 from routeloom.operators.skew import HotKeySplit
+from routeloom.runtime import cut_lineage
 from routeloom.schemas import AIRPORT_FIELDS, LEG_FIELDS
 
 _DEPARTURE = (*AIRPORT_FIELDS, "departure_time")
@@ -20,13 +21,16 @@ def match_operators(routes: DataFrame) -> DataFrame:
     """
     is_share = F.col("code_share").eqNullSafe("Y")
     shares = routes.where(is_share)
-    operators = routes.where(~is_share & all_filled(*LEG_FIELDS)).dropna(subset=_DEPARTURE)
+    split = HotKeySplit.plan(routes, _DEPARTURE, [F.xxhash64("id")])
+    # Most departures have no code share, so this one pass leaves little for the steps below.
+    others = routes.where(~is_share & all_filled(*LEG_FIELDS))
+    operators = split.join(others, shares.select(*_DEPARTURE).distinct())
+    operators = cut_lineage(operators.select(*_DEPARTURE, "id", "airline", "equipment"))
+
     by_airline = operators.groupBy(*_DEPARTURE, "airline").agg(F.count("*").alias("own_routes"))
     by_departure = operators.groupBy(*_DEPARTURE).agg(F.count("*").alias("all_routes"))
     overall = by_departure.join(_two_best(operators, "any_equipment"), list(_DEPARTURE))
     by_equipment = _two_best(operators, "same_equipment", "equipment")
-
-    split = HotKeySplit.plan(shares, _DEPARTURE, [F.xxhash64("id")])
     matched = split.join(shares, overall, "left")
     matched = split.join(matched, by_airline, "left", also_on=["airline"])
     matched = split.join(matched, by_equipment, "left", also_on=["equipment"])

@@ -12,6 +12,7 @@ from routeloom.operators.enrichment import floor_departure_time, normalize_airpo
 from routeloom.operators.ordered import OrderedGroups, label_chains
 from routeloom.operators.skew import HotKeySplit, join_skewed
 from routeloom.rules import DEFAULT_RULES, RouteRules
+from routeloom.runtime import cut_lineage
 from routeloom.schemas import LEG_FIELDS, ROUTE_FIELDS, ROUTES
 
 
@@ -105,15 +106,12 @@ def near_duplicates(routes: DataFrame, tolerance: timedelta) -> DataFrame:
     departure = F.col("departure")
     split = HotKeySplit.plan(flights, LEG_FIELDS, [departure, F.xxhash64("id")], routes.count())
     in_order = OrderedGroups.of(flights, split)
-    members = label_chains(in_order, departure, departure, micros(tolerance))
-    clusters = (
-        members.groupBy(*LEG_FIELDS, "chain")
-        .agg(
-            F.min("id").alias("cluster_id"),
-            F.count("*").alias("cluster_size"),
-            F.min_by("id", freshest_first()).alias("preferred_id"),
-        )
-        .where(F.col("cluster_size") > 1)
+    chained = label_chains(in_order, departure, departure, micros(tolerance))
+    members = cut_lineage(chained.where(~F.col("is_alone")))
+    clusters = members.groupBy(*LEG_FIELDS, "chain").agg(
+        F.min("id").alias("cluster_id"),
+        F.count("*").alias("cluster_size"),
+        F.min_by("id", freshest_first()).alias("preferred_id"),
     )
     preferred = (F.col("id") == F.col("preferred_id")).alias("preferred")
     return split.join(members, clusters, also_on=["chain"]).select(

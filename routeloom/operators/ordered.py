@@ -129,14 +129,17 @@ class OrderedGroups:
 def label_chains(groups: OrderedGroups, start: Column, end: Column, max_gap: int) -> DataFrame:
     """Link each row to the one before if it starts at most ``max_gap`` after that one ends.
 
-    Adds ``chain``: the ``start`` of the first row of the chain of links that a row is in.
+    Adds ``chain``, the ``start`` of the first row of the chain of links that a row is in, and
+    ``is_alone``, whether that chain has no other row.
     """
-    linked = start - F.col("_previous_end") <= max_gap
+    linked_back = (start - F.col("_previous_end") <= max_gap).eqNullSafe(True)
+    linked_on = (F.col("_next_start") - end <= max_gap).eqNullSafe(True)
     return (
-        groups.scan(_previous_end=previous(end))
-        .scan(chain=running_max(F.when(linked, None).otherwise(start)))
+        groups.scan(_previous_end=previous(end), _next_start=following(start))
+        .scan(chain=running_max(F.when(~linked_back, start)))
         .to_frame()
-        .drop("_previous_end")
+        .withColumn("is_alone", ~linked_back & ~linked_on)
+        .drop("_previous_end", "_next_start")
     )
 
 

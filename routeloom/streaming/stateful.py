@@ -80,8 +80,10 @@ class RouteCounts(StatefulStream):
 
     def write(self, load: str, rows: DataFrame) -> None:
         """Move the routes that a batch of events changes, without recounting the others."""
-        with cached(feed.latest_records(route_records(rows, self.rules))) as batch:
-            newer = _superseding(batch, self.routes.lookup(batch, before=load), "seq")
+        with (
+            cached(feed.latest_records(route_records(rows, self.rules))) as batch,
+            cached(_superseding(batch, self.routes.lookup(batch, before=load), "seq")) as newer,
+        ):
             replaced = newer.where(F.col("replaced").isNotNull()).select("replaced.*")
             earlier = [label for label in self.counts.loads() if label < load]
             counts = (
