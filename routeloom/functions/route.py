@@ -7,7 +7,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from routeloom.functions.clock import epoch_micros
-from routeloom.functions.text import any_of, is_blank, labels_that_apply, or_empty
+from routeloom.functions.conditions import any_of, labels_that_apply
+from routeloom.functions.text import is_blank, or_empty
 from routeloom.rules import DEFAULT_RULES, RouteRules
 from routeloom.schemas import AIRPORT_FIELDS, MAX_LENGTHS, MUTABLE_FIELDS, TEXT_FIELDS, WIRE_NAMES
 

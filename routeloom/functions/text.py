@@ -1,26 +1,9 @@
-"""Tests on text columns, and ways to combine tests."""
-
-import operator
-from collections.abc import Iterable, Mapping
-from functools import reduce
+"""The kinds of missing text: null, empty and blank."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-
-def any_of(conditions: Iterable[Column]) -> Column:
-    """The disjunction of ``conditions``; false if there are none."""
-    return reduce(operator.or_, conditions, F.lit(False))
-
-
-def all_of(conditions: Iterable[Column]) -> Column:
-    """The conjunction of ``conditions``; true if there are none."""
-    return reduce(operator.and_, conditions, F.lit(True))
-
-
-def labels_that_apply(conditions: Mapping[str, Column]) -> Column:
-    """An array of the labels whose condition is true, in the order given."""
-    return F.array_compact(F.array(*(F.when(met, label) for label, met in conditions.items())))
+from routeloom.functions.conditions import all_of
 
 
 def is_blank(text: Column) -> Column:

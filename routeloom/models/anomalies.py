@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from routeloom.functions.clock import epoch_micros, floor_divide, from_epoch_micros, micros
-from routeloom.functions.text import labels_that_apply
+from routeloom.functions.conditions import labels_that_apply
 from routeloom.operators.intake import is_rejected, key_events, screen_events
 from routeloom.operators.parsing import drop_bad_records
 from routeloom.operators.upsert import UPDATED, label_outcomes

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routeloom.functions.clock import from_epoch_millis
+from routeloom.functions.conditions import labels_that_apply
 from routeloom.functions.route import mutable_state
-from routeloom.functions.text import labels_that_apply
 from routeloom.operators.ordered import OrderedGroups, previous, running_count, running_max
 from routeloom.operators.skew import HotKeySplit, join_skewed
 from routeloom.schemas import DELETE, INSERT, MUTABLE_FIELDS, ROUTE_FIELDS, UPDATE

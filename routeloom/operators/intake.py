@@ -8,8 +8,9 @@ called a *record*. Everything here works on batches and streams and needs no shu
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from routeloom.functions.conditions import any_of
 from routeloom.functions.route import too_long_to_store
-from routeloom.functions.text import any_of, is_blank
+from routeloom.functions.text import is_blank
 from routeloom.operators.enrichment import enrich_departure_time, with_route_id
 from routeloom.operators.parsing import BLANK, drop_bad_records, parse_payloads
 from routeloom.rules import DEFAULT_RULES, RouteRules

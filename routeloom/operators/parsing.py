@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routeloom.functions import wire
-from routeloom.functions.text import any_of, is_blank
+from routeloom.functions.conditions import any_of
+from routeloom.functions.text import is_blank
 from routeloom.schemas import ROUTE_FIELDS, TEXT_FIELDS, WIRE_NAMES
 
 BLANK = "blank"

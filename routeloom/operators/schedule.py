@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from routeloom.functions.clock import epoch_micros, floor_divide, floor_time, micros
-from routeloom.functions.text import all_filled, any_of, labels_that_apply
+from routeloom.functions.conditions import any_of, labels_that_apply
+from routeloom.functions.text import all_filled
 from routeloom.operators.ranges import count_in_range
 from routeloom.schemas import AIRPORT_FIELDS, LEG_FIELDS, ROUTE_FIELDS
 

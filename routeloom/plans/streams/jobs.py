@@ -30,7 +30,7 @@ def stream_real_changes(
 ) -> DataFrame:
     """Suppress redeliveries, emitting only new routes and real changes with their version."""
     service = RealChanges(spark, output_folder(spark, output_dir), rules)
-    return _work_off(service, stream_log(spark, data_dir))
+    return _work_off(service, stream_log(spark, data_dir, in_order=True))
 
 
 def stream_route_aggregates(

@@ -19,6 +19,8 @@ LAYOUTS = {
     "routes_replica": schemas.ROUTES,
 }
 
+_MAX_BATCH_BYTES = 2**40
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema."""
@@ -36,10 +38,19 @@ def read_log(spark: SparkSession, data_dir: str, name: str = "route_events") ->
     return _on_all_cores(log, log)
 
 
-def stream_log(spark: SparkSession, data_dir: str, name: str = "route_events") -> DataFrame:
-    """Read a table of JSON messages as a stream. Each batch takes all files not yet seen."""
+def stream_log(
+    spark: SparkSession, data_dir: str, name: str = "route_events", *, in_order: bool = False
+) -> DataFrame:
+    """Read a table of JSON messages as a stream, working off a backlog in bounded batches.
+
+    Files need not follow the order of the log. So for a consumer that needs its batches
+    ``in_order``, each batch takes all the files that it has not yet seen.
+    """
+    reader = spark.readStream.schema(LAYOUTS[name])
+    if not in_order:
+        reader = reader.option("maxBytesPerTrigger", _MAX_BATCH_BYTES)
     # A streaming source refuses the path of a single file, but takes it as a pattern.
-    stream = spark.readStream.schema(LAYOUTS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+    stream = reader.parquet(f"{data_dir}/{{{name}.parquet}}")
     return _on_all_cores(stream, read_table(spark, data_dir, name))
 
 

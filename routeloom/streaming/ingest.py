@@ -1,6 +1,5 @@
 """The whole service: raw events in; routes, audit trail, change feed and quarantine out."""
 
-from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -94,45 +93,46 @@ class RouteIngest:
         self, events: DataFrame, checkpoint: str, interval: timedelta | None = None
     ) -> StreamingQuery:
         """Consume a stream of events that bring their own ``seq`` and ``arrived_at``."""
-        return self._start(events, lambda batch, _: batch, checkpoint, interval)
+        return self._start(events, checkpoint, interval, from_topic=False)
 
     def start_live(
         self, records: DataFrame, checkpoint: str, interval: timedelta | None = FLUSH_INTERVAL
     ) -> StreamingQuery:
         """Consume a stream of topic records, which arrive by the wall clock."""
-        return self._start(receive_records(records), number_events, checkpoint, interval)
+        return self._start(receive_records(records), checkpoint, interval, from_topic=True)
 
     def backfill(self, events: DataFrame) -> None:
         """Fill an empty store from a whole log in one batch. A second run adds nothing."""
         load = self.store.open_load(load_name("backfill", events), must_be_first=True)
-        self._fan_out(load, screen_events(events, self.rules), rewrite=True)
+        with cached(self._prepare(events)) as batch:
+            self._fan_out(load, batch, rewrite=True)
 
     def _start(
-        self,
-        events: DataFrame,
-        with_seq: Callable[[DataFrame, int], DataFrame],
-        checkpoint: str,
-        interval: timedelta | None,
+        self, events: DataFrame, checkpoint: str, interval: timedelta | None, *, from_topic: bool
     ) -> StreamingQuery:
         def write(batch: DataFrame, batch_id: int) -> None:
             # The query id lasts as long as the checkpoint, and so do the batch numbers.
             query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            self._fan_out(self.store.open_load(f"{query_id}-{batch_id}"), with_seq(batch, batch_id))
+            load = self.store.open_load(f"{query_id}-{batch_id}")
+            with cached(batch):
+                self._fan_out(load, number_events(batch, batch_id) if from_topic else batch)
 
-        screened = screen_events(events, self.rules).observe("intake", *intake_counts())
-        return runner.start(screened.writeStream.foreachBatch(write), checkpoint, interval)
+        prepared = self._prepare(events).observe("intake", *intake_counts())
+        return runner.start(prepared.writeStream.foreachBatch(write), checkpoint, interval)
 
-    def _fan_out(self, load: str, screened: DataFrame, rewrite: bool = False) -> None:
-        # Only rejected events need their raw text; dropping the rest keeps the cache small.
+    def _prepare(self, events: DataFrame) -> DataFrame:
+        """Screen and key events. Only rejected ones keep their raw text, so the cache is small."""
         raw = {name: F.when(is_rejected(), F.col(name)) for name in ("msg_key", "msg_value")}
-        with cached(key_events(screened.withColumns(raw), self.rules)) as batch:
-            records = drop_bad_records(batch)
-            self.store.upsert(load, record_proposals(records, self.rules), rewrite=rewrite)
-            if self.mirror:
-                self.mirror.catch_up(self.store)
-            changes = encode_changes(latest_records(records) if self.coalesce else records)
-            run_together(
-                self.store.spark,
-                lambda: self.feed.write(load, changes),
-                lambda: self.quarantine.write(load, rejected_events(batch)),
-            )
+        return key_events(screen_events(events, self.rules).withColumns(raw), self.rules)
+
+    def _fan_out(self, load: str, batch: DataFrame, *, rewrite: bool = False) -> None:
+        records = drop_bad_records(batch)
+        self.store.upsert(load, record_proposals(records, self.rules), rewrite=rewrite)
+        if self.mirror:
+            self.mirror.catch_up(self.store)
+        changes = encode_changes(latest_records(records) if self.coalesce else records)
+        run_together(
+            self.store.spark,
+            lambda: self.feed.write(load, changes),
+            lambda: self.quarantine.write(load, rejected_events(batch)),
+        )

@@ -157,6 +157,7 @@ def test_the_live_service_orders_partitions_and_publishes_at_least_once(spark, t
         query.processAllAvailable()
     finally:
         query.stop()
+    assert query.recentProgress[0].observedMetrics["intake"]["received"] == 2
     history = rows_of(store.history(), "rev")
     assert [row["stops"] for row in history] == [1, 2, 3]
     assert [row["cause"] for row in history] == sorted({row["cause"] for row in history})
