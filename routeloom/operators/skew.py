@@ -9,6 +9,7 @@ The split is planned from a sample, which affects only how evenly work is spread
 Without hot keys the split is empty and plans are the plain ones.
 """
 
+import json
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -89,16 +90,21 @@ class HotKeySplit:
 
     def block(self) -> Column:
         """The block of a row: rising with its position for a hot key, and 0 for any other."""
-        cuts = F.expr(f"array({', '.join(map(_bigint_array, self.cuts))})")
-        point = F.array(F.xxhash64(*self.keys), *self.order)
+        cuts = _constant(self.cuts, "array<array<bigint>>")
         strides = [2**power for power in reversed(range(len(self.cuts).bit_length()))]
 
-        def advance(passed: Column, stride: Column) -> Column:
-            ahead = passed + stride
-            return F.when(F.try_element_at(cuts, ahead) <= point, ahead).otherwise(passed)
+        def cuts_up_to(point: Column) -> Column:
+            """A binary search: from no cuts passed, take each stride that stays behind the row."""
+            return F.aggregate(
+                F.lit(strides),
+                F.lit(0),
+                lambda passed, stride: passed
+                + F.when(F.try_element_at(cuts, passed + stride) <= point, stride).otherwise(0),
+            )
 
-        # A binary search for the number of cuts at or before the row.
-        return F.when(self.is_hot(), F.aggregate(F.lit(strides), F.lit(0), advance)).otherwise(0)
+        # Passing the point through ``transform`` computes it once rather than at every stride.
+        point = F.array(F.xxhash64(*self.keys), *self.order)
+        return F.when(self.is_hot(), F.transform(F.array(point), cuts_up_to)[0]).otherwise(0)
 
     def join(
         self, many: DataFrame, one: DataFrame, how: str = "inner", also_on: Sequence[str] = ()
@@ -111,9 +117,11 @@ class HotKeySplit:
         if not self.cuts:
             return many.join(one, on, how)
         cuts_per_key = Counter(cut[0] for cut in self.cuts)
-        entries = ", ".join(f"{key_hash}L, {count + 1}" for key_hash, count in cuts_per_key.items())
-        blocks = F.expr(f"map({entries})")[F.xxhash64(*self.keys)]
-        salts = F.when(self.is_hot(), blocks).otherwise(1)
+        cut_counts = F.map_from_arrays(
+            _constant(list(cuts_per_key), "array<bigint>"),
+            _constant(list(cuts_per_key.values()), "array<int>"),
+        )
+        salts = F.when(self.is_hot(), cut_counts[F.xxhash64(*self.keys)] + 1).otherwise(1)
         salted = many.withColumn("_salt", F.pmod(F.hash(*self.order), salts))
         repeated = one.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
@@ -131,6 +139,6 @@ def join_skewed(
     return HotKeySplit.plan(many, on, [F.xxhash64(told_apart_by)]).join(many, one, how)
 
 
-def _bigint_array(values: Sequence[int | None]) -> str:
-    """SQL for a constant array. One parsed string is far cheaper than a ``lit`` per value."""
-    return f"array({', '.join('NULL' if value is None else f'{value}L' for value in values)})"
+def _constant(values: Sequence, data_type: str) -> Column:
+    """A large constant as a single node of the plan, where ``lit`` would add one per value."""
+    return F.from_json(F.lit(json.dumps(values)), data_type)
