@@ -1,16 +1,19 @@
 """Producing the keyed change feed, and reading, compacting and repairing a captured one."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from routeloom.functions.clock import floor_time
+from routeloom.functions.clock import epoch_micros, floor_divide, floor_time, from_epoch_micros
 from routeloom.functions.route import mutable_state
 from routeloom.functions.wire import route_json
+from routeloom.operators.history import has_revtype
 from routeloom.operators.latest import latest_per_key
 from routeloom.operators.parsing import parse_payloads
-from routeloom.schemas import ROUTE_FIELDS
+from routeloom.operators.ranges import next_point
+from routeloom.schemas import DELETE, ROUTE_FIELDS
 
 ROUTE, TOMBSTONE, CORRUPT = "route", "tombstone", "corrupt"
 
@@ -38,6 +41,25 @@ def coalesce_changes(records: DataFrame, interval: timedelta) -> DataFrame:
     return encode_changes(flushed, "interval_start", "merged")
 
 
+def coalescing_savings(records: DataFrame, intervals: Sequence[timedelta]) -> DataFrame:
+    """For each flush interval, how many records :func:`coalesce_changes` would publish."""
+    flushes = (
+        F.struct(
+            F.lit(interval // timedelta(milliseconds=1)).cast("bigint").alias("interval_ms"),
+            floor_time(F.col("arrived_at"), interval).alias("interval_start"),
+        )
+        for interval in sorted(set(intervals))
+    )
+    return (
+        records.select("id", F.inline(F.array(*flushes)))
+        .groupBy("interval_ms", "interval_start", "id")
+        .count()
+        .groupBy("interval_ms")
+        .agg(F.sum("count").alias("records"), F.count("*").alias("published"))
+        .withColumn("saved_share", 1 - F.col("published") / F.col("records"))
+    )
+
+
 def drop_tombstones(feed: DataFrame) -> DataFrame:
     """Keep the feed records that have a value."""
     return feed.where(F.col("msg_value").isNotNull())
@@ -105,3 +127,27 @@ def feed_drift(feed: DataFrame, routes: DataFrame) -> DataFrame:
         .where(status.isNotNull())
         .select("id", status.alias("status"), "feed_seq", repair_value.alias("repair_value"))
     )
+
+
+def publication_lags(
+    feed: DataFrame, history: DataFrame, row_count: int | None = None
+) -> DataFrame:
+    """For each dated insert and update, when the feed first carried its values from then on.
+
+    ``row_count`` is about how many rows both inputs have together; it saves counting them.
+    """
+    state = mutable_state().alias("state")
+    changes = history.where(~has_revtype(DELETE) & F.col("updated_at").isNotNull()).select(
+        "id", state, epoch_micros(F.col("updated_at")).alias("at"), F.col("rev").alias("tie")
+    )
+    sent = decode_changes(feed).where(F.col("status") == ROUTE)
+    publications = sent.select(
+        F.col("msg_key").alias("id"), state, epoch_micros(F.col("published_at")).alias("at")
+    )
+    return next_point(changes, publications, ["id", "state"], row_count).select(
+        "id",
+        F.col("tie").alias("rev"),
+        from_epoch_micros(F.col("at")).alias("changed_at"),
+        from_epoch_micros(F.col("next_at")).alias("published_at"),
+        floor_divide(F.col("next_at") - F.col("at"), 1000).alias("lag_ms"),
+    )

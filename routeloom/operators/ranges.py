@@ -1,11 +1,11 @@
-"""Counting the partners of a range join without producing the pairs."""
+"""Range and as-of joins by one sort, without producing the pairs."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from routeloom.operators.ordered import OrderedGroups, running_sum
+from routeloom.operators.ordered import Fold, OrderedGroups, running_max, running_sum
 from routeloom.operators.skew import HotKeySplit
 
 
@@ -28,7 +28,7 @@ def count_in_range(
         points: The ``keys`` and ``at``. Null keys match null keys.
         keys: The columns on which probes and points must agree.
         offsets: The least and the greatest distance from a probe forward to a point.
-        row_count: About how many probes there are, plus twice the points; saves counting.
+        row_count: About how many rows get sorted: each probe and two per point. Saves counting.
     """
     nearest, farthest = offsets
 
@@ -41,12 +41,35 @@ def count_in_range(
         .groupBy(*keys, "at")
         .agg(F.sum("change").alias("change"))
     )
-    # Steps have no ``tie``, so they sort before the probes at the same position.
-    sweep = probes.withColumn("change", F.lit(0)).unionByName(steps, allowMissingColumns=True)
-    return (
-        OrderedGroups.of(sweep, HotKeySplit.plan(sweep, keys, ["at", "tie"], row_count))
-        .scan(matches=running_sum(F.col("change")))
-        .to_frame()
-        .where(F.col("tie").isNotNull())
-        .drop("change")
-    )
+    matches = running_sum(F.zeroifnull("change"))
+    return _sweep(probes, steps, keys, F.col("at"), row_count, matches=matches)
+
+
+def next_point(
+    probes: DataFrame, points: DataFrame, keys: Sequence[str], row_count: int | None = None
+) -> DataFrame:
+    """Add ``next_at`` to each probe: the first point with its keys at or after it, or null.
+
+    The arguments are those of :func:`count_in_range`.
+    """
+    # Sweeping backward, the point sought is the last one passed.
+    backward = -F.col("at")
+    last_passed = running_max(F.when(F.col("tie").isNull(), backward))
+    marks = points.select(*keys, "at").distinct()
+    found = _sweep(probes, marks, keys, backward, row_count, next_at=last_passed)
+    return found.withColumn("next_at", -F.col("next_at"))
+
+
+def _sweep(
+    probes: DataFrame,
+    marks: DataFrame,
+    keys: Sequence[str],
+    position: Column,
+    row_count: int | None,
+    **folds: Fold,
+) -> DataFrame:
+    """Fold over probes and marks together. At one position, the mark sorts first."""
+    rows = probes.unionByName(marks, allowMissingColumns=True)
+    in_order = OrderedGroups.of(rows, HotKeySplit.plan(rows, keys, [position, "tie"], row_count))
+    swept = in_order.scan(**folds).to_frame()
+    return swept.where(F.col("tie").isNotNull()).select(*probes.columns, *folds)

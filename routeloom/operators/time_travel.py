@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from routeloom.functions.clock import epoch_millis, from_epoch_millis, time_literal
 from routeloom.functions.route import mutable_state
-from routeloom.operators.history import has_revtype, split_by_route, with_revision
+from routeloom.operators.history import fill_versions, has_revtype, split_by_route, with_revision
 from routeloom.operators.latest import latest_per_key
 from routeloom.operators.ordered import OrderedGroups, following
 from routeloom.schemas import DELETE, MUTABLE_FIELDS, ROUTE_FIELDS, ROUTES, UPDATE
@@ -25,6 +25,12 @@ def state_as_of(history: DataFrame, revisions: DataFrame, instant: datetime) ->
     return states.where(~has_revtype(DELETE)).drop("revtype")
 
 
+def current_state(history: DataFrame) -> DataFrame:
+    """The routes table that the whole history leads to, with its versions counted anew."""
+    newest = latest_per_key(fill_versions(history), ["id"], "rev")
+    return newest.where(~has_revtype(DELETE)).fillna({"stops": 0}).select(*ROUTES.names)
+
+
 def net_changes(
     history: DataFrame, revisions: DataFrame, since: datetime, until: datetime
 ) -> DataFrame:

@@ -23,6 +23,14 @@ def route_versions(
     return written.select("id", "rev", "revtype", "version")
 
 
+def rebuild_routes(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Write the routes table anew from the history alone, after a loss or to undo hand edits."""
+    rebuilt = time_travel.current_state(read_table(spark, data_dir, "routes_aud"))
+    return write_table(rebuilt, f"{output_folder(spark, output_dir)}/routes")
+
+
 def routes_as_of(
     spark: SparkSession,
     data_dir: str,

@@ -1,5 +1,6 @@
 """The change feed: made from ``route_events``, or read back as captured in ``route_feed``."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,8 @@ from routeloom.sources.tables import read_log, read_table, stream_log, write_tab
 from routeloom.streaming.ingest import FLUSH_INTERVAL
 from routeloom.streaming.relay import start_publishing
 
+_TRIAL_INTERVALS = tuple(timedelta(seconds=seconds) for seconds in (1, 10, 60, 600, 3600))
+
 
 def route_changes(
     spark: SparkSession, data_dir: str, *, rules: RouteRules = DEFAULT_RULES
@@ -53,6 +56,17 @@ def coalesce_route_changes(
     return written.select("msg_key", "interval_start", "seq", "msg_value", "merged")
 
 
+def flush_interval_savings(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    intervals: Sequence[timedelta] = _TRIAL_INTERVALS,
+    rules: RouteRules = DEFAULT_RULES,
+) -> DataFrame:
+    """How much of the feed each of several flush intervals would save, to help choose one."""
+    return feed.coalescing_savings(route_records(read_log(spark, data_dir), rules), intervals)
+
+
 def drop_tombstones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the captured feed that have a value."""
     return feed.drop_tombstones(read_table(spark, data_dir, "route_feed"))
@@ -82,3 +96,10 @@ def reconcile_change_feed(
     repairs = drift.select(F.col("id").alias("msg_key"), F.col("repair_value").alias("msg_value"))
     write_table(repairs, f"{output_folder(spark, output_dir)}/feed_repairs")
     return drift
+
+
+def feed_publication_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each audited change took to reach the feed, and which changes never did."""
+    history = read_table(spark, data_dir, "routes_aud")
+    size = history.count() + read_table(spark, data_dir, "route_feed").count()
+    return feed.publication_lags(read_log(spark, data_dir, "route_feed"), history, size)

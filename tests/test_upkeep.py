@@ -23,6 +23,7 @@ def test_a_backfilled_store_agrees_with_its_audit_trail_and_its_feed(spark, odd_
     routes = backfill_route_log(spark, odd_dir, output_dir=str(tmp_path))
     store = RouteStore(spark, str(tmp_path))
     assert audit_problems(routes, store.history(), store.revisions()).isEmpty()
+    assert bag(time_travel.current_state(store.history())) == bag(routes)
     published = feed_table(store).read().withColumnRenamed("seq", "feed_seq")
     assert feed.feed_drift(published, routes).isEmpty()
 
