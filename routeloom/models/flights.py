@@ -22,6 +22,8 @@ from routeloom.schemas import DELETE, IDENTITY_FIELDS, LEG_FIELDS
 
 # A value is the usual one of a service if it has this share of the service's routes.
 _USUAL_SHARE = 0.75
+# A service with this many routes is no accident.
+_ESTABLISHED_ROUTES = 3
 _GAP_STEP = timedelta(minutes=15)
 # Departures of one leg that lie between these two distances are taken to be separate flights.
 _LONGEST_RETIMING = timedelta(hours=2)
@@ -51,31 +53,20 @@ def repair_legs(routes: DataFrame) -> DataFrame:
     """Fill in a missing airline or airport, and correct one that is a single edit off.
 
     The other two fields and the time of day identify a recurring service. A route takes the value
-    that most routes of that service have.
+    that most routes of that service have. A code with a service of its own is never a misspelling.
     """
-    time_of_day = F.pmod(epoch_micros(F.col("departure_time")), F.lit(micros(timedelta(days=1))))
-
-    def question(field: str) -> Column:
-        others = (or_empty(F.col(other)) for other in LEG_FIELDS if other != field)
-        return F.struct(
-            F.lit(field).alias("field"),
-            F.col(field).alias("value"),
-            F.xxhash64(F.lit(field), time_of_day, *others).alias("service"),
-        )
-
-    questions = routes.select("id", F.inline(F.array(*map(question, LEG_FIELDS))))
-    share = F.max("count") / F.sum("count")
-    usual_values = (
-        questions.dropna(subset="value")
-        .groupBy("service", "value")
-        .count()
-        .groupBy("service")
-        .agg(F.max_by("value", "count").alias("usual"), share.alias("share"))
-        .where(F.col("share") >= _USUAL_SHARE)
+    fields = routes.select("id", F.inline(F.array(*map(_field_in_service, LEG_FIELDS))))
+    usual_values = cut_lineage(_usual_values(fields))
+    established = usual_values.where(F.col("routes") >= _ESTABLISHED_ROUTES)
+    real_codes = established.groupBy("field", F.col("usual").alias("value")).agg(
+        F.count("*").alias("own_services")
     )
+    compared = join_skewed(fields, usual_values, ["field", "service"], "inner", told_apart_by="id")
+    is_suspect = F.col("value").isNull() | (F.levenshtein("value", "usual", 1) == 1)
+    suspects = cut_lineage(compared.where(is_suspect))
     repairs = (
-        join_skewed(questions, usual_values, ["service"], "inner", told_apart_by="id")
-        .where(F.col("value").isNull() | (F.levenshtein("value", "usual", 1) == 1))
+        join_skewed(suspects, real_codes, ["field", "value"], "left", told_apart_by="id")
+        .where(F.col("own_services").isNull())
         .groupBy("id")
         .agg(F.map_from_entries(F.collect_list(F.struct("field", "usual"))).alias("repairs"))
     )
@@ -91,6 +82,7 @@ def learn_retiming_limit(neighbours: DataFrame) -> timedelta:
     """
     steps = F.ceil(F.col("gap") / micros(_GAP_STEP))
     near = neighbours.where(F.col("gap") <= micros(_FARTHEST_BACKGROUND))
+    # One row per step, so a few dozen at most.
     histogram = dict(near.groupBy(steps).count().collect())
     longest, farthest = _LONGEST_RETIMING // _GAP_STEP, _FARTHEST_BACKGROUND // _GAP_STEP
     background = sum(n for step, n in histogram.items() if step > longest) / (farthest - longest)
@@ -121,6 +113,33 @@ def _tidy(routes: DataFrame) -> DataFrame:
     return routes.withColumns(tidy)
 
 
+def _field_in_service(field: str) -> Column:
+    """A field's name and value, and the service that the rest of the route points to."""
+    time_of_day = F.pmod(epoch_micros(F.col("departure_time")), F.lit(micros(timedelta(days=1))))
+    others = (or_empty(F.col(other)) for other in LEG_FIELDS if other != field)
+    return F.struct(
+        F.lit(field).alias("field"),
+        F.col(field).alias("value"),
+        F.xxhash64(time_of_day, *others).alias("service"),
+    )
+
+
+def _usual_values(fields: DataFrame) -> DataFrame:
+    """Per field and service that has one, the ``usual`` value and its number of ``routes``."""
+    return (
+        fields.dropna(subset="value")
+        .groupBy("field", "service", "value")
+        .count()
+        .groupBy("field", "service")
+        .agg(
+            F.max_by("value", "count").alias("usual"),
+            F.max("count").alias("routes"),
+            F.sum("count").alias("all_routes"),
+        )
+        .where(F.col("routes") >= _USUAL_SHARE * F.col("all_routes"))
+    )
+
+
 def _gaps_to_previous(listings: DataFrame) -> DataFrame:
     """Each route's ``previous_id`` on the same airline and airports, and the ``gap`` to it."""
     at = epoch_micros(F.col("departure_time"))

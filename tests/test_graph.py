@@ -24,11 +24,11 @@ def exact_page_rank(weights: Counter, damping: float) -> dict:
     return dict(zip(nodes, scores, strict=True))
 
 
-def test_hub_ranks_are_within_tolerance_of_the_exact_solution(spark, sample_dir):
-    routes = table_rows(sample_dir, "routes")
+def test_hub_ranks_are_within_tolerance_of_the_exact_solution(spark, data_dir):
+    routes = table_rows(data_dir, "routes")
     legs = ((route["source_airport"], route["destination_airport"]) for route in routes)
     weights = Counter(leg for leg in legs if all(leg) and leg[0] != leg[1])
-    ranks = rows_of(airport_hub_rank(spark, sample_dir))
+    ranks = rows_of(airport_hub_rank(spark, data_dir))
     scores = {row["airport"]: row["score"] for row in ranks}
     assert scores == pytest.approx(exact_page_rank(weights, 0.85), rel=0.001)
     assert sum(scores.values()) == pytest.approx(1)

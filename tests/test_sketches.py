@@ -13,11 +13,6 @@ from routeloom.sources.tables import write_table
 from tests.support import rows_of, settings, stated_result, table_rows
 
 
-@pytest.fixture(params=["sample_dir", "odd_dir"])
-def data_dir(request) -> str:
-    return request.getfixturevalue(request.param)
-
-
 def test_distinct_routes_per_day_so_far_and_for_any_range(spark, data_dir, tmp_path):
     ids = defaultdict(list)
     for record in stated_result(data_dir, "rekey_by_identity").to_pylist():
