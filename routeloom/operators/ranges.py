@@ -31,6 +31,8 @@ def count_in_range(
         row_count: About how many rows get sorted: each probe and two per point. Saves counting.
     """
     nearest, farthest = offsets
+    if nearest > farthest:
+        raise ValueError("the range must not end before it starts")
 
     def step(at: Column, change: int) -> Column:
         return F.struct(at.alias("at"), F.lit(change).alias("change"))
