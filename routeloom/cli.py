@@ -115,10 +115,9 @@ def _store(spark: SparkSession, args: argparse.Namespace) -> RouteStore:
     return store
 
 
-def _settings_of(job: Job) -> dict[str, object]:
-    """The keyword arguments of a job with their defaults."""
+def _settings_of(job: Job) -> dict[str, inspect.Parameter]:
     parameters = inspect.signature(job).parameters.values()
-    return {p.name: p.default for p in parameters if p.kind is p.KEYWORD_ONLY}
+    return {setting.name: setting for setting in parameters if setting.kind is setting.KEYWORD_ONLY}
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -194,13 +193,22 @@ def _add_jobs(run: argparse.ArgumentParser, rules: argparse.ArgumentParser) -> N
         parser.add_argument("--data", required=True, help="folder of the input tables")
         parser.add_argument("--save", help="write the result here instead of showing its start")
         parser.set_defaults(action=_run, job=job)
-        for setting, default in settings.items():
-            option = f"--{setting.replace('_', '-')}"
-            if setting == "output_dir":
-                parser.add_argument(option, help="folder for the tables that the job writes")
-            elif default is False:
-                parser.add_argument(option, action="store_true")
-            elif isinstance(default, str | int | float | datetime | timedelta):
-                readers = {datetime: datetime.fromisoformat, timedelta: duration}
-                read = readers.get(type(default), type(default))
-                parser.add_argument(option, type=read, default=default, help=f"default: {default}")
+        for setting in settings.values():
+            _add_option(parser, setting)
+
+
+def _add_option(parser: argparse.ArgumentParser, setting: inspect.Parameter) -> None:
+    option, default = f"--{setting.name.replace('_', '-')}", setting.default
+    readers = {
+        int: int,
+        float: float,
+        str: str,
+        str | None: str,
+        datetime: datetime.fromisoformat,
+        timedelta: duration,
+    }
+    if setting.annotation is bool:
+        parser.add_argument(option, action="store_true")
+    elif setting.annotation in readers:
+        read = readers[setting.annotation]
+        parser.add_argument(option, type=read, default=default, help=f"default: {default}")

@@ -9,16 +9,23 @@ from routeloom.operators.code_shares import match_operators
 from routeloom.rules import DEFAULT_RULES, RouteRules
 from routeloom.sources.tables import read_table
 
+_STANDING_SEARCH = ("Z8PN", "qpbss", "xbpjf")
+
 
 def find_routes(
     spark: SparkSession,
     data_dir: str,
     *,
-    airline: str | None = "Z8PN",
-    source: str | None = "qpbss",
-    destination: str | None = "xbpjf",
+    airline: str | None = None,
+    source: str | None = None,
+    destination: str | None = None,
 ) -> DataFrame:
-    """The routes of an airline, from a source and to a destination, as three separate searches."""
+    """The routes of an airline, from a source and to a destination, as separate searches.
+
+    With no search given, it looks up one large airline and the two main hubs.
+    """
+    if airline is None and source is None and destination is None:
+        airline, source, destination = _STANDING_SEARCH
     routes = read_table(spark, data_dir, "routes")
     return schedule.search_routes(routes, airline, source, destination)
 

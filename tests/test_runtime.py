@@ -1,4 +1,4 @@
-"""Where intermediate results go, and that nothing is left behind on the executors."""
+"""Where intermediate results go, and that no result depends on what executors hold."""
 
 from pathlib import Path
 from unittest.mock import Mock
@@ -7,6 +7,8 @@ import pytest
 
 from routeloom import runtime
 from routeloom.plans import all_jobs
+from routeloom.sources.folders import Folder
+from tests.support import assert_same, stated_result
 
 
 def session_without_shared_folder(master: str) -> Mock:
@@ -51,3 +53,24 @@ def test_all_actions_end_before_a_failure_is_raised(spark):
 def test_jobs_release_their_caches(spark, odd_dir, name):
     all_jobs()[name](spark, odd_dir)
     assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
+
+
+@pytest.mark.parametrize("name", ["fan_out_changes", "hot_routes", "earliest_itineraries"])
+def test_jobs_survive_losing_all_shuffle_output_and_caches(spark, odd_dir, monkeypatch, name):
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    blocks = environment.blockManager()
+
+    def then_lose_executors(step):
+        def run(*args):
+            result = step(*args)
+            environment.mapOutputTracker().removeOutputsOnHost(blocks.blockManagerId().host())
+            for rdd_id in list(spark.sparkContext._jsc.getPersistentRDDs()):
+                blocks.master().removeRdd(rdd_id, True)
+            return result
+
+        return run
+
+    frame_type = type(spark.range(0))
+    monkeypatch.setattr(frame_type, "checkpoint", then_lose_executors(frame_type.checkpoint))
+    monkeypatch.setattr(Folder, "rename", then_lose_executors(Folder.rename))
+    assert_same(all_jobs()[name](spark, odd_dir), stated_result(odd_dir, name))
