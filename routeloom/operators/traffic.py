@@ -61,27 +61,26 @@ def overwritten_by_older(records: DataFrame) -> DataFrame:
 def most_delivered(records: DataFrame, places: int) -> DataFrame:
     """The ``places`` routes with the most records, and how little those records differ.
 
-    Counting comes first, so that only the records of the leaders are shuffled and sorted.
+    A first pass only counts, so that the second keeps and sorts just the records of the leaders.
     """
+    counts = cut_lineage(records.groupBy("id").count())
+    total = counts.agg(F.sum("count")).first()[0] or 0
+    rank = F.struct(-F.col("count"), "id")
+    leaders = (
+        counts.orderBy(rank)
+        .limit(places)
+        .agg(F.sort_array(F.collect_list(rank))["id"].alias("ids"))
+        .select(F.posexplode("ids").alias("ahead", "id"))
+    )
     slim = records.select("id", F.col("seq").alias("cause"), "msg_value", *MUTABLE_FIELDS)
-    with cached(slim) as deliveries:
-        total = deliveries.count()
-        rank = F.struct(-F.col("count"), "id")
-        leaders = cut_lineage(
-            deliveries.groupBy("id")
-            .count()
-            .orderBy(rank)
-            .limit(places)
-            .agg(F.sort_array(F.collect_list(rank))["id"].alias("ids"))
-            .select(F.posexplode("ids").alias("ahead", "id"))
-        )
-        report = (
-            label_outcomes(deliveries.join(F.broadcast(leaders), "id"), None, total)
+    with cached(slim.join(F.broadcast(leaders), "id")) as deliveries:
+        return cut_lineage(
+            label_outcomes(deliveries, stored=None, row_count=total)
             .groupBy("id", (F.col("ahead") + 1).alias("place"))
             .agg(
                 F.count("*").alias("deliveries"),
                 F.count_distinct("msg_value").alias("distinct_payloads"),
                 F.count_if(F.col("outcome") == UPDATED).alias("real_changes"),
+                (F.count("*") / total).alias("share"),
             )
         )
-        return cut_lineage(report.withColumn("share", F.col("deliveries") / total))

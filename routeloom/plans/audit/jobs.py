@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from routeloom.operators import history, time_travel
 from routeloom.rules import DEFAULT_RULES, RouteRules
-from routeloom.runtime import cached, cut_lineage, output_folder
+from routeloom.runtime import cut_lineage, output_folder
 from routeloom.schemas import MUTABLE_FIELDS
 from routeloom.sources.loads import load_name
 from routeloom.sources.store import adopt_tables
-from routeloom.sources.tables import read_table, write_table, write_tables
+from routeloom.sources.tables import read_table, write_apart, write_table
 
 
 def route_versions(
@@ -123,16 +123,15 @@ def expire_route_history(
     All revisions are kept, since both parts refer to them. Returns where each row was placed.
     """
     rows, revisions = _trail(spark, data_dir)
-    with cached(time_travel.mark_expired(rows, revisions, limit)) as marked:
-        written = write_tables(
-            output_folder(spark, output_dir),
-            routes_aud=marked.where(~F.col("expired")).drop("expired"),
-            routes_aud_archive=marked.where("expired").drop("expired"),
-            revinfo=revisions,
-        )
-    kept = written["routes_aud"].withColumn("placed_in", F.lit("history"))
-    archived = written["routes_aud_archive"].withColumn("placed_in", F.lit("archive"))
-    return kept.union(archived).select("id", "rev", "revtype", "placed_in")
+    folder = output_folder(spark, output_dir)
+    marked = time_travel.mark_expired(rows, revisions, limit)
+    archived, kept = write_apart(marked, "expired", folder, "routes_aud_archive", "routes_aud")
+    write_table(revisions, f"{folder}/revinfo")
+    return (
+        kept.withColumn("placed_in", F.lit("history"))
+        .union(archived.withColumn("placed_in", F.lit("archive")))
+        .select("id", "rev", "revtype", "placed_in")
+    )
 
 
 def _trail(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -19,7 +19,7 @@ from routeloom.operators.payloads import screen_repaired
 from routeloom.rules import DEFAULT_RULES, RouteRules
 from routeloom.runtime import cached, cut_lineage, output_folder
 from routeloom.schemas import AUDIT_STAMPS, EVENTS, IDENTITY_FIELDS, LEG_FIELDS, ROUTE_FIELDS
-from routeloom.sources.tables import read_log, read_table, write_table, write_tables
+from routeloom.sources.tables import read_log, read_table, write_apart, write_table, write_tables
 
 _RECORD_COLUMNS = ("seq", "id", *ROUTE_FIELDS, "defaulted", "arrived_at")
 
@@ -93,13 +93,10 @@ def require_route_fields(
     screened = screen_events(read_log(spark, data_dir), replace(rules, required_fields=required))
     is_held = F.col("reason") == MISSING_REQUIRED
     gated = key_events(screened.where(F.col("reason").isNull() | is_held), rules)
-    with cached(gated.select(*_RECORD_COLUMNS, "reason")) as records:
-        written = write_tables(
-            output_folder(spark, output_dir),
-            passed=parsing.drop_bad_records(records),
-            held_back=records.where(is_held).withColumn("missing", blank_fields(required)),
-        )
-    return written["held_back"].select("seq", "id", "reason", "missing")
+    missing = F.when(is_held, blank_fields(required)).alias("missing")
+    records = gated.select(*_RECORD_COLUMNS, "reason", missing, is_held.alias("held"))
+    held, _ = write_apart(records, "held", output_folder(spark, output_dir), "held_back", "passed")
+    return held.select("seq", "id", "reason", "missing")
 
 
 def replay_rejected_payloads(

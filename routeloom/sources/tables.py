@@ -1,5 +1,6 @@
 """The named Parquet tables of a data folder, and plain Parquet outputs."""
 
+import uuid
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from routeloom import schemas
 from routeloom.runtime import run_together
+from routeloom.sources.folders import Folder
 
 LAYOUTS = {
     "route_events": schemas.EVENTS,
@@ -67,6 +69,24 @@ def write_tables(folder: str, **tables: DataFrame) -> dict[str, DataFrame]:
     return dict(zip(tables, run_together(spark, *writes), strict=True))
 
 
+def write_apart(
+    rows: DataFrame, flag: str, folder: str, if_true: str, otherwise: str
+) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows`` by the column ``flag`` into two new tables, in one pass; read both back."""
+    spark, hidden = rows.sparkSession, f"_staging-{uuid.uuid4().hex}"
+    sorted_out = rows.withColumn("table", F.when(F.col(flag), if_true).otherwise(otherwise))
+    sorted_out.drop(flag).write.partitionBy("table").parquet(f"{folder}/{hidden}")
+    parent = Folder(spark, folder)
+
+    def reveal(name: str) -> DataFrame:
+        if not parent.holds(f"{hidden}/table={name}"):
+            return write_table(empty_table(spark, rows.schema), f"{folder}/{name}")
+        parent.rename(f"{hidden}/table={name}", name)
+        return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
+
+    return reveal(if_true), reveal(otherwise)
+
+
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table without rows that the optimizer knows to be empty."""
     columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
