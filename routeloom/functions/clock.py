@@ -49,6 +49,11 @@ def from_epoch_millis(count: Column) -> Column:
     return from_epoch_micros(count * 1000)
 
 
+def in_utc(instant: Column) -> Column:
+    """The UTC wall-clock time of a ``TIMESTAMP``. A cast would give that of the session's zone."""
+    return from_epoch_micros(F.unix_micros(instant))
+
+
 def millis_between(start: Column, end: Column) -> Column:
     """Whole milliseconds from ``start`` to ``end``, floored."""
     return floor_divide(epoch_micros(end) - epoch_micros(start), 1000)

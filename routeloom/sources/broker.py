@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, TimestampType
 
+from routeloom.functions.clock import in_utc
 from routeloom.schemas import BIGINT, INT, layout
 from routeloom.sources.endpoint import Endpoint
 
@@ -50,7 +51,7 @@ class TopicFeed:
 
 
 def receive_records(records: DataFrame) -> DataFrame:
-    """Turn topic records into events that arrive now, by the wall clock. They still lack ``seq``.
+    """Turn topic records into events that arrive now, by the UTC clock. They still lack ``seq``.
 
     On a stream the clock is read once per batch and kept in the checkpoint, so a batch that is
     run again gets the same time, and with it the same default departures and ids.
@@ -60,8 +61,8 @@ def receive_records(records: DataFrame) -> DataFrame:
         "offset",
         F.col("key").cast("string").alias("msg_key"),
         F.col("value").cast("string").alias("msg_value"),
-        F.col("timestamp").cast("timestamp_ntz").alias("sent_at"),
-        F.localtimestamp().alias("arrived_at"),
+        in_utc(F.col("timestamp")).alias("sent_at"),
+        in_utc(F.current_timestamp()).alias("arrived_at"),
     )
 
 

@@ -1,8 +1,7 @@
 """The whole service, from raw events to all of its sinks. Broken payloads are made up."""
 
 import json
-from datetime import datetime, time, timedelta
-from zoneinfo import ZoneInfo
+from datetime import UTC, datetime, time, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -147,8 +146,7 @@ def test_the_live_service_orders_partitions_and_publishes_at_least_once(spark, t
         service = RouteIngest(store, feed=feed, coalesce=True)
         return service.start_live(records, str(tmp_path / "checkpoint"), interval)
 
-    zone = ZoneInfo(spark.conf.get("spark.sql.session.timeZone"))
-    started = datetime.now(zone).replace(tzinfo=None, microsecond=0)
+    started = datetime.now(UTC).replace(tzinfo=None, microsecond=0)
     send((2, 10**15 + 1, 2), (2, 10**15, 1))
     query = start(timedelta(milliseconds=100))
     try:
@@ -161,7 +159,7 @@ def test_the_live_service_orders_partitions_and_publishes_at_least_once(spark, t
     history = rows_of(store.history(), "rev")
     assert [row["stops"] for row in history] == [1, 2, 3]
     assert [row["cause"] for row in history] == sorted({row["cause"] for row in history})
-    assert abs(history[0]["created_at"] - started) < timedelta(hours=2)
+    assert started <= history[0]["created_at"] <= datetime.now(UTC).replace(tzinfo=None)
     assert history[0]["departure_time"] == datetime.combine(history[0]["created_at"], time(6))
 
     table = bag(store.routes())
