@@ -126,7 +126,9 @@ def keep_languages(
             langs, scores = learned.identify(block["text"].fill_null(""))
             yield block.filter(np.isin(langs, accepted) & (scores >= min_score))
 
-    return docs.mapInArrow(keep, docs.schema)
+    # Other columns pass under plain names, since ``mapInArrow`` cannot take every name.
+    plain = docs.toDF(*(n if n == "text" else f"_{place}" for place, n in enumerate(docs.columns)))
+    return plain.mapInArrow(keep, plain.schema).toDF(*docs.columns)
 
 
 def _bundles(texts: pa.Array, groups: np.ndarray, dimensions: int) -> np.ndarray:
