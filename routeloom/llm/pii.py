@@ -237,13 +237,16 @@ def _spans(text: Column, recognizers: Sequence[Recognizer], min_score: float) ->
             for recognizer in recognizers
             if recognizer.kind == kind
         ]
-        spans = F.flatten(F.array_compact(F.array(*found)))
+        return F.flatten(F.array_compact(F.array(*found)))
+
+    def accepted(spans: Column) -> Column:
         return _outermost(F.filter(spans, lambda span: span["score"] >= min_score))
 
-    return _let(
+    by_kind = _let(
         F.array(*(text.rlike(hint) for hint in hints)),
-        lambda hinted: F.concat(*(of_kind(kind, hinted) for kind in kinds)),
+        lambda hinted: F.array(*(of_kind(kind, hinted) for kind in kinds)),
     )
+    return F.flatten(F.transform(by_kind, accepted))
 
 
 def _proposed(text: Column, recognizer: Recognizer) -> Column:
