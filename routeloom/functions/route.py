@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from routeloom.functions.clock import epoch_micros
 from routeloom.functions.conditions import any_of, labels_that_apply
-from routeloom.functions.text import is_blank, or_empty
+from routeloom.functions.text import is_blank, or_empty, upper_case
 from routeloom.rules import DEFAULT_RULES, RouteRules
 from routeloom.schemas import AIRPORT_FIELDS, MAX_LENGTHS, MUTABLE_FIELDS, TEXT_FIELDS, WIRE_NAMES
 
@@ -28,7 +28,7 @@ def shortest_iso_text(moment: Column) -> Column:
 
 def as_stored(field: str) -> Column:
     """A route field as the table holds it: airports in upper case, the rest untouched."""
-    return F.upper(field) if field in AIRPORT_FIELDS else F.col(field)
+    return upper_case(field) if field in AIRPORT_FIELDS else F.col(field)
 
 
 @cache

@@ -19,3 +19,11 @@ def all_filled(*columns: str) -> Column:
 def or_empty(text: Column) -> Column:
     """``text``, with null read as the empty text."""
     return F.coalesce(text, F.lit(""))
+
+
+def upper_case(text: Column | str) -> Column:
+    """``text`` in upper case by the Unicode rules that hold without a locale.
+
+    ``upper`` alone follows the JVM's locale, and a Turkish one gives ``i`` a dotted capital.
+    """
+    return F.upper(F.replace(text, F.lit("i"), F.lit("I")))

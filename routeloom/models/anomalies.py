@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from routeloom.functions.clock import epoch_micros, floor_divide, from_epoch_micros, micros
 from routeloom.functions.conditions import labels_that_apply
+from routeloom.functions.text import upper_case
 from routeloom.operators.intake import is_rejected, key_events, screen_events
 from routeloom.operators.parsing import drop_bad_records
 from routeloom.operators.upsert import UPDATED, label_outcomes
@@ -40,7 +41,7 @@ def hourly_activity(events: DataFrame, rules: RouteRules = DEFAULT_RULES) -> Dat
     """
     named = F.coalesce("airline", F.regexp_extract("msg_key", "^([^:]*):", 1), F.lit(""))
     facts = key_events(screen_events(events, rules), rules).select(
-        F.upper(F.trim(named)).alias("airline"),
+        upper_case(F.trim(named)).alias("airline"),
         floor_divide(epoch_micros(F.col("arrived_at")), _HOUR).alias("hour"),
         "reason",
         "id",

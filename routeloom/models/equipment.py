@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routeloom.functions.clock import time_literal
-from routeloom.functions.text import or_empty
+from routeloom.functions.text import or_empty, upper_case
 from routeloom.operators.skew import join_skewed
 
 
@@ -50,7 +50,7 @@ def predict_equipment(routes: DataFrame, cutoff: datetime) -> DataFrame:
 def _contexts() -> Column:
     """One row per context of a route, from the narrowest to the one that all routes share."""
     airline, source, destination = (
-        or_empty(F.upper(F.trim(field)))
+        or_empty(upper_case(F.trim(field)))
         for field in ("airline", "source_airport", "destination_airport")
     )
     hour, minute = F.hour("departure_time"), F.minute("departure_time")

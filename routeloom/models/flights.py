@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routeloom.functions.clock import epoch_micros, micros
-from routeloom.functions.text import all_filled, or_empty
+from routeloom.functions.text import all_filled, or_empty, upper_case
 from routeloom.operators.code_shares import match_operators
 from routeloom.operators.graph import connected_components
 from routeloom.operators.history import has_revtype
@@ -109,7 +109,7 @@ def _as_announced(routes: DataFrame, history: DataFrame) -> DataFrame:
 
 def _tidy(routes: DataFrame) -> DataFrame:
     """Drop case and padding from airline and airports, and read empty ones as missing."""
-    tidy = {field: F.nullif(F.upper(F.trim(field)), F.lit("")) for field in LEG_FIELDS}
+    tidy = {field: F.nullif(upper_case(F.trim(field)), F.lit("")) for field in LEG_FIELDS}
     return routes.withColumns(tidy)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from routeloom.functions.clock import epoch_micros, micros
 from routeloom.functions.route import as_stored, route_id
-from routeloom.functions.text import all_filled, or_empty
+from routeloom.functions.text import all_filled, or_empty, upper_case
 from routeloom.operators.enrichment import floor_departure_time, normalize_airports, with_route_id
 from routeloom.operators.ordered import OrderedGroups, label_chains
 from routeloom.operators.skew import HotKeySplit, join_skewed
@@ -100,7 +100,7 @@ def near_duplicates(routes: DataFrame, tolerance: timedelta) -> DataFrame:
     flights = routes.select(
         "id",
         "updated_at",
-        *(F.upper(F.trim(field)).alias(field) for field in LEG_FIELDS),
+        *(upper_case(F.trim(field)).alias(field) for field in LEG_FIELDS),
         epoch_micros(F.col("departure_time")).alias("departure"),
     ).where(all_filled(*LEG_FIELDS) & F.col("departure").isNotNull())
     departure = F.col("departure")
