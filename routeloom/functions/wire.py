@@ -7,9 +7,18 @@ from routeloom.schemas import WIRE_NAMES
 
 TIME_FORMAT = "yyyy-MM-dd HH:mm"
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    **dict.fromkeys(("maxNumLen", "maxStringLen", "maxNestingDepth"), str(2**31 - 1)),
+}
+_STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
 # The closing quote is optional so that a cut-off string is scanned once, not from each quote in it.
-_STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+"?)'
+_STRING_OR_NUMBER = rf'"({_STRING_CONTENT})"?|(-?\d[\d.eE+-]*+)'
+_TOKEN = rf'"{_STRING_CONTENT}"?|[\[\]{{}}]|[^"\[\]{{}}]++'
+_LEGAL_CHARACTER = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u\p{XDigit}{4})'
+# The reader's limits on nesting and on the length of names lie beyond this.
+_WITHIN_LIMITS = 1000
 _PADDING = r"[\x00-\x20]*+"
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _CLOCK = r"\d\d:\d\d"
@@ -27,22 +36,71 @@ def json_members(payload: Column) -> Column:
     return F.from_json(payload, "map<string,string>", _STRICT_JSON)
 
 
+def within_reader_limits(payload: Column) -> Column:
+    """A stand-in for a strict JSON object whose names are too long or nesting too deep to read.
+
+    It has the same top-level members, but long names are cut and nested containers are empty.
+    Null if ``payload`` is too short to need that, or does not start with a strict JSON object.
+    """
+    long_name = rf'("{_LEGAL_CHARACTER}{{{_WITHIN_LIMITS}}}+){_LEGAL_CHARACTER}*+("\s*+:)'
+    shortened = F.regexp_replace(payload, rf'{long_name}|("{_STRING_CONTENT}"?)', "$1$2$3")
+    # Members that the schema does not name are checked but not copied, which works at any depth.
+    options = _STRICT_JSON | {"columnNameOfCorruptRecord": "fault"}
+    checked = F.from_json(shortened, "fault string", options)
+
+    def keep_top_level(state: Column, token: Column) -> Column:
+        change = F.when(token.isin("[", "{"), 1).when(token.isin("]", "}"), -1).otherwise(0)
+        depth, text = state["depth"] + change, state["text"]
+        text = F.when(F.least(depth, state["depth"]) <= 1, F.concat(text, token)).otherwise(text)
+        return F.struct(depth.alias("depth"), text.alias("text"))
+
+    start = F.struct(F.lit(0).alias("depth"), F.lit("").alias("text"))
+    shallow = F.aggregate(F.regexp_extract_all(shortened, F.lit(_TOKEN), 0), start, keep_top_level)
+    is_long = F.octet_length(payload) > _WITHIN_LIMITS
+    return F.when(is_long & checked["fault"].isNull(), shallow["text"])
+
+
+def marked_values(payload: Column) -> Column:
+    """The values of a strict JSON object in the order of :func:`json_members`, with their type.
+
+    As text, the string ``"[1]"`` and the array ``[1]`` look alike, and a number comes back
+    rounded. So before reading, a string gets an apostrophe at its front, and a number is made a
+    string with one at its end.
+    """
+    return F.map_values(json_members(F.regexp_replace(payload, _STRING_OR_NUMBER, "\"$2'$1\"")))
+
+
+def json_type(marked: Column) -> Column:
+    """The JSON type of one of the :func:`marked_values`."""
+    return (
+        F.when(marked.isNull(), "null")
+        .when(marked.startswith("'"), "string")
+        .when(marked.startswith("{"), "object")
+        .when(marked.startswith("["), "array")
+        .when(marked.isin("true", "false"), "boolean")
+        .otherwise("number")
+    )
+
+
 def json_member_types(payload: Column) -> Column:
-    """The JSON type of each member, as an array in the order of :func:`json_members`.
+    """The JSON type of each member, as an array in the order of :func:`json_members`."""
+    return F.transform(marked_values(payload), json_type)
+
+
+def integer_from_number(marked: Column) -> Column:
+    """One of the :func:`marked_values` cut toward zero; null unless a number of 32 bits is left.
 
-    As text, the string ``"[1]"`` and the array ``[1]`` look alike. So an apostrophe, with which
-    no other JSON value can start, is put at the front of every string before reading.
+    It is cut from its digits, since rounding to a double first could carry it to the next integer.
     """
-    marked = json_members(F.regexp_replace(payload, _STRING_LITERAL, "\"'$1"))
-    return F.transform(
-        F.map_values(marked),
-        lambda text: F.when(text.isNull(), "null")
-        .when(text.startswith("'"), "string")
-        .when(text.startswith("{"), "object")
-        .when(text.startswith("["), "array")
-        .when(text.isin("true", "false"), "boolean")
-        .otherwise("number"),
+    sign, whole, fraction, exponent = (
+        F.regexp_extract(marked, r"\A(-?)(\d++)\.?(\d*+)[eE]?([+-]?\d*+)'", part)
+        for part in range(1, 5)
     )
+    digits = F.regexp_replace(F.concat(whole, fraction), r"\A0++", "")
+    places = F.length(digits) - F.length(fraction) + F.zeroifnull(exponent.try_cast("double"))
+    # Eleven digits are already too many.
+    kept = F.rpad(digits, F.least(F.greatest(places, F.lit(0)), F.lit(11)).cast("int"), "0")
+    return F.when(whole != "", F.concat(sign, F.lit("0"), kept).try_cast("int"))
 
 
 def may_hold_container_or_fraction(payload: Column) -> Column:

@@ -49,12 +49,16 @@ def drop_bad_records(parsed: DataFrame) -> DataFrame:
 @cache
 def _steps() -> tuple[dict[str, Column], ...]:
     """The columns to add, each step building on the one before. Built once, not per batch."""
-    payload, members = F.col("msg_value"), F.col("_members")
+    sent, members, stand_in = F.col("msg_value"), F.col("_members"), F.col("_stand_in")
+    payload = F.coalesce(stand_in, sent)
     # Types settle only what texts leave open, so few payloads need to be read a second time.
-    types = F.when(wire.may_hold_container_or_fraction(payload), wire.json_member_types(payload))
+    marked = F.when(wire.may_hold_container_or_fraction(payload), wire.marked_values(payload))
     converted = {"stops": _stops(), "departure_time": wire.time_from_text(_text("departure_time"))}
     return (
-        {"_members": wire.json_members(payload), "_types": types},
+        {"_members": wire.json_members(sent)},
+        {"_stand_in": F.when(members.isNull(), wire.within_reader_limits(sent))},
+        {"_members": F.coalesce(members, wire.json_members(stand_in)), "_marked": marked},
+        {"_marked_stops": F.when(F.col("_marked").isNotNull(), _marked("stops"))},
         {f"_{field}": members[name] for field, name in WIRE_NAMES.items()},
         {field: _text(field) for field in TEXT_FIELDS} | converted,
         {"_outcome": F.struct(*ROUTE_FIELDS, _first_fault().alias("reason"))},
@@ -65,9 +69,9 @@ def _text(field: str) -> Column:
     return F.col(f"_{field}")
 
 
-def _json_type(field: str) -> Column:
+def _marked(field: str) -> Column:
     place = F.array_position(F.map_keys("_members"), WIRE_NAMES[field])
-    return F.get("_types", place.cast("int") - 1)
+    return F.get("_marked", place.cast("int") - 1)
 
 
 def _stops() -> Column:
@@ -76,7 +80,7 @@ def _stops() -> Column:
     return F.coalesce(
         wire.integer_from_text(text),
         F.when(wire.is_absent(text), 0),
-        F.when(_json_type("stops") == "number", text.try_cast("double").try_cast("int")),
+        wire.integer_from_number(F.col("_marked_stops")),
     )
 
 
@@ -88,13 +92,13 @@ def _has_unknown_field() -> Column:
 
 
 def _first_fault() -> Column:
-    nested = any_of(_json_type(field).isin("object", "array") for field in TEXT_FIELDS)
+    nested = any_of(F.substring(_marked(field), 1, 1).isin("{", "[") for field in TEXT_FIELDS)
     bad_time = F.col("departure_time").isNull() & ~wire.is_absent(_text("departure_time"))
     unreadable = F.when(is_blank(F.col("msg_value")), BLANK).otherwise(MALFORMED_JSON)
     return (
         F.when(F.col("_members").isNull(), unreadable)
         .when(_has_unknown_field(), UNKNOWN_FIELD)
-        .when(F.col("_types").isNotNull() & nested, BAD_FIELD_TYPE)
+        .when(F.col("_marked").isNotNull() & nested, BAD_FIELD_TYPE)
         .when(F.col("stops").isNull(), BAD_STOPS)
         .when(bad_time, BAD_DEPARTURE_TIME)
     )

@@ -40,15 +40,24 @@ REJECTED = {
         '{"stops":NaN}',
         '{"stops":1/* one */}',
         "\ufeff{}",
+        '{"airline":' + "[" * 1100 + "1," + "]" * 1100 + "}",
+        '{"' + "n" * 60_000 + '\\q":1}',
     ],
     "unknown_field": [
         '{"gate":"A1"}',
         '{"gate":null}',
         '{"Airline":"BA"}',
         '{"":1}',
+        '{"airline":"B\\"","' + "n\\u0041" * 30_000 + '":1}',
+        '{"airline":[],"gate":' + '{"a":' * 1100 + '"]"' + "}" * 1101,
         '{"meta":{"a":1,"a":2},"stops":"many"}',
     ],
-    "bad_field_type": ['{"airline":{}}', '{"equipment" :\n ["738"],"stops":true}'],
+    "bad_field_type": [
+        '{"airline":{}}',
+        '{"equipment" :\n ["738"],"stops":true}',
+        '{"airline":' + "[" * 1100 + "]" * 1100 + "} [[",
+        '{"airline":{"' + "n" * 60_000 + '":1}}',
+    ],
     "bad_stops": [
         '{"stops":true}',
         '{"stops":"two"}',
@@ -57,6 +66,8 @@ REJECTED = {
         '{"stops":"١"}',
         '{"stops":[1]}',
         '{"stops":2147483648}',
+        '{"stops":0.2147483648e10}',
+        '{"stops":' + "1" * 1200 + "}",
         '{"stops":"-2147483649"}',
         '{"stops":1e400,"departureTime":"soon"}',
     ],
@@ -81,6 +92,12 @@ ACCEPTED = {
     '{"stops":1.9}': {"stops": 1},
     '{"stops":-0.5}': {"stops": 0},
     '{"stops":2e1}': {"stops": 20},
+    '{"stops":-1234.5E-2}': {"stops": -12},
+    '{"stops":0e999999999999999999999}': {"stops": 0},
+    '{"stops":0.99999999999999999999}': {"stops": 0},
+    '{"stops":2147483647.9999999999}': {"stops": 2147483647},
+    '{"stops":-2147483648.9999999999}': {"stops": -2147483648},
+    '{"airline":' + "7" * 1200 + "}": {"airline": "7" * 1200},
     '{"stops":2147483647.5}': {"stops": 2147483647},
     '{"stops":"","departureTime":"  "}': {},
     '{"departureTime":" 2024-03-10 02:37\\t"}': {"departure_time": datetime(2024, 3, 10, 2, 37)},
