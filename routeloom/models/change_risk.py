@@ -1,7 +1,7 @@
 """How likely a newly announced route is to be changed before it departs.
 
 A logistic regression on what is known at insert and never overwritten. Texts are hashed into a
-fixed number of features, so the model does not grow with the data and takes unseen values.
+chosen number of features, so the model does not grow with the data and takes unseen values.
 """
 
 from datetime import datetime, timedelta
@@ -14,17 +14,21 @@ from pyspark.sql import functions as F
 
 from routeloom.functions.clock import epoch_micros, micros, time_literal
 
-_FEATURES = 2**15
+DEFAULT_FEATURES = 2**15
 # A Gaussian prior on each weight: rare airlines and airports stay close to the average.
 _PRIOR_PRECISION = 3.0
-_MAX_ITERATIONS = 30
+# The loss is strictly convex, so the tolerance alone ends the fit.
+_TOLERANCE, _UNLIMITED = 1e-4, 2**31 - 1
 
 
-def predict_changes(routes: DataFrame, cutoff: datetime, model_path: str) -> DataFrame:
+def predict_changes(
+    routes: DataFrame, cutoff: datetime, model_path: str, features: int = DEFAULT_FEATURES
+) -> DataFrame:
     """Learn from routes that depart before ``cutoff``; give later ones a ``probability``.
 
     The model is saved at the new ``model_path``. If all training routes fared alike there is
-    nothing to learn, and every route gets their smoothed rate of change.
+    nothing to learn, and every route gets their smoothed rate of change. ``features`` should be
+    several times the number of airlines, airports and users.
     """
     is_past = F.col("departure_time") < time_literal(cutoff)
     training = routes.where(is_past).withColumn("label", (F.col("version") > 0).cast("double"))
@@ -34,19 +38,20 @@ def predict_changes(routes: DataFrame, cutoff: datetime, model_path: str) -> Dat
         return upcoming.select("id", F.lit((changed + 1) / (size + 2)).alias("probability"))
 
     learner = LogisticRegression(
-        regParam=_PRIOR_PRECISION / size, standardization=False, maxIter=_MAX_ITERATIONS, tol=1e-4
+        regParam=_PRIOR_PRECISION / size, standardization=False, maxIter=_UNLIMITED, tol=_TOLERANCE
     )
-    learner.fit(_with_features(training)).save(model_path)
+    learner.fit(_with_features(training, features)).save(model_path)
     return score_routes(upcoming, model_path)
 
 
 def score_routes(routes: DataFrame, model_path: str) -> DataFrame:
     """The ``probability`` of a change for each route, by a saved model."""
-    scored = LogisticRegressionModel.load(model_path).transform(_with_features(routes))
+    model = LogisticRegressionModel.load(model_path)
+    scored = model.transform(_with_features(routes, model.numFeatures))
     return scored.select("id", vector_to_array("probability")[1].alias("probability"))
 
 
-def _with_features(routes: DataFrame) -> DataFrame:
+def _with_features(routes: DataFrame, features: int) -> DataFrame:
     lead = epoch_micros(F.col("departure_time")) - epoch_micros(F.col("created_at"))
     inputs = {
         "carrier": F.col("airline"),
@@ -55,5 +60,5 @@ def _with_features(routes: DataFrame) -> DataFrame:
         "same_day": F.to_date("departure_time") == F.to_date("created_at"),
         "log_lead_days": F.log1p(F.greatest(lead / micros(timedelta(days=1)), F.lit(0.0))),
     }
-    hasher = FeatureHasher(numFeatures=_FEATURES, inputCols=list(inputs), outputCol="features")
+    hasher = FeatureHasher(numFeatures=features, inputCols=list(inputs), outputCol="features")
     return hasher.transform(routes.withColumns(inputs))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routeloom.models.anomalies import hourly_activity, score_hours
-from routeloom.models.change_risk import predict_changes
+from routeloom.models.change_risk import DEFAULT_FEATURES, predict_changes
 from routeloom.models.equipment import predict_equipment
 from routeloom.models.flights import resolve_flights
 from routeloom.models.volume import forecast_hourly_volume
@@ -63,6 +63,7 @@ def predict_route_changes(
     data_dir: str,
     *,
     cutoff: datetime = datetime(2025, 2, 15),
+    features: int = DEFAULT_FEATURES,
     output_dir: str | None = None,
 ) -> DataFrame:
     """For each route that departs from ``cutoff`` on, the probability that it gets changed.
@@ -70,7 +71,7 @@ def predict_route_changes(
     Writes ``change_model``, with which later routes can be scored without training again.
     """
     model_path = f"{output_folder(spark, output_dir)}/change_model"
-    return predict_changes(read_table(spark, data_dir, "routes"), cutoff, model_path)
+    return predict_changes(read_table(spark, data_dir, "routes"), cutoff, model_path, features)
 
 
 def predict_missing_equipment(
