@@ -101,8 +101,9 @@ def feed_state(decoded: DataFrame) -> DataFrame:
 def compact_feed(feed: DataFrame) -> DataFrame:
     """The last record of each key unless it is a tombstone, and how many it supersedes."""
     keyed = feed.where(F.col("msg_key").isNotNull())
-    superseded = (F.count_distinct("feed_seq") - 1).alias("superseded")
-    return drop_tombstones(latest_per_key(keyed, ["msg_key"], "feed_seq", superseded))
+    # Counted apart, since a distinct count would drag every payload through its own shuffle.
+    counts = keyed.groupBy("msg_key").agg((F.count_distinct("feed_seq") - 1).alias("superseded"))
+    return drop_tombstones(latest_per_key(keyed, ["msg_key"], "feed_seq")).join(counts, "msg_key")
 
 
 def feed_drift(feed: DataFrame, routes: DataFrame) -> DataFrame:
@@ -134,19 +135,22 @@ def publication_lags(
 ) -> DataFrame:
     """For each dated insert and update, when the feed first carried its values from then on.
 
+    The search ends where the route next takes the same values, since any later record belongs to
+    that change. A change that was not published by then has a null ``published_at``.
+
     ``row_count`` is about how many rows both inputs have together; it saves counting them.
     """
     state = mutable_state().alias("state")
     changes = history.where(~has_revtype(DELETE) & F.col("updated_at").isNotNull()).select(
-        "id", state, epoch_micros(F.col("updated_at")).alias("at"), F.col("rev").alias("tie")
+        "id", state, epoch_micros(F.col("updated_at")).alias("at"), (-F.col("rev")).alias("tie")
     )
     sent = decode_changes(feed).where(F.col("status") == ROUTE)
     publications = sent.select(
         F.col("msg_key").alias("id"), state, epoch_micros(F.col("published_at")).alias("at")
     )
-    return next_point(changes, publications, ["id", "state"], row_count).select(
+    return next_point(changes, publications, ["id", "state"], row_count, exclusive=True).select(
         "id",
-        F.col("tie").alias("rev"),
+        (-F.col("tie")).alias("rev"),
         from_epoch_micros(F.col("at")).alias("changed_at"),
         from_epoch_micros(F.col("next_at")).alias("published_at"),
         floor_divide(F.col("next_at") - F.col("at"), 1000).alias("lag_ms"),

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from routeloom.operators.ordered import Fold, OrderedGroups, running_max, running_sum
+from routeloom.operators.ordered import Fold, OrderedGroups, previous, running_max, running_sum
 from routeloom.operators.skew import HotKeySplit
 
 
@@ -48,17 +48,24 @@ def count_in_range(
 
 
 def next_point(
-    probes: DataFrame, points: DataFrame, keys: Sequence[str], row_count: int | None = None
+    probes: DataFrame,
+    points: DataFrame,
+    keys: Sequence[str],
+    row_count: int | None = None,
+    *,
+    exclusive: bool = False,
 ) -> DataFrame:
     """Add ``next_at`` to each probe: the first point with its keys at or after it, or null.
 
-    The arguments are those of :func:`count_in_range`.
+    With ``exclusive``, a point goes only to the nearest probe before it, and among probes of one
+    position to the lowest ``tie``. The other arguments are those of :func:`count_in_range`.
     """
     # Sweeping backward, the point sought is the last one passed.
     backward = -F.col("at")
-    last_passed = running_max(F.when(F.col("tie").isNull(), backward))
+    passed = F.when(F.col("tie").isNull(), backward)
+    sought = previous(passed) if exclusive else running_max(passed)
     marks = points.select(*keys, "at").distinct()
-    found = _sweep(probes, marks, keys, backward, row_count, next_at=last_passed)
+    found = _sweep(probes, marks, keys, backward, row_count, next_at=sought)
     return found.withColumn("next_at", -F.col("next_at"))
 
 
