@@ -1,6 +1,6 @@
 """Cheapest paths from one node, for any cost that only grows along a path."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from routeloom.operators.skew import HotKeySplit
@@ -31,20 +31,21 @@ def cheapest_paths(edges: DataFrame, start: str, start_cost: Column, cost: Colum
         F.lit(None).cast("string").alias("via"),
         F.lit(True).alias("improved"),
     )
-    size_in_bytes = F.sum(F.octet_length("source") + _ROW_OVERHEAD_BYTES)
+    row_bytes = F.when(F.col("improved"), F.octet_length("node") + _ROW_OVERHEAD_BYTES)
+    frontier_bytes = len(start.encode()) + _ROW_OVERHEAD_BYTES
     with cached(edges):
         split = HotKeySplit.plan(edges, ["source"], [F.xxhash64("target", "via")])
-        while True:
+        while frontier_bytes:
             frontier = reached.where("improved").select(F.col("node").alias("source"), "cost")
-            frontier_bytes = frontier.agg(size_in_bytes).first()[0]
-            if frontier_bytes is None:
-                return reached.drop("improved")
             if frontier_bytes <= broadcast_limit(spark):
                 taken = edges.join(F.broadcast(frontier), "source")
             else:
                 taken = split.join(edges, frontier)
             offers = taken.select(F.col("target").alias("node"), cost.alias("cost"), "via")
-            reached = cut_lineage(_keep_cheapest(reached, offers.dropna(subset="cost")))
+            size, reached = Observation(), _keep_cheapest(reached, offers.dropna(subset="cost"))
+            reached = cut_lineage(reached.observe(size, F.sum(row_bytes).alias("bytes")))
+            frontier_bytes = size.get["bytes"]
+    return reached.drop("improved")
 
 
 def _keep_cheapest(reached: DataFrame, offers: DataFrame) -> DataFrame:

@@ -33,8 +33,10 @@ def daily_outcomes(
 ) -> DataFrame:
     """Per date and airline, how many records would insert, update or merely repeat a route."""
     outcomes = (INSERTED, UPDATED, UNCHANGED)
+    cause = F.col("seq").alias("cause")
+    slim = records.select("id", cause, "arrived_at", "airline", *MUTABLE_FIELDS)
     return (
-        label_outcomes(records.withColumnRenamed("seq", "cause"), routes, row_count)
+        label_outcomes(slim, routes, row_count)
         .groupBy(F.to_date("arrived_at").alias("arrival_date"), "airline")
         .agg(*(F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in outcomes))
     )
@@ -61,25 +63,26 @@ def overwritten_by_older(records: DataFrame) -> DataFrame:
 def most_delivered(records: DataFrame, places: int) -> DataFrame:
     """The ``places`` routes with the most records, and how little those records differ.
 
-    A first pass only counts, so that the second keeps and sorts just the records of the leaders.
+    The records are read once into a slim copy, in which a digest stands for the payload. Only
+    those of the leaders are then sorted.
     """
-    counts = cut_lineage(records.groupBy("id").count())
-    total = counts.agg(F.sum("count")).first()[0] or 0
-    rank = F.struct(-F.col("count"), "id")
-    leaders = (
-        counts.orderBy(rank)
-        .limit(places)
-        .agg(F.sort_array(F.collect_list(rank))["id"].alias("ids"))
-        .select(F.posexplode("ids").alias("ahead", "id"))
-    )
-    slim = records.select("id", F.col("seq").alias("cause"), "msg_value", *MUTABLE_FIELDS)
-    with cached(slim.join(F.broadcast(leaders), "id")) as deliveries:
+    digest = F.unhex(F.md5("msg_value")).alias("digest")
+    with cached(records.select("id", F.col("seq").alias("cause"), digest, *MUTABLE_FIELDS)) as slim:
+        total, rank = slim.count(), F.struct(-F.col("count"), "id")
+        leaders = cut_lineage(
+            slim.groupBy("id")
+            .count()
+            .orderBy(rank)
+            .limit(places)
+            .agg(F.sort_array(F.collect_list(rank))["id"].alias("ids"))
+            .select(F.posexplode("ids").alias("ahead", "id"))
+        )
         return cut_lineage(
-            label_outcomes(deliveries, stored=None, row_count=total)
+            label_outcomes(slim.join(F.broadcast(leaders), "id"), stored=None, row_count=total)
             .groupBy("id", (F.col("ahead") + 1).alias("place"))
             .agg(
                 F.count("*").alias("deliveries"),
-                F.count_distinct("msg_value").alias("distinct_payloads"),
+                F.count_distinct("digest").alias("distinct_payloads"),
                 F.count_if(F.col("outcome") == UPDATED).alias("real_changes"),
                 (F.count("*") / total).alias("share"),
             )

@@ -56,6 +56,9 @@ def label_outcomes(
         row_count: About how many proposals there are; saves counting them.
     """
     split = HotKeySplit.plan(proposals, ["id"], ["cause"], row_count)
+    if split.cuts and not proposals.is_cached:
+        # A scan of split keys reads its input twice, and proposals are costly to parse.
+        proposals = cut_lineage(proposals)
     return (
         _behind_stored_rows(proposals, stored, split)
         .to_frame()
