@@ -17,7 +17,7 @@ from routeloom.rules import DEFAULT_RULES, RouteRules
 from routeloom.runtime import session_builder, settings_under
 from routeloom.schemas import EVENTS, TEXT_FIELDS
 from routeloom.sources import broker
-from routeloom.sources.database import StoreMirror, configured_database
+from routeloom.sources.database import StoreMirror, configured_database, read_audited_tables
 from routeloom.sources.endpoint import Endpoint, event_files
 from routeloom.sources.store import RouteStore, adopt_tables
 from routeloom.sources.tables import write_table, write_tables
@@ -41,24 +41,25 @@ def duration(text: str) -> timedelta:
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
-    service = RouteIngest(_store(spark, args), _rules(args), mirror=_mirror(spark))
+    service = RouteIngest(_store(spark, args), _rules(args), mirror=_mirror(spark, args))
     events = _source(args).stream(spark, EVENTS)
     service.start(events, _checkpoint(args), args.every).awaitTermination()
 
 
 def _live(spark: SparkSession, args: argparse.Namespace) -> None:
     client = {f"kafka.{name}": value for name, value in settings_under(spark, "kafka").items()}
-    source = broker.topic_source(args.servers, args.topic, **client)
+    bound = {"maxOffsetsPerTrigger": str(args.max_batch_records)} if args.max_batch_records else {}
+    source = broker.topic_source(args.servers, args.topic, **client | bound | dict(args.option))
     feed = broker.TopicFeed(broker.topic_sink(args.servers, args.feed_topic, **client))
-    store = _store(spark, args)
-    service = RouteIngest(store, _rules(args), feed=feed, mirror=_mirror(spark), coalesce=True)
+    store, mirror = _store(spark, args), _mirror(spark, args)
+    service = RouteIngest(store, _rules(args), feed=feed, mirror=mirror, coalesce=args.coalesce)
     records = source.stream(spark, broker.TOPIC_RECORDS)
     service.start_live(records, _checkpoint(args), args.every).awaitTermination()
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     store = RouteStore(spark, args.store)
-    service = RouteIngest(store, _rules(args), mirror=_mirror(spark))
+    service = RouteIngest(store, _rules(args), mirror=_mirror(spark, args))
     service.backfill(_source(args).read(spark, EVENTS))
 
 
@@ -71,6 +72,11 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     write_tables(args.data, **{f"{name}.parquet": rows for name, rows in tables.items()})
 
 
+def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
+    for folder in RouteStore(spark, args.store).superseded_folders():
+        print(folder)
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     given = vars(args) | ({"rules": _rules(args)} if "audit_user" in args else {})
     settings = {name: given[name] for name in _settings_of(args.job) if name in given}
@@ -98,9 +104,9 @@ def _checkpoint(args: argparse.Namespace) -> str:
     return args.checkpoint or f"{args.store}/checkpoint"
 
 
-def _mirror(spark: SparkSession) -> StoreMirror | None:
+def _mirror(spark: SparkSession, args: argparse.Namespace) -> StoreMirror | None:
     database = configured_database(spark)
-    return StoreMirror(database) if database else None
+    return StoreMirror(database) if database and not args.no_mirror else None
 
 
 def _store(spark: SparkSession, args: argparse.Namespace) -> RouteStore:
@@ -108,10 +114,10 @@ def _store(spark: SparkSession, args: argparse.Namespace) -> RouteStore:
         return adopt_tables(spark, args.adopt, args.store)
     store = RouteStore(spark, args.store)
     if args.adopt_database:
-        mirror = _mirror(spark)
-        if mirror is None:
+        database = configured_database(spark)
+        if database is None:
             raise SystemExit("--adopt-database needs the setting spark.routeloom.jdbc.url")
-        store.adopt(**mirror.tables())
+        store.adopt(**read_audited_tables(database))
     return store
 
 
@@ -121,24 +127,27 @@ def _settings_of(job: Job) -> dict[str, inspect.Parameter]:
 
 
 def _parser() -> argparse.ArgumentParser:
-    rules, files, store, stream = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    rules, reader, store, stream = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     rules.add_argument("--departure-slot", type=duration, default=DEFAULT_RULES.slot)
     rules.add_argument(
         "--default-departure", type=time.fromisoformat, default=DEFAULT_RULES.default_departure
     )
     rules.add_argument("--require", nargs="+", choices=TEXT_FIELDS, default=())
     rules.add_argument("--audit-user", default=DEFAULT_RULES.audit_user)
-    files.add_argument("--source", required=True, help="folder of event files")
-    files.add_argument("--format", default="parquet", help="their format")
-    files.add_argument(
+    reader.add_argument(
         "--option",
         nargs=2,
         action="append",
         default=[],
         metavar=("NAME", "VALUE"),
-        help="a reader option, such as maxFilesPerTrigger",
+        help="an option of Spark's reader, such as pathGlobFilter or startingOffsets",
     )
+    files = argparse.ArgumentParser(add_help=False, parents=[reader])
+    files.add_argument("--source", required=True, help="folder of event files")
+    files.add_argument("--format", default="parquet", help="their format")
     store.add_argument("--store", required=True, help="folder of the routes and their audit trail")
+    sinks = argparse.ArgumentParser(add_help=False, parents=[store])
+    sinks.add_argument("--no-mirror", action="store_true", help="write nothing to the database")
     stream.add_argument("--checkpoint", help="folder of the progress; by default inside the store")
     origin = stream.add_mutually_exclusive_group()
     origin.add_argument("--adopt", help="start a new store from the tables in this data folder")
@@ -148,20 +157,22 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     about = "apply new event files to a store"
-    ingest = commands.add_parser("ingest", help=about, parents=[files, store, stream, rules])
+    ingest = commands.add_parser("ingest", help=about, parents=[files, sinks, stream, rules])
     ingest.add_argument("--every", type=duration, help="keep running, with a batch this often")
     ingest.set_defaults(action=_ingest)
 
     about = "run between two Kafka topics"
-    live = commands.add_parser("live", help=about, parents=[store, stream, rules])
+    live = commands.add_parser("live", help=about, parents=[reader, sinks, stream, rules])
     live.add_argument("--servers", required=True, help="bootstrap servers")
     live.add_argument("--topic", default=broker.EVENT_TOPIC)
     live.add_argument("--feed-topic", default=broker.FEED_TOPIC)
     live.add_argument("--every", type=duration, default=FLUSH_INTERVAL, help="flush interval")
+    live.add_argument("--max-batch-records", type=int, help=f"default: {broker.MAX_BATCH_RECORDS}")
+    live.add_argument("--coalesce", action="store_true", help="send one record per route and flush")
     live.set_defaults(action=_live)
 
     about = "fill an empty store from a whole log"
-    backfill = commands.add_parser("backfill", help=about, parents=[files, store, rules])
+    backfill = commands.add_parser("backfill", help=about, parents=[files, sinks, rules])
     backfill.set_defaults(action=_backfill)
 
     about = "copy new event files into a table partitioned by date"
@@ -175,6 +186,9 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("--data", required=True)
     export.set_defaults(action=_export)
 
+    about = "list the old copies of a store's routes that a retention job may delete"
+    commands.add_parser("superseded", help=about, parents=[store]).set_defaults(action=_superseded)
+
     _add_jobs(commands.add_parser("run", help="run a job over a data folder"), rules)
     return parser
 

@@ -150,3 +150,15 @@ def daily_activity(history: DataFrame, revisions: DataFrame) -> DataFrame:
 def _live_state() -> Column:
     """The mutable fields of a history row; null for a deletion, which has no state."""
     return F.when(~has_revtype(DELETE), mutable_state())
+
+
+def trail_ends(history: DataFrame, revisions: DataFrame, *totals: Column) -> DataFrame:
+    """Per id, its ``history_rows``, any aliased ``totals``, and the facts of its last revision."""
+    facts = ("revtype", "revtstmp", "username")
+    last = F.struct(*(F.col(name).alias(f"last_{name}") for name in facts))
+    ends = (
+        with_revision(history.select("id", "rev", "revtype"), revisions)
+        .groupBy("id")
+        .agg(F.count("*").alias("history_rows"), *totals, F.max_by(last, "rev").alias("last"))
+    )
+    return ends.select(*ends.columns[:-1], "last.*")

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from routeloom.operators.skew import HotKeySplit
-from routeloom.runtime import cut_lineage
+from routeloom.runtime import cut_lineage, shared_folder
 
 _BLOCK = "_block"
 
@@ -85,6 +85,8 @@ class OrderedGroups:
     @classmethod
     def of(cls, rows: DataFrame, split: HotKeySplit) -> "OrderedGroups":
         """Group and order ``rows`` by the keys and order of ``split``. Nulls sort first."""
+        # Only hot keys need the folder, but its absence should show in the smallest trial.
+        shared_folder(rows.sparkSession)
         return cls(rows.withColumn(_BLOCK, split.block()) if split.cuts else rows, split)
 
     def scan(self, **folds: Fold) -> "OrderedGroups":

@@ -10,7 +10,7 @@ from routeloom.rules import DEFAULT_RULES, RouteRules
 from routeloom.runtime import cut_lineage, output_folder
 from routeloom.schemas import MUTABLE_FIELDS
 from routeloom.sources.loads import load_name
-from routeloom.sources.store import adopt_tables
+from routeloom.sources.store import store_on_tables
 from routeloom.sources.tables import read_table, write_apart, write_table
 
 
@@ -100,10 +100,10 @@ def roll_back_routes(
 ) -> DataFrame:
     """Take back a faulty user's last updates under one new revision; return the restored values.
 
-    Works on the store in ``output_dir``, which starts as a copy of the stored tables. Earlier
+    Works on the store in ``output_dir``, which rests on the stored tables. Earlier
     history stays as it is.
     """
-    store = adopt_tables(spark, data_dir, output_folder(spark, output_dir))
+    store = store_on_tables(spark, data_dir, output_folder(spark, output_dir))
     tables = store.routes(), store.history(), store.revisions()
     now = datetime.now(UTC).replace(tzinfo=None)
     restored = cut_lineage(time_travel.undo_user(*tables, faulty_user, by=rules.audit_user, at=now))

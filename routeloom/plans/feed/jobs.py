@@ -11,10 +11,11 @@ from routeloom.operators.intake import route_records
 from routeloom.rules import DEFAULT_RULES, RouteRules
 from routeloom.runtime import cut_lineage, output_folder
 from routeloom.schemas import PUBLISHED_FEED, ROUTE_FIELDS
+from routeloom.sources.broker import FEED_TOPIC, TopicFeed, TopicFiles
 from routeloom.sources.endpoint import Endpoint
 from routeloom.sources.tables import read_log, read_table, stream_log, write_table
 from routeloom.streaming.ingest import FLUSH_INTERVAL
-from routeloom.streaming.relay import start_publishing
+from routeloom.streaming.relay import start_publishing, start_sending
 
 _TRIAL_INTERVALS = tuple(timedelta(seconds=seconds) for seconds in (1, 10, 60, 600, 3600))
 
@@ -30,18 +31,51 @@ def publish_route_changes(
     spark: SparkSession,
     data_dir: str,
     *,
-    sink: Endpoint | None = None,
+    sink: Endpoint | TopicFeed | None = None,
     rules: RouteRules = DEFAULT_RULES,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Stream every record to a file ``sink`` as JSON under its route id; return the whole feed."""
+    """Stream every record to a ``sink`` as JSON under its route id; return the whole feed.
+
+    Files take ``seq`` too. A topic takes only ``key`` and ``value``, each key in ``seq`` order.
+    """
     folder = output_folder(spark, output_dir)
     sink = sink or Endpoint("parquet", f"{folder}/route_feed")
+    if isinstance(sink, Endpoint) and sink.path is None:
+        sink = TopicFeed(sink)
+    if isinstance(sink, TopicFeed):
+        settings = {"sink": sink, "min_batches": 1, "rules": rules, "output_dir": folder}
+        return publish_route_topic(spark, data_dir, **settings)
     events = stream_log(spark, data_dir)
     start_publishing(events, sink, f"{folder}/checkpoint", rules=rules).awaitTermination()
     return sink.read(spark, PUBLISHED_FEED)
 
 
+def publish_route_topic(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    sink: TopicFeed | TopicFiles | None = None,
+    topic: str = FEED_TOPIC,
+    coalesce: bool = False,
+    min_batches: int = 3,
+    rules: RouteRules = DEFAULT_RULES,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Stream every record to a keyed topic, so that the last message of each route is current.
+
+    Without a ``sink``, files in ``output_dir`` stand for the ``topic``. With ``coalesce``, only
+    the last record of a route in each batch is sent. Returns the messages as read back.
+    """
+    folder = output_folder(spark, output_dir)
+    sink = sink or TopicFiles(f"{folder}/{topic}")
+    events = stream_log(spark, data_dir, in_order=True)
+    start_sending(
+        events, sink, folder, rules=rules, coalesce=coalesce, min_loads=min_batches
+    ).awaitTermination()
+    return sink.read(spark)
+
+
 def coalesce_route_changes(
     spark: SparkSession,
     data_dir: str,

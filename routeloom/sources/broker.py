@@ -4,15 +4,18 @@ The topics need the ``spark-sql-kafka`` connector on the class path. Records tha
 files in the :data:`TOPIC_RECORDS` layout can stand in for a topic.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, TimestampType
 
 from routeloom.functions.clock import in_utc
-from routeloom.schemas import BIGINT, INT, layout
+from routeloom.operators.ordered import OrderedGroups, running_count
+from routeloom.operators.skew import HotKeySplit
+from routeloom.schemas import BIGINT, INT, TEXT, layout
 from routeloom.sources.endpoint import Endpoint
+from routeloom.sources.loads import LoadTable
 
 # Default names of the input and the output topic.
 EVENT_TOPIC = "routes"
@@ -23,12 +26,18 @@ TOPIC_RECORDS = layout(
     key=BinaryType(), value=BinaryType(), partition=INT, offset=BIGINT, timestamp=TimestampType()
 )
 
-_POSITIONS_PER_BATCH = 2**32
+MAX_BATCH_RECORDS = 10_000_000
+
+_MESSAGES = layout(key=TEXT, value=TEXT)
 
 
 def topic_source(servers: str, topic: str = EVENT_TOPIC, **options: str) -> Endpoint:
-    """The topic of raw events, read from its start unless a checkpoint says otherwise."""
-    defaults = {"subscribe": topic, "startingOffsets": "earliest"}
+    """The topic of raw events, read in bounded batches from its start or from a checkpoint."""
+    defaults = {
+        "subscribe": topic,
+        "startingOffsets": "earliest",
+        "maxOffsetsPerTrigger": str(MAX_BATCH_RECORDS),
+    }
     return Endpoint("kafka", options={"kafka.bootstrap.servers": servers, **defaults, **options})
 
 
@@ -45,9 +54,50 @@ class TopicFeed:
     endpoint: Endpoint
 
     def write(self, load: str, rows: DataFrame) -> None:
-        """Send the feed records of a load."""
-        records = rows.select(F.col("msg_key").cast("binary"), F.col("msg_value").cast("binary"))
-        self.endpoint.append(records.toDF("key", "value"))
+        """Send the feed records of a load, those of each key in ``seq`` order."""
+        as_bytes = (F.col(name).cast("binary") for name in _MESSAGES.names)
+        self.endpoint.append(keyed_messages(rows).select(*as_bytes))
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The ``key`` and ``value`` of all messages that the topic holds, as texts."""
+        options = dict(self.endpoint.options)
+        if "topic" in options:
+            options["subscribe"] = options.pop("topic")
+        records = replace(self.endpoint, options=options).read(spark, TOPIC_RECORDS)
+        return records.select(*(F.col(name).cast(TEXT) for name in _MESSAGES.names))
+
+
+@dataclass(frozen=True)
+class TopicFiles:
+    """Keeps a feed in a folder as a topic would: bare keys and values, in the order of writing."""
+
+    path: str
+
+    def write(self, load: str, rows: DataFrame) -> None:
+        """Add the feed records of a load, whose label starts with a rising number, once."""
+        LoadTable(rows.sparkSession, self.path, _MESSAGES).write(load, keyed_messages(rows))
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All messages, with a ``position`` that counts those of each key in written order."""
+        table = LoadTable(spark, self.path, _MESSAGES)
+        loads = table.loads()
+        messages = table.read_labelled(loads).withColumns(
+            {
+                "load": F.substring_index("load", "-", 1).cast(BIGINT),
+                "row": F.col("_metadata.row_index") if loads else F.lit(0).cast(BIGINT),
+            }
+        )
+        in_order = OrderedGroups.of(messages, HotKeySplit.plan(messages, ["key"], ["load", "row"]))
+        return in_order.scan(position=running_count()).to_frame().select("key", "position", "value")
+
+
+def keyed_messages(feed: DataFrame) -> DataFrame:
+    """Feed records as ``key`` and ``value``, laid out so that a sink writes each key in order.
+
+    Messages carry no ``seq``, so one task has to write all of a key. Bounded loads bound that.
+    """
+    in_order = feed.repartition("msg_key").sortWithinPartitions("seq")
+    return in_order.select("msg_key", "msg_value").toDF(*_MESSAGES.names)
 
 
 def receive_records(records: DataFrame) -> DataFrame:
@@ -66,19 +116,15 @@ def receive_records(records: DataFrame) -> DataFrame:
     )
 
 
-def number_events(batch: DataFrame, batch_id: int) -> DataFrame:
-    """Replace partition and offset of one topic by a unique ``seq``.
+def number_events(batch: DataFrame, last_seq: int | None) -> DataFrame:
+    """Replace partition and offset of one topic by a unique ``seq`` above ``last_seq``.
 
     Offsets of different partitions cannot be compared. ``seq`` keeps the order within each
-    partition, interleaves the partitions, and puts every batch after the batches before it.
+    partition and interleaves the partitions.
     """
     # One row per partition of the topic.
-    spans = batch.groupBy("partition").agg(F.min("offset"), F.max("offset")).collect()
-    first_offsets = {partition: first for partition, first, _ in spans}
+    first_offsets = dict(batch.groupBy("partition").agg(F.min("offset")).collect())
     width = max(first_offsets, default=0) + 1
-    if any((last - first + 1) * width > _POSITIONS_PER_BATCH for _, first, last in spans):
-        raise ValueError("the batch is too large to number; set maxOffsetsPerTrigger")
     first_offset = F.lit([first_offsets.get(partition, 0) for partition in range(width)])
     position = (F.col("offset") - first_offset[F.col("partition")]) * width + F.col("partition")
-    seq = batch_id * _POSITIONS_PER_BATCH + position
-    return batch.withColumn("seq", seq).drop("partition", "offset")
+    return batch.withColumn("seq", (last_seq or 0) + 1 + position).drop("partition", "offset")

@@ -12,12 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from routeloom.runtime import estimated_bytes
+from routeloom.schemas import TEXT, layout
 from routeloom.sources.folders import Folder
 
 MIN_BUCKETED_BYTES_SETTING = "spark.routeloom.minBucketedBytes"
 
 _MIN_BUCKETED_BYTES = 2**30
 _MARKER = "_buckets-"
+_CATALOG_CHECKED = "spark.routeloom.internal.catalogChecked"
+
+
+def require_catalog(spark: SparkSession, path: str) -> None:
+    """Fail now unless the catalog takes a table at ``path``, and not once that has grown large."""
+    if spark.conf.get(_CATALOG_CHECKED, None) is None:
+        _open_bucketed(Folder(spark, path), spark, layout(id=TEXT), ["id"], buckets=1)
+        spark.conf.set(_CATALOG_CHECKED, "true")
 
 
 def write_bucketed(rows: DataFrame, path: str, keys: Sequence[str]) -> None:
@@ -42,11 +51,17 @@ def read_bucketed(
     marker = next((name for name in folder.names() if name.startswith(_MARKER)), None)
     if marker is None:
         return spark.read.schema(schema).parquet(path)
+    return _open_bucketed(folder, spark, schema, keys, int(marker.removeprefix(_MARKER)))
+
+
+def _open_bucketed(
+    folder: Folder, spark: SparkSession, schema: StructType, keys: Sequence[str], buckets: int
+) -> DataFrame:
     location = folder.uri().replace("\\", "\\\\").replace("'", "\\'")
     with _catalog_entry(spark) as name:
         spark.sql(
             f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet LOCATION '{location}' "
-            f"CLUSTERED BY ({', '.join(keys)}) INTO {int(marker.removeprefix(_MARKER))} BUCKETS"
+            f"CLUSTERED BY ({', '.join(keys)}) INTO {buckets} BUCKETS"
         )
         return spark.table(name)
 

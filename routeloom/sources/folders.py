@@ -1,5 +1,7 @@
 """Folder operations on whichever file system a path names."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -11,6 +13,13 @@ class Folder:
         self._path = self._jvm.org.apache.hadoop.fs.Path(path)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    @classmethod
+    def around(cls, spark: SparkSession, path: str) -> tuple["Folder", str]:
+        """The folder that holds ``path``, and the name that ``path`` has in it."""
+        entry = cls(spark, path)
+        whole = entry._files.makeQualified(entry._path)
+        return cls(spark, whole.getParent().toString()), whole.getName()
+
     def uri(self) -> str:
         """The absolute path, with its file system."""
         return self._files.makeQualified(self._path).toString()
@@ -33,6 +42,30 @@ class Folder:
         """Add an empty file."""
         self._files.create(self._path.suffix(f"/{name}"), False).close()
 
+    def write_text(self, name: str, text: str) -> None:
+        """Add a small file, which readers see whole or not at all."""
+        hidden = f"_staging-{uuid.uuid4().hex}"
+        stream = self._files.create(self._path.suffix(f"/{hidden}"), False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        self.rename(hidden, name)
+
+    def read_text(self, name: str) -> str | None:
+        """The content of a small file, if there is one of that name."""
+        if not self.holds(name):
+            return None
+        stream = self._files.open(self._path.suffix(f"/{name}"))
+        try:
+            return stream.readAllBytes().decode()
+        finally:
+            stream.close()
+
+    def remove(self, name: str) -> None:
+        """Remove an entry that the caller has just made for its own use, with all that it holds."""
+        self._files.delete(self._path.suffix(f"/{name}"), True)
+
     def rename(self, old: str, new: str) -> None:
         """Give an entry a name that is not yet taken."""
         source, target = self._path.suffix(f"/{old}"), self._path.suffix(f"/{new}")

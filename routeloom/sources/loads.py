@@ -6,9 +6,12 @@ readers see all of it or none, and writing it again does nothing. No file is eve
 deleted. Like a streaming checkpoint, this expects one writer and atomic folder renames.
 """
 
+import json
 import uuid
+from bisect import bisect_left, bisect_right, insort
 from collections.abc import Callable, Sequence
-from functools import partial
+from functools import partial, reduce
+from itertools import chain
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,13 +19,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from routeloom.operators.latest import latest_per_key
-from routeloom.runtime import run_together
+from routeloom.runtime import estimated_bytes, run_together
 from routeloom.schemas import TEXT, layout
-from routeloom.sources.buckets import read_bucketed, write_bucketed
+from routeloom.sources.buckets import read_bucketed, require_catalog, write_bucketed
 from routeloom.sources.folders import Folder
 from routeloom.sources.tables import empty_table
 
 _PREFIX = "load="
+_BASE = "_base.json"
+# Merged updates are labelled ``<last load>~<first load>``.
+_FROM = "~"
 
 
 class Sink(Protocol):
@@ -38,11 +44,23 @@ class LoadTable:
     def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
         self.spark, self.path, self.schema = spark, path, schema
         self._folder = Folder(spark, path)
+        self._known: list[str] | None = None
 
     def loads(self) -> list[str]:
         """The labels of the complete loads, oldest first."""
-        names = self._folder.names()
-        return [name.removeprefix(_PREFIX) for name in names if name.startswith(_PREFIX)]
+        self.forget_loads()
+        return list(self.known_loads())
+
+    def known_loads(self) -> Sequence[str]:
+        """The same for the table's one writer, who lists the folder once and then keeps count."""
+        if self._known is None:
+            names = self._folder.names()
+            self._known = [name.removeprefix(_PREFIX) for name in names if name.startswith(_PREFIX)]
+        return self._known
+
+    def forget_loads(self) -> None:
+        """List the folder again next time, since someone else may have written to it."""
+        self._known = None
 
     def has(self, load: str) -> bool:
         """Whether ``load`` is complete."""
@@ -54,7 +72,20 @@ class LoadTable:
             return lambda: None
         hidden = f"_staging-{uuid.uuid4().hex}"
         self._save(rows.select(*self.schema.names), f"{self.path}/{hidden}")
-        return partial(self._folder.rename, hidden, _PREFIX + load)
+        return partial(self._reveal, hidden, load)
+
+    def link(self, load: str, location: str) -> None:
+        """Let the Parquet table at ``location`` be the first load, without copying it.
+
+        That table is only ever read, and must stay as it is. Columns that it lacks are null.
+        """
+        if not self.has(load):
+            if not self._folder.holds(_BASE):
+                base = {load: Folder(self.spark, location).uri()}
+                self._folder.write_text(_BASE, json.dumps(base))
+            hidden = f"_staging-{uuid.uuid4().hex}"
+            self._folder.mark(f"{hidden}/_linked")
+            self._reveal(hidden, load)
 
     def write(self, load: str, rows: DataFrame) -> None:
         """Append ``rows``, unless the table already has ``load``."""
@@ -67,10 +98,21 @@ class LoadTable:
     def read_labelled(self, loads: Sequence[str]) -> DataFrame:
         """The rows of the given loads, each with its label in the column ``load``."""
         schema = layout(self.schema, load=TEXT)
-        if not loads:
-            return empty_table(self.spark, schema)
-        folders = [f"{self.path}/{_PREFIX}{load}" for load in loads]
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+        base, reader = self._base(), self.spark.read.schema(self.schema)
+        linked = base.keys() & loads
+        parts = [reader.parquet(base[load]).withColumn("load", F.lit(load)) for load in linked]
+        if folders := [f"{self.path}/{_PREFIX}{load}" for load in loads if load not in base]:
+            parts.append(reader.schema(schema).option("basePath", self.path).parquet(*folders))
+        return reduce(DataFrame.union, parts) if parts else empty_table(self.spark, schema)
+
+    def _base(self) -> dict[str, str]:
+        """The location of the linked load by its label, if there is one."""
+        return json.loads(self._folder.read_text(_BASE) or "{}")
+
+    def _reveal(self, hidden: str, load: str) -> None:
+        self._folder.rename(hidden, _PREFIX + load)
+        if self._known is not None and load not in self._known[-1:]:
+            insort(self._known, load)
 
     def _save(self, rows: DataFrame, folder: str) -> None:
         rows.write.parquet(folder)
@@ -87,7 +129,8 @@ class Snapshots(LoadTable):
 
     def open(self, load: str) -> DataFrame:
         """One snapshot, in a form that lets joins use its buckets."""
-        return read_bucketed(self.spark, f"{self.path}/{_PREFIX}{load}", self.schema, self.keys)
+        location = self._base().get(load, f"{self.path}/{_PREFIX}{load}")
+        return read_bucketed(self.spark, location, self.schema, self.keys)
 
     def _save(self, rows: DataFrame, folder: str) -> None:
         write_bucketed(rows, folder, self.keys)
@@ -97,8 +140,9 @@ class KeyedTable:
     """A table of one row per non-null key, kept as a snapshot and the updates since.
 
     A load writes only the rows that it changes and looks its keys up bucket by bucket, so a batch
-    neither rewrites nor shuffles a large table. Once ``max_updates`` loads have piled up they are
-    folded into a new snapshot.
+    neither rewrites nor shuffles a large table. Upkeep follows the volume of the changes: once
+    ``max_updates`` loads have piled up they are merged with each other, and a new snapshot is
+    written only when all updates together reach ``rewrite_share`` of its size.
     """
 
     def __init__(
@@ -108,11 +152,18 @@ class KeyedTable:
         schema: StructType,
         keys: Sequence[str],
         max_updates: int = 32,
+        rewrite_share: float = 0.25,
     ) -> None:
         self.snapshots = Snapshots(spark, f"{path}/snapshots", schema, keys)
+        self.merged = LoadTable(spark, f"{path}/merged", schema)
         self.updates = LoadTable(spark, f"{path}/updates", schema)
         self.keys = list(keys)
-        self.max_updates = max_updates
+        self.max_updates, self.rewrite_share = max_updates, rewrite_share
+
+    def begin_writing(self) -> None:
+        """Take over from any earlier writer, and check what a large table will need."""
+        require_catalog(self.snapshots.spark, f"{self.snapshots.path}/_probe")
+        self._forget_loads()
 
     def has(self, load: str) -> bool:
         """Whether ``load`` is complete."""
@@ -124,33 +175,57 @@ class KeyedTable:
         self.compact_if_due()
 
     def compact_if_due(self) -> None:
-        """Write a new snapshot if too many updates follow the last one."""
-        _, updates = self._parts(before=None)
-        if len(updates) >= self.max_updates:
-            self.snapshots.write(updates[-1], self.read())
+        """If too many updates have piled up, merge them or fold them into a new snapshot."""
+        snapshot, runs, updates = self._parts(before=None)
+        if len(updates) < self.max_updates:
+            return
+        sizes = [estimated_bytes(self.merged.read([run])) for run in runs]
+        newest = estimated_bytes(self.updates.read(updates))
+        if sum(sizes) + newest >= self.rewrite_share * estimated_bytes(self._open(snapshot)):
+            self.snapshots.write(updates[-1], self._read(before=None))
+            return
+        # Taking in only runs of similar size, a row is merged about log(loads) times in all.
+        while sizes and sizes[-1] <= 2 * newest:
+            newest += sizes.pop()
+        absorbed = runs[len(sizes) :]
+        first = absorbed[0].partition(_FROM)[2] if absorbed else updates[0]
+        rows = latest_per_key(self._newer(absorbed, updates), self.keys, "load")
+        self.merged.write(f"{updates[-1]}{_FROM}{first}", rows)
+
+    def superseded_folders(self) -> list[str]:
+        """The snapshots and merged updates that the current table has no more use for.
+
+        A retention job may delete them once no reader or mirror is behind the last load.
+        """
+        self._forget_loads()
+        last = max(chain(self.updates.known_loads(), self.snapshots.known_loads()), default="")
+        # A retry of the last load reads the table as it was before.
+        states = self._parts(before=last), self._parts(before=None)
+        needed = {label for snapshot, runs, _ in states for label in (snapshot, *runs)}
+        return [
+            f"{table.path}/{_PREFIX}{load}"
+            for table in (self.snapshots, self.merged)
+            for load in table.known_loads()
+            if load not in needed
+        ]
 
     def read(self, before: str | None = None) -> DataFrame:
         """The table as it is, or as it was just ``before`` a load."""
-        base, updates = self._parts(before)
-        if not updates:
-            return base
-        newer = self.updates.read_labelled(updates)
-        if len(updates) > 1:
-            newer = latest_per_key(newer, self.keys, "load")
-        return self.overlay(base, newer.drop("load"))
+        self._forget_loads()
+        return self._read(before)
 
     def written_by(self, load: str) -> DataFrame:
         """The rows that ``load`` wrote: its updates, or the whole table if it rewrote that."""
         return (self.updates if self.updates.has(load) else self.snapshots).read([load])
 
     def lookup(self, wanted: DataFrame, before: str) -> DataFrame:
-        """The rows that the keys in ``wanted`` had just ``before`` a load."""
-        base, updates = self._parts(before)
+        """For the writer, the rows that the keys in ``wanted`` had just ``before`` a load."""
+        snapshot, runs, updates = self._parts(before)
         keys = wanted.select(*self.keys).distinct()
-        found = base.join(keys, self.keys, "left_semi")
-        if not updates:
+        found = self._open(snapshot).join(keys, self.keys, "left_semi")
+        if not runs and not updates:
             return found
-        newer = self.updates.read_labelled(updates).join(keys, self.keys, "left_semi")
+        newer = self._newer(runs, updates).join(keys, self.keys, "left_semi")
         return self.overlay(found, latest_per_key(newer, self.keys, "load").drop("load"))
 
     def overlay(self, older: DataFrame, newer: DataFrame) -> DataFrame:
@@ -158,22 +233,63 @@ class KeyedTable:
         kept = older.join(newer, self.keys, "left_anti")
         return kept.unionByName(newer).select(*self.updates.schema.names)
 
-    def _parts(self, before: str | None) -> tuple[DataFrame, list[str]]:
-        """The newest whole copy of the table, and the labels of the updates that follow it."""
-        snapshots, updates = (
-            [load for load in table.loads() if before is None or load < before]
-            for table in (self.snapshots, self.updates)
-        )
-        if not snapshots:
-            return self.updates.read(updates[:1]), updates[1:]
-        newest = snapshots[-1]
-        return self.snapshots.open(newest), [load for load in updates if load > newest]
+    def _read(self, before: str | None) -> DataFrame:
+        snapshot, runs, updates = self._parts(before)
+        if not runs and not updates:
+            return self._open(snapshot)
+        newer = self._newer(runs, updates)
+        if len(runs) + len(updates) > 1:
+            newer = latest_per_key(newer, self.keys, "load")
+        return self.overlay(self._open(snapshot), newer.drop("load"))
+
+    def _open(self, snapshot: str | None) -> DataFrame:
+        if snapshot is not None and self.snapshots.has(snapshot):
+            return self.snapshots.open(snapshot)
+        return self.updates.read([] if snapshot is None else [snapshot])
+
+    def _newer(self, runs: Sequence[str], updates: Sequence[str]) -> DataFrame:
+        single = self.updates.read_labelled(updates)
+        return self.merged.read_labelled(runs).union(single) if runs else single
+
+    def _parts(self, before: str | None) -> tuple[str | None, list[str], Sequence[str]]:
+        """The labels of the newest whole copy, and of the merged and single updates after it.
+
+        As long as there is no snapshot, the first update is the whole copy.
+        """
+
+        def count(table: LoadTable, limit: str | None) -> int:
+            labels = table.known_loads()
+            return len(labels) if limit is None else bisect_left(labels, limit)
+
+        updates, end = self.updates.known_loads(), count(self.updates, before)
+        if snapshots := count(self.snapshots, before):
+            snapshot = self.snapshots.known_loads()[snapshots - 1]
+        elif end:
+            snapshot = updates[0]
+        else:
+            return None, [], []
+        runs, limit, covered = [], before, snapshot
+        while earlier := count(self.merged, limit):
+            run = self.merged.known_loads()[earlier - 1]
+            last, _, limit = run.partition(_FROM)
+            if last <= snapshot:
+                break
+            runs, covered = [run, *runs], max(covered, last)
+        return snapshot, runs, updates[bisect_right(updates, covered) : end]
+
+    def _forget_loads(self) -> None:
+        for table in (self.snapshots, self.merged, self.updates):
+            table.forget_loads()
 
 
 def load_name(kind: str, rows: DataFrame) -> str:
-    """A name made from the content of ``rows``, by which a retry is told from a new input."""
-    size, digest = rows.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64("*")))).first()
-    return f"{kind}-{size}-{digest or 0}"
+    """A name made from the content of ``rows``, by which a retry is told from a new input.
+
+    Rows are hashed as JSON, which tells where the nulls are, and summed, so that copies count.
+    """
+    row_hash = F.xxhash64(F.to_json(F.struct("*")), "*").cast("decimal(38,0)")
+    size, digest = rows.agg(F.count("*"), F.sum(row_hash)).first()
+    return f"{kind}-{size}-{int(digest or 0) % 2**64:x}"
 
 
 def write_in_order(load: str, *outputs: tuple[LoadTable, DataFrame]) -> None:

@@ -34,6 +34,13 @@ def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def files_digest(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A digest of the names, sizes and times of a table's files. Their content is not read."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    entry = F.xxhash64("path", "length", "modificationTime")
+    return listing.load(f"{data_dir}/{name}.parquet").agg(F.hex(F.bit_xor(entry))).first()[0] or "0"
+
+
 def read_log(spark: SparkSession, data_dir: str, name: str = "route_events") -> DataFrame:
     """Read a table of JSON messages, in enough partitions to parse them on all cores."""
     log = read_table(spark, data_dir, name)
@@ -46,7 +53,8 @@ def stream_log(
     """Read a table of JSON messages as a stream, working off a backlog in bounded batches.
 
     Files need not follow the order of the log. So for a consumer that needs its batches
-    ``in_order``, each batch takes all the files that it has not yet seen.
+    ``in_order``, each batch takes all the files that it has not yet seen, and the consumer cuts
+    it by ``seq`` with :mod:`routeloom.sources.sequencing`.
     """
     reader = spark.readStream.schema(LAYOUTS[name])
     if not in_order:
@@ -57,8 +65,15 @@ def stream_log(
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write ``rows`` to a new Parquet table and return it as read back. Never overwrites."""
-    rows.write.mode("errorifexists").parquet(path)
+    """Write ``rows`` to a new Parquet table and return it as read back. Never overwrites.
+
+    The table appears only once it is whole, so a write that failed can simply be run again.
+    """
+    parent, name = Folder.around(rows.sparkSession, path)
+    # Spark itself refuses a name that is taken, before it computes anything.
+    target = name if parent.holds(name) else f"_staging-{uuid.uuid4().hex}"
+    rows.write.mode("errorifexists").parquet(f"{parent.uri()}/{target}")
+    parent.rename(target, name)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -21,8 +21,9 @@ from routeloom.runtime import cached, run_together
 from routeloom.schemas import MUTABLE_FIELDS, PUBLISHED_FEED, QUARANTINE
 from routeloom.sources.broker import number_events, receive_records
 from routeloom.sources.database import StoreMirror
-from routeloom.sources.loads import LoadTable, Sink, load_name
-from routeloom.sources.store import RouteStore
+from routeloom.sources.loads import LoadTable, Sink
+from routeloom.sources.sequencing import LATE, Ledger
+from routeloom.sources.store import RouteStore, StoreConflict
 from routeloom.streaming import runner
 
 FLUSH_INTERVAL = timedelta(seconds=1)
@@ -62,7 +63,10 @@ class RouteIngest:
 
     A batch is parsed once. It goes to the store first, so that a consumer of the feed never hears
     of a route that the table lacks. Since every table takes a load only once, a restart completes
-    a half-written batch without repeating any of it. Batches must come in ``seq`` order.
+    a half-written batch without repeating any of it.
+
+    A backlog is worked off in bounded loads of consecutive ``seq``, each committed on its own. An
+    event that comes after a later one of its source was applied is quarantined as ``late``.
 
     Args:
         store: The routes table and its audit trail.
@@ -70,8 +74,7 @@ class RouteIngest:
         feed: Takes one keyed JSON record per accepted event.
         quarantine: Takes the rejected events with their reason.
         mirror: A database that is kept equal to the store.
-        coalesce: Publish only the last record of each route in a batch. Use this with sinks that
-            drop ``seq``, such as a topic, where it keeps the records of a key in order.
+        coalesce: Publish only the last record of each route in a load.
     """
 
     def __init__(
@@ -88,6 +91,8 @@ class RouteIngest:
         self.feed = feed or feed_table(store)
         self.quarantine = quarantine or quarantine_table(store)
         self.mirror, self.coalesce = mirror, coalesce
+        if mirror:
+            mirror.require_wide_revisions()
 
     def start(
         self, events: DataFrame, checkpoint: str, interval: timedelta | None = None
@@ -102,37 +107,60 @@ class RouteIngest:
         return self._start(receive_records(records), checkpoint, interval, from_topic=True)
 
     def backfill(self, events: DataFrame) -> None:
-        """Fill an empty store from a whole log in one batch. A second run adds nothing."""
-        load = self.store.open_load(load_name("backfill", events), must_be_first=True)
-        with cached(self._prepare(events)) as batch:
-            self._fan_out(load, batch, rewrite=True)
+        """Fill an empty store from a whole log. A later run adds only what the log has gained."""
+        others = [load for load in self.store.loads() if load.split("-")[1] != "backfill"]
+        if others:
+            raise StoreConflict(f"a backfill needs an empty store, but there is {others[0]}")
+        ledger = Ledger(self.store.spark, f"{self.store.root}/_backfill_ranges")
+        for progress, part in ledger.loads_of_log(events):
+            load = self.store.open_load(f"backfill-{progress.events}")
+            with cached(_slimmed(self._prepare(part))) as batch:
+                # The first load is the whole table, and as a snapshot it gets buckets.
+                self._fan_out(load, batch, rewrite=int(load.partition("-")[0]) == 0)
 
     def _start(
         self, events: DataFrame, checkpoint: str, interval: timedelta | None, *, from_topic: bool
     ) -> StreamingQuery:
+        ledger = Ledger(self.store.spark, f"{checkpoint}/ranges")
+
         def write(batch: DataFrame, batch_id: int) -> None:
             # The query id lasts as long as the checkpoint, and so do the batch numbers.
             query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            load = self.store.open_load(f"{query_id}-{batch_id}")
-            with cached(batch):
-                self._fan_out(load, number_events(batch, batch_id) if from_topic else batch)
+            before = ledger.progress_before(batch_id)
+            batch = _slimmed(batch, is_late=False if from_topic else before.covers())
+            # The source bounds the batches of a topic.
+            with cached(batch) if from_topic else ledger.holding(batch) as held:
+                if from_topic:
+                    held = number_events(held, before.last_seq)
+                cuts = ledger.cuts_of(batch_id, held)
+                for progress, part in cuts.loads(held):
+                    self._fan_out(self.store.open_load(f"{query_id}-{progress.events}"), part)
+                if cuts.covered:
+                    late = held.where(before.covers())
+                    late = late.withColumn("reason", F.coalesce("reason", F.lit(LATE)))
+                    self.quarantine.write(f"{LATE}-{query_id}-{batch_id}", rejected_events(late))
 
         prepared = self._prepare(events).observe("intake", *intake_counts())
         return runner.start(prepared.writeStream.foreachBatch(write), checkpoint, interval)
 
     def _prepare(self, events: DataFrame) -> DataFrame:
-        """Screen and key events. Only rejected ones keep their raw text, so the cache is small."""
-        raw = {name: F.when(is_rejected(), F.col(name)) for name in ("msg_key", "msg_value")}
-        return key_events(screen_events(events, self.rules).withColumns(raw), self.rules)
+        return key_events(screen_events(events, self.rules), self.rules)
 
     def _fan_out(self, load: str, batch: DataFrame, *, rewrite: bool = False) -> None:
         records = drop_bad_records(batch)
         self.store.upsert(load, record_proposals(records, self.rules), rewrite=rewrite)
         if self.mirror:
-            self.mirror.catch_up(self.store)
+            self.mirror.catch_up(self.store, up_to=load)
         changes = encode_changes(latest_records(records) if self.coalesce else records)
         run_together(
             self.store.spark,
             lambda: self.feed.write(load, changes),
             lambda: self.quarantine.write(load, rejected_events(batch)),
         )
+        self.store.compact_if_due()
+
+
+def _slimmed(batch: DataFrame, is_late: Column | bool = False) -> DataFrame:
+    """Only events for the quarantine keep their raw text, so that the cache is small."""
+    is_kept = is_rejected() | is_late
+    return batch.withColumns({raw: F.when(is_kept, F.col(raw)) for raw in ("msg_key", "msg_value")})

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType
 
-from routeloom.operators.feed import encode_changes
+from routeloom.operators.feed import encode_changes, latest_records
 from routeloom.operators.intake import route_records
 from routeloom.rules import DEFAULT_RULES, RouteRules
 from routeloom.schemas import EVENTS, layout
 from routeloom.sources.endpoint import Endpoint
+from routeloom.sources.loads import Sink
 from routeloom.streaming import runner
 
 LANDED_EVENTS = layout(EVENTS, arrival_date=DateType())
@@ -42,3 +43,26 @@ def start_publishing(
     """Publish every record of a stream, redeliveries included, keyed by its route id."""
     feed = encode_changes(route_records(events, rules))
     return runner.start(sink.stream_writer(feed), checkpoint, interval)
+
+
+def start_sending(
+    events: DataFrame,
+    topic: Sink,
+    folder: str,
+    interval: timedelta | None = None,
+    rules: RouteRules = DEFAULT_RULES,
+    *,
+    coalesce: bool = False,
+    min_loads: int = 1,
+) -> StreamingQuery:
+    """Publish every record to a sink that knows no ``seq``, so that each key is written in order.
+
+    With ``coalesce``, only the last record of a route in each load is sent. Progress, and any
+    events that came too late to be sent in order, are kept in ``folder``.
+    """
+
+    def send(load: str, part: DataFrame) -> None:
+        records = route_records(part, rules)
+        topic.write(load, encode_changes(latest_records(records) if coalesce else records))
+
+    return runner.start_in_order(events, send, folder, interval, min_loads)

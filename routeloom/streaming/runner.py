@@ -10,7 +10,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from routeloom.sources.loads import KeyedTable
+from routeloom.schemas import EVENTS
+from routeloom.sources.loads import KeyedTable, LoadTable
+from routeloom.sources.sequencing import Ledger
 
 
 def start(writer: DataStreamWriter, checkpoint: str, interval: timedelta | None) -> StreamingQuery:
@@ -40,6 +42,31 @@ def start_loading(
     return start(writer, f"{folder}/checkpoint", interval)
 
 
+def start_in_order(
+    events: DataFrame,
+    write: Callable[[str, DataFrame], None],
+    folder: str,
+    interval: timedelta | None,
+    min_loads: int = 1,
+) -> StreamingQuery:
+    """Hand raw events to ``write`` in ``seq`` order, each batch as one or more bounded loads.
+
+    An event that comes after a later one was applied goes to the table ``late_events`` instead.
+    """
+    ledger = Ledger(events.sparkSession, f"{folder}/checkpoint/ranges", min_loads)
+    late = LoadTable(events.sparkSession, f"{folder}/late_events", EVENTS)
+
+    def write_batch(label: str, batch: DataFrame) -> None:
+        with ledger.holding(batch) as held:
+            cuts = ledger.cuts_of(int(label), held)
+            for progress, part in cuts.loads(held):
+                write(f"{progress.events:019d}", part)
+            if cuts.covered:
+                late.write(label, held.where(cuts.before.covers()))
+
+    return start_loading(events, write_batch, folder, interval)
+
+
 def start_updating(
     aggregate: DataFrame, table: KeyedTable, folder: str, interval: timedelta | None
 ) -> StreamingQuery:
@@ -52,4 +79,5 @@ def start_updating(
         else:
             table.write(load, updates)
 
+    table.begin_writing()
     return start_loading(aggregate, write, folder, interval, output_mode="update")

@@ -20,7 +20,7 @@ from routeloom.rules import DEFAULT_RULES, RouteRules
 from routeloom.runtime import cached
 from routeloom.schemas import BIGINT, BOOLEAN, CAPTURED_FEED, INSERT, INT, ROUTE, TEXT, layout
 from routeloom.sources.loads import KeyedTable, LoadTable, write_in_order
-from routeloom.streaming.runner import start_loading
+from routeloom.streaming.runner import start_in_order, start_loading
 
 _VERSIONED_STATE = layout(code_share=TEXT, stops=INT, equipment=TEXT, version=BIGINT)
 _COUNTS = layout(route_count=BIGINT, nonstop=BIGINT, code_shares=BIGINT)
@@ -30,6 +30,7 @@ class StatefulStream(ABC):
     """A stream with its tables and checkpoint in one folder."""
 
     folder: str
+    state: KeyedTable
 
     @abstractmethod
     def write(self, load: str, rows: DataFrame) -> None:
@@ -41,11 +42,12 @@ class StatefulStream(ABC):
 
     def start(self, stream: DataFrame, interval: timedelta | None = None) -> StreamingQuery:
         """Consume ``stream`` from where the last run stopped."""
+        self.state.begin_writing()
         return start_loading(stream, self.write, self.folder, interval)
 
 
 class RealChanges(StatefulStream):
-    """Passes on only new routes and real changes. Batches must come in ``seq`` order."""
+    """Passes on only new routes and real changes. Late events are set aside."""
 
     def __init__(self, spark: SparkSession, folder: str, rules: RouteRules = DEFAULT_RULES) -> None:
         self.folder, self.rules = folder, rules
@@ -53,8 +55,13 @@ class RealChanges(StatefulStream):
         self.emitted = LoadTable(spark, f"{folder}/changes", layout(emitted, is_final=BOOLEAN))
         self.state = KeyedTable(spark, f"{folder}/state", layout(_VERSIONED_STATE, id=TEXT), ["id"])
 
+    def start(self, stream: DataFrame, interval: timedelta | None = None) -> StreamingQuery:
+        """Consume ``stream`` in ``seq`` order from where the last run stopped."""
+        self.state.begin_writing()
+        return start_in_order(stream, self.write, self.folder, interval)
+
     def write(self, load: str, rows: DataFrame) -> None:
-        """Append the changes among a batch of events, then remember the last one per id."""
+        """Append the changes among a load of events, then remember the last one per id."""
         proposals = record_proposals(route_records(rows, self.rules), self.rules)
         with cached(proposals.select("id", "cause", *_VERSIONED_STATE.names)) as batch:
             changes = real_changes(batch, self.state.lookup(batch, before=load))
@@ -76,13 +83,13 @@ class RouteCounts(StatefulStream):
         counts = layout(layout(airline=TEXT, equipment=TEXT), _COUNTS)
         self.counts = LoadTable(spark, f"{folder}/counts", counts)
         routes = layout(ROUTE, id=TEXT, seq=BIGINT)
-        self.routes = KeyedTable(spark, f"{folder}/routes", routes, ["id"])
+        self.state = KeyedTable(spark, f"{folder}/routes", routes, ["id"])
 
     def write(self, load: str, rows: DataFrame) -> None:
         """Move the routes that a batch of events changes, without recounting the others."""
         with (
             cached(feed.latest_records(route_records(rows, self.rules))) as batch,
-            cached(_superseding(batch, self.routes.lookup(batch, before=load), "seq")) as newer,
+            cached(_superseding(batch, self.state.lookup(batch, before=load), "seq")) as newer,
         ):
             replaced = newer.where(F.col("replaced").isNotNull()).select("replaced.*")
             earlier = [label for label in self.counts.loads() if label < load]
@@ -94,8 +101,8 @@ class RouteCounts(StatefulStream):
                 .agg(*(F.sum(name).alias(name) for name in _COUNTS.names))
                 .where(F.col("route_count") > 0)
             )
-            write_in_order(load, (self.routes.updates, newer), (self.counts, counts))
-        self.routes.compact_if_due()
+            write_in_order(load, (self.state.updates, newer), (self.counts, counts))
+        self.state.compact_if_due()
 
     def read(self) -> DataFrame:
         """The groups that have a route."""

@@ -7,9 +7,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from routeloom.rules import RouteRules
-from routeloom.schemas import EVENTS
+from routeloom.schemas import EVENTS, IMPORTS
 from routeloom.sources import broker
 from routeloom.sources.endpoint import Endpoint
+from routeloom.sources.folders import Folder
+from routeloom.sources.importer import import_routes
+from routeloom.sources.sequencing import MAX_LOAD_EVENTS_SETTING
 from routeloom.sources.store import RouteStore, StoreConflict, adopt_tables
 from routeloom.streaming.ingest import RouteIngest, feed_table, quarantine_table
 from tests.support import (
@@ -21,6 +24,7 @@ from tests.support import (
     frame,
     payload,
     rows_of,
+    settings,
     stated_result,
     table_rows,
 )
@@ -122,16 +126,74 @@ def test_a_stream_with_a_new_checkpoint_is_not_mistaken_for_a_retry(spark, tmp_p
     assert store.routes().select("stops", "version").collect() == [(1, 1)]
 
 
+def test_shuffled_files_in_bounded_loads_equal_one_batch_even_after_a_failure(
+    spark, odd_dir, tmp_path, ingest, store
+):
+    class FailsOnSecondLoad:
+        def write(self, load, rows):
+            if feed_table(store).loads():
+                raise ConnectionError("the sink is down")
+            feed_table(store).write(load, rows)
+
+    adopt_tables(spark, odd_dir, store.root)
+    events = table_rows(odd_dir, "route_events")
+    add_file(tmp_path / "incoming", events[:450], EVENTS)
+    with settings(spark, {MAX_LOAD_EVENTS_SETTING: "300"}):
+        with pytest.raises(StreamingQueryException, match="the sink is down"):
+            ingest(events[450:], feed=FailsOnSecondLoad())
+    assert len(store.loads()) == 3
+    # The batch keeps its recorded cuts, though the limit is now another.
+    ingest([])
+    assert len(store.loads()) == 4
+    assert_same(store.routes(), stated_result(odd_dir, "ingest_route_events"))
+    assert_same(feed_table(store).read(), stated_result(odd_dir, "publish_route_changes"))
+    assert not list((tmp_path / "checkpoint" / "ranges").glob("_backlog-*"))
+
+
+def test_a_late_event_is_quarantined_and_overwrites_nothing(ingest, store):
+    first, second, third = event_rows(payload(stops=1), payload(stops=2), payload("QF"))
+    ingest([second])
+    ingest([first, third])
+    assert sorted(store.routes().select("airline", "stops").collect()) == [("BA", 2), ("QF", 0)]
+    assert rows_of(quarantine_table(store).read()) == [first | {"sent_at": None, "reason": "late"}]
+    assert [row["seq"] for row in rows_of(feed_table(store).read(), "seq")] == [2, 3]
+
+
+def test_a_running_service_lists_no_table(spark, ingest, store, monkeypatch):
+    ingest(event_rows(payload()))
+    with monkeypatch.context() as patch:
+        patch.delattr(Folder, "names")
+        ingest(event_rows(payload(stops=1), first_seq=2))
+    assert store.routes().first()["version"] == 1
+
+
 def test_a_backfill_can_be_repeated_but_not_stacked(spark, store):
     events = event_rows(payload(stops=0), payload(stops=1), "{", payload(stops=0))
     for _ in range(2):
         RouteIngest(store).backfill(frame(spark, events, EVENTS))
     tables = [*store.tables().values(), feed_table(store).read(), quarantine_table(store).read()]
     assert [table.count() for table in tables] == [1, 3, 3, 3, 1]
+    RouteIngest(store).backfill(frame(spark, events + event_rows("{}", first_seq=5), EVENTS))
+    assert [table.count() for table in store.tables().values()] == [2, 4, 4]
+    import_routes(store, frame(spark, [], IMPORTS), in_lists=False)
     with pytest.raises(StoreConflict, match="needs an empty store"):
         RouteIngest(store).backfill(frame(spark, events[:2], EVENTS))
 
 
+def test_a_topic_batch_of_any_span_is_ingested_and_published_record_by_record(
+    spark, tmp_path, store
+):
+    sent = [(255, 17_000_000, 2), (255, 0, 1), (255, 1, 1)]
+    rows = [{"partition": p, "offset": o, "value": payload(stops=s).encode()} for p, o, s in sent]
+    add_file(tmp_path / "topic", rows, broker.TOPIC_RECORDS)
+    records = Endpoint("parquet", str(tmp_path / "topic")).stream(spark, broker.TOPIC_RECORDS)
+    feed = broker.TopicFeed(Endpoint("parquet", str(tmp_path / "feed")))
+    service = RouteIngest(store, feed=feed)
+    service.start_live(records, str(tmp_path / "checkpoint"), None).awaitTermination()
+    assert [json.loads(row.value)["stops"] for row in feed.read(spark).collect()] == [1, 1, 2]
+    assert store.routes().select("stops", "version").collect() == [(2, 1)]
+
+
 def test_the_live_service_orders_partitions_and_publishes_at_least_once(spark, tmp_path, store):
     def send(*records):
         rows = [
@@ -177,3 +239,4 @@ def test_topics_are_durable_by_default_and_keep_their_options_out_of_logs():
     assert sink.options["kafka.acks"] == "all"
     assert "not-a-secret" not in repr(sink)
     assert broker.topic_source("host:9092").options["startingOffsets"] == "earliest"
+    assert "maxOffsetsPerTrigger" in broker.topic_source("host:9092").options

@@ -6,9 +6,12 @@ from unittest.mock import Mock
 import pytest
 
 from routeloom import runtime
+from routeloom.operators import ordered
+from routeloom.operators.intake import route_records
 from routeloom.plans import all_jobs
+from routeloom.schemas import EVENTS
 from routeloom.sources.folders import Folder
-from tests.support import assert_same, stated_result
+from tests.support import assert_same, event_rows, frame, payload, stated_result
 
 
 def session_without_shared_folder(master: str) -> Mock:
@@ -42,6 +45,27 @@ def test_local_mode_needs_no_setting(tmp_path, monkeypatch):
     spark.sparkContext.setCheckpointDir.assert_called_once_with(folder)
 
 
+def test_what_only_large_inputs_need_is_required_from_the_start(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(ordered, "shared_folder", Mock(side_effect=RuntimeError("no folder")))
+    with pytest.raises(RuntimeError, match="no folder"):
+        all_jobs()["flapping_routes"](spark, odd_dir)
+    spark.conf.unset("spark.routeloom.internal.catalogChecked")
+    monkeypatch.setattr(spark, "sql", Mock(side_effect=PermissionError("no catalog")))
+    with pytest.raises(PermissionError, match="no catalog"):
+        all_jobs()["upsert_routes"](spark, odd_dir)
+
+
+def test_ids_do_not_depend_on_the_locale(spark):
+    events = frame(spark, event_rows(payload(source="zürich")), EVENTS)
+    expected, locale = route_records(events).first()["id"], spark._jvm.java.util.Locale
+    before = locale.getDefault()
+    locale.setDefault(locale.forLanguageTag("tr-TR"))
+    try:
+        assert route_records(events).first()["id"] == expected
+    finally:
+        locale.setDefault(before)
+
+
 def test_all_actions_end_before_a_failure_is_raised(spark):
     counts = []
     with pytest.raises(ZeroDivisionError):

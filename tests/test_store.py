@@ -1,6 +1,6 @@
 """Upserts into the durable store, and what it guarantees across loads and failures."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 from itertools import pairwise
 
 import pytest
@@ -10,13 +10,24 @@ from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import functions as F
 
 from routeloom.plans.loading import jobs
-from routeloom.schemas import BIGINT, HISTORY, REVISIONS, ROUTES, TEXT, SchemaMismatch, layout
+from routeloom.schemas import (
+    BIGINT,
+    HISTORY,
+    IMPORTS,
+    REVISIONS,
+    ROUTES,
+    TEXT,
+    SchemaMismatch,
+    layout,
+)
 from routeloom.sources.folders import Folder
+from routeloom.sources.importer import import_routes
 from routeloom.sources.loads import KeyedTable, LoadTable
+from routeloom.sources.sequencing import LateEvents
 from routeloom.sources.store import RouteStore, StoreConflict
 from routeloom.sources.tables import write_table
 from tests import plain_python
-from tests.support import NOON, add_rows, bag, frame, route_row, rows_of
+from tests.support import NOON, add_rows, bag, event_rows, frame, payload, route_row, rows_of
 
 PROPOSALS = layout(ROUTES, cause=BIGINT)
 PAIRS = layout(key=TEXT, value=BIGINT)
@@ -171,6 +182,80 @@ def test_a_large_snapshot_is_joined_without_being_shuffled(spark, tmp_path, caps
     assert not spark.catalog.listTables()
 
 
+def test_tiny_loads_are_merged_with_each_other_and_never_rewrite_a_large_table(spark, tmp_path):
+    def pairs(start, end, value):
+        key = F.sha1(F.col("id").cast("string")).alias("key")
+        return spark.range(start, end, 1, 1).select(key, F.lit(value).cast("long").alias("value"))
+
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], max_updates=8)
+    table.snapshots.write("00", pairs(0, 50_000, 0))
+    for number in range(1, 36):
+        table.write(f"{number:02d}", pairs(number, 3000 if number == 1 else number + 2, number))
+    assert table.snapshots.loads() == ["00"]
+    assert table.merged.loads() == ["08~01", "16~09", "24~09", "32~09"]
+    assert table.superseded_folders() == [f"{tmp_path}/merged/load={n}~09" for n in (16, 24)]
+    for last in (20, 35):
+        found = table.lookup(pairs(0, last + 3, 0), before=str(last + 1))
+        assert sorted(row.value for row in found.collect()) == sorted([*range(last + 1), last, 1])
+
+    for number in range(36, 41):
+        table.write(str(number), pairs(0, 5000, number))
+    assert table.snapshots.loads() == ["00", "40"]
+    assert bag(table.read().select("value")) == {(40,): 5000, (0,): 45_000}
+
+
+def test_a_write_that_failed_can_be_run_again(spark, tmp_path):
+    with pytest.raises(SparkRuntimeException):
+        write_table(spark.range(3).where(F.raise_error(F.lit("lost")).isNull()), f"{tmp_path}/t")
+    assert write_table(spark.range(3), f"{tmp_path}/t").count() == 3
+
+
+def test_a_run_over_a_grown_log_adds_only_the_new_events(spark, tmp_path, store):
+    def run(events):
+        data_dir = add_rows(tmp_path / "data", route_events=events)
+        history = jobs.route_history(spark, data_dir, output_dir=store.root)
+        return sorted(history.select("seq", "version").collect())
+
+    assert run(event_rows(payload(stops=0), payload(stops=1))) == [(1, 0), (2, 1)]
+    assert run(event_rows(payload("QF"), first_seq=5)) == [(1, 0), (2, 1), (5, 0)]
+    with pytest.raises(LateEvents, match="1 events .* below seq 5"):
+        run(event_rows(payload(stops=7), first_seq=3))
+
+
+def test_a_corrected_import_is_no_retry_and_routes_are_written_once(spark, tmp_path, store):
+    line = {"line_id": 1, "batch_id": 1, "submitted_at": NOON, "stops": 0}
+    wrong, right = (line | {field: "JFK"} for field in ("source_airport", "destination_airport"))
+    for lines in (wrong, right, right):
+        import_routes(store, frame(spark, [lines], IMPORTS), in_lists=False)
+    assert len(store.loads()) == store.routes().count() == 2
+
+    for name, lines in (("wrong", wrong), ("right", right)):
+        data_dir = add_rows(tmp_path / name, route_imports=[lines])
+        routes = jobs.upsert_routes(spark, data_dir, output_dir=f"{tmp_path}/other")
+    assert len(list(tmp_path.glob("other/routes/*/*/_SUCCESS"))) == routes.count() == 2
+
+
+def test_departed_routes_are_retired_once(spark, tmp_path, store):
+    limit = datetime(2025, 2, 15)
+    departures = {"old": limit - timedelta(microseconds=1), "due": limit, "undated": None}
+    data_dir = add_rows(
+        tmp_path / "data",
+        routes=[route_row(key, departure_time=at) for key, at in departures.items()],
+        routes_aud=[{"id": "old", "rev": 9, "revtype": 0}],
+        route_feed=[{"feed_seq": 4, "msg_key": "old", "published_at": NOON}] * 2,
+    )
+    for run_time in (NOON, NOON, NOON + timedelta(days=1)):
+        report = jobs.retire_departed_routes(
+            spark, data_dir, run_time=run_time, output_dir=store.root
+        )
+    assert sorted(report.drop("departure_time", "version").collect()) == [
+        ("due", "routes", 0, None, None, 0),
+        ("old", "archive", 2, 2, 1717243200000, 2),
+        ("undated", "routes", 0, None, None, 0),
+    ]
+    assert store.revisions().collect() == [(10, 1717243200000, "system")]
+
+
 def test_existing_outputs_are_never_overwritten(spark, tmp_path):
     written = write_table(spark.range(3), str(tmp_path / "table"))
     with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):

@@ -8,7 +8,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from routeloom.plans import all_jobs
-from routeloom.sources.endpoint import event_files
+from routeloom.sources.broker import TopicFeed
+from routeloom.sources.endpoint import Endpoint, event_files
 from routeloom.streaming.aggregates import LatestRoutes
 from routeloom.streaming.relay import land_events
 from routeloom.streaming.stateful import FeedReplica
@@ -40,6 +41,7 @@ def run(spark, tmp_path):
     ("name", "log", "needs_order"),
     [
         ("publish_route_changes", "route_events", False),
+        ("publish_route_topic", "route_events", True),
         ("stream_latest_routes", "route_events", False),
         ("stream_real_changes", "route_events", True),
         ("stream_route_aggregates", "route_events", False),
@@ -68,6 +70,24 @@ def test_a_batch_emits_only_the_routes_that_it_touches(spark, run, tmp_path):
     assert updates.read(updates.loads()[1:]).select("airline", "seq").collect() == [("B", 3)]
 
 
+def test_equal_events_give_equal_messages_in_order_unless_coalesced(spark, tmp_path):
+    events = event_rows(*(payload(stops=stops) for stops in (2, 2, 1)))
+    data_dir = add_rows(tmp_path / "data", route_events=reversed(events))
+    topic = TopicFeed(Endpoint("parquet", f"{tmp_path}/topic"))
+    sent = all_jobs()["publish_route_changes"](spark, data_dir, sink=topic)
+    assert sent.columns == ["key", "value"]
+    assert [json.loads(message.value)["stops"] for message in sent.collect()] == [2, 2, 1]
+    merged = all_jobs()["publish_route_topic"](spark, data_dir, coalesce=True, min_batches=1)
+    assert [json.loads(message.value)["stops"] for message in merged.collect()] == [1]
+
+
+def test_a_late_event_is_no_real_change(spark, run, tmp_path):
+    late, newer = event_rows(payload(stops=1), payload(stops=2))
+    run("stream_real_changes", route_events=[newer])
+    assert run("stream_real_changes", route_events=[late]).select("seq").collect() == [(2,)]
+    assert spark.read.parquet(f"{tmp_path}/output/late_events").select("seq").collect() == [(1,)]
+
+
 def test_a_changed_route_leaves_its_old_group(run):
     run("stream_route_aggregates", route_events=event_rows(payload(equipment=None)))
     counts = run("stream_route_aggregates", route_events=event_rows(payload(stops=1), first_seq=2))
