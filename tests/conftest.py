@@ -1,14 +1,16 @@
 """Fixtures shared by all tests."""
 
 import os
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
 
 import pytest
 from pyspark.sql import SparkSession
 
+from routeloom.plans import all_jobs
 from routeloom.runtime import session_builder
 from tests.odd_tables import write_odd_tables
-from tests.support import AS_IF_HUGE, settings
+from tests.support import AS_IF_HUGE, add_rows, bag, settings
 
 # A zone with clock changes, for both Spark and the JVM, so that any reliance on UTC shows.
 _ZONE = "America/New_York"
@@ -68,3 +70,18 @@ def as_if_huge(spark: SparkSession) -> Iterator[None]:
     """Splits even tiny hot keys, buckets even tiny tables, and broadcasts nothing."""
     with settings(spark, AS_IF_HUGE):
         yield
+
+
+@pytest.fixture
+def with_tables(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Callable:
+    """Writes a few rows, and gives a check that some columns of a job's result are as expected."""
+
+    def write(**tables: list[dict]) -> Callable[..., None]:
+        data_dir = add_rows(tmp_path_factory.mktemp("example"), **tables)
+
+        def expect(job: str, columns: str, *rows: tuple) -> None:
+            assert bag(all_jobs()[job](spark, data_dir).select(columns.split())) == Counter(rows)
+
+        return expect
+
+    return write
