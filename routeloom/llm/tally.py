@@ -176,8 +176,8 @@ def _answer_from_replies(requests: pa.Table, replies: pa.Table) -> pa.Table:
 def _answers(
     requests: pa.Table, totals: np.ndarray, places: list[np.ndarray], keys: int, occurrences: int
 ) -> pa.Table:
-    """One reply per request. The first also carries the group's share of the family's size."""
-    is_first = np.arange(len(requests)) == 0
+    """One reply per request. The lowest sender's carries the group's part of the family's size."""
+    is_first = np.arange(len(requests)) == requests["sender"].to_numpy().argmin()
     return (
         requests.select(["family", "sender_range", "sender", "key_range"])
         .append_column("totals", _packed(totals[own] for own in places))
