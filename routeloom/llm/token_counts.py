@@ -28,6 +28,8 @@ _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 _FALLBACK_PENALTY = 10.0
 # Scores are whole multiples of this, so that sums are exact and equal splits tie.
 _SCORE_UNIT = 2.0**-20
+# The first bytes of characters that take three or four bytes start here.
+_LONG_CHARACTERS = 0xE0
 _DEAD, _ROOT = 0, 1
 _WORDS_PER_TRIE = 20_000
 
@@ -60,7 +62,9 @@ class UnigramVocabulary:
         edges = np.array([states[prefix[:-1]] * 256 + prefix[-1] for prefix in prefixes])
         scores = np.array([pieces.get(prefix, -np.inf) for prefix in [b"", b"", *prefixes]])
 
+        # A pre-token starts at what is no letter, and at each character of the unspaced scripts.
         may_cut = np.zeros((256, 256), bool)
+        may_cut[:, _LONG_CHARACTERS:] = True
         may_cut[:, [byte for byte in range(128) if not chr(byte).isalpha()]] = True
         for pair in {prefix[-2:] for prefix in prefixes if len(prefix) > 1}:
             may_cut[pair[0], pair[1]] = False
