@@ -6,6 +6,7 @@ with the room that is left. See Panigrahy et al., "Heuristics for Vector Bin Pac
 
 Each task tokenizes and packs its own rows, a block of neighbours at a time. So nothing is
 shuffled, memory is bounded by the block, and an order that mixes sources carries over to blocks.
+Placement follows the order of the rows, so it repeats exactly for rows that come from files.
 """
 
 from collections.abc import Iterable, Iterator

@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
+from routeloom.functions.text import upper_case
+
 MIN_SCORE = 0.5
 
 _CHARS_BEFORE, _CHARS_AFTER = 40, 20
@@ -305,7 +307,7 @@ def _replaced(text: Column, spans: Column) -> Column:
     def joined(ordered: Column, reach: Column, wide: Column) -> Column:
         def up_to_tag(span: Column, place: Column) -> Column:
             kept_from = _before(reach, place)
-            tag = F.format_string("<%s>", F.upper(F.translate(span["kind"], "i", "I")))
+            tag = F.format_string("<%s>", upper_case(span["kind"]))
             kept = between(wide, kept_from, span["start"])
             return F.when(span["start"] >= kept_from, F.concat(kept, tag))
 

@@ -6,6 +6,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from routeloom.runtime import output_folder
+from routeloom.sources.folders import Folder
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -36,9 +37,8 @@ class Scratch:
         return self
 
     def __exit__(self, *failure: object) -> None:
-        folder = self._spark._jvm.org.apache.hadoop.fs.Path(self._folder)
-        settings = self._spark._jsparkSession.sessionState().newHadoopConf()
-        folder.getFileSystem(settings).delete(folder, True)
+        shared, own_name = Folder.around(self._spark, self._folder)
+        shared.remove(own_name)
 
     def table(self, rows: DataFrame, **options: int | str) -> DataFrame:
         """Compute ``rows`` once, for use until the block ends."""
