@@ -20,10 +20,10 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c",
     "One",
     "ONE two",
-    "É é e f\x1cg\x85h",
-    "﻿🛩 中文 \x00 ß İ",
+    "É é\u00a0e\u2003f\x1cg\x85h",
+    "\ufeff🛩 中文 \x00 ß İ",
     "123 !!! 4.5",
-    "it's  we'll\n\n  they'D  　 x ",
+    "it's  we'll\n\n  they'D\u00a0 \u3000 x ",
     "<|endoftext|> ▁a",
 ]
 ODD_VECTORS = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]

@@ -80,8 +80,8 @@ def test_groups_equal_those_of_all_pairs_when_spread_over_many_tiles(spark):
     ]
     random.shuffle(texts)
     rows = with_odd_rows(texts)
-    found = similar_text_groups(documents(spark, rows), blocking=Blocking(9000), chunk_shingles=2500)
-    assert bag(found) == all_pairs_groups(rows)
+    tiny_tasks = {"blocking": Blocking(block_bytes=9000), "chunk_shingles": 2500}
+    assert bag(similar_text_groups(documents(spark, rows), **tiny_tasks)) == all_pairs_groups(rows)
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):

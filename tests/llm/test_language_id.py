@@ -40,7 +40,7 @@ def test_a_prototype_is_the_bundle_of_bound_and_rotated_letter_vectors(spark):
 def test_any_script_is_recognized_from_the_whole_text(spark, profiles):
     random = Random(1)
     texts = [prose(random, 8, parts) for parts in SYLLABLES.values()]
-    texts.append(f"{prose(random, 3000, SYLLABLES['ab'])} {prose(random, 200_000, SYLLABLES['el'])}")
+    texts.append(prose(random, 3000, SYLLABLES["ab"]) + prose(random, 200_000, SYLLABLES["el"]))
     found = sorted(identify_languages(documents(spark, enumerate(texts)), profiles).collect())
     assert [row.lang_pred for row in found] == [*SYLLABLES, "el"]
     assert all(0.3 < row.score <= 1 for row in found)

@@ -70,7 +70,8 @@ def test_the_probabilities_after_any_context_add_up_to_one():
 
 
 def test_nothing_to_learn_from_and_nothing_to_score(spark):
-    assert score_texts(documents(spark, [(1, "a b")]), F.lit(False)).collect() == [(1, 3, 0, 0, 0, 0)]
+    untrained = score_texts(documents(spark, [(1, "a b")]), F.lit(False))
+    assert untrained.collect() == [(1, 3, 0, 0, 0, 0)]
     assert score_texts(documents(spark, []), F.lit(True)).isEmpty()
 
 

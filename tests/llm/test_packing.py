@@ -30,7 +30,7 @@ def encode():
 
 def test_encoding_distinct_words_gives_the_ids_of_whole_texts(encode):
     random = Random(0)
-    parts = [*"  \n\t\r\x0b\x1c\x00'.!1aZéßà中🛩 \u0085 　᠎", "'s", "'ll", "the"]
+    parts = [*"  \n\t\r\x0b\x1c\x00'.!1aZéßà中🛩\u00a0\u0085\u2003\u3000\u180e", "'s", "'ll", "the"]
     texts = ["".join(random.choices(parts, k=random.randrange(12))) for _ in range(20_000)]
     tokenizer = ByteBpe.of(Path(tokenizer_file(TOKENIZER)).read_text("utf-8"))
     ids, bounds = tokenizer.encode(pa.array(texts))
@@ -73,7 +73,8 @@ def test_instruction_examples_come_back_from_their_sequences(spark, encode):
     texts = [*(prose(random, random.randrange(20)) for _ in range(80)), prose(random, 5000)]
     # The prompts, which are made up for this test, stand in the column of the language.
     rows = [(key, text, random.choice([None, "Say: "])) for key, text in with_odd_rows(texts)]
-    packed = pack_examples(documents(spark, rows), tokenizer_file(TOKENIZER), 7, limits, "lang", 9000)
+    examples, tokenizer = documents(spark, rows), tokenizer_file(TOKENIZER)
+    packed = pack_examples(examples, tokenizer, 7, limits, prompt_column="lang", block_bytes=9000)
     sequences = {row["sequence_id"]: row for row in rows_of(assemble_sequences(packed, 48, 9))}
 
     found = Counter()

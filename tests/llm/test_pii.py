@@ -76,11 +76,11 @@ def test_checksums_confirm_and_context_words_adjust(spark, text, expected):
 
 
 def test_redaction_changes_only_spans_and_their_length(spark):
-    texts = ["﻿🛩 a@b.cd﻿ é 10.0.0.1 z", "1.2.3.4@b.cd", f"{CARD}a@b.cd!"]
+    texts = ["\ufeff🛩 a@b.cd\ufeff é 10.0.0.1 z", "1.2.3.4@b.cd", f"{CARD}a@b.cd!"]
     docs = documents(spark, with_odd_rows(texts))
     redacted = redact_personal_data(docs, length_column="n_chars")
     changed = rows_of(redacted.where("n_chars IS NOT NULL").distinct(), "doc_id")
-    expected = ["﻿🛩 <EMAIL>﻿ é <IP> z", "<EMAIL>", "<CARD>!"]
+    expected = ["\ufeff🛩 <EMAIL>\ufeff é <IP> z", "<EMAIL>", "<CARD>!"]
     assert [(row["text"], row["n_chars"]) for row in changed] == [(t, len(t)) for t in expected]
     untouched = docs.where(~docs.text.isin(texts) | docs.text.isNull())
     assert bag(redacted.where("n_chars IS NULL")) == bag(untouched)
