@@ -1,6 +1,7 @@
 """The corpus operators as ready-made jobs over the tables of a data folder."""
 
 import os
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,8 @@ from routeloom.llm.token_counts import UnigramVocabulary, count_tokens, sentence
 from routeloom.sources.tables import read_as_stored
 
 PRETRAINING_LIMITS = Limits(tokens=1024, padding=8)
+# States the result of :func:`text_duplicates` in DuckDB SQL, by comparing all pairs.
+TEXT_DUPLICATES_SQL = Path(__file__).with_name("text_duplicates.sql").read_text("utf-8")
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:

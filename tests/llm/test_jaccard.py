@@ -5,14 +5,16 @@ from fractions import Fraction
 from itertools import combinations
 from random import Random
 
+import duckdb
 import numpy as np
 import pytest
 
 from routeloom.llm.jaccard import drop_similar_texts, similar_text_groups
+from routeloom.llm.jobs import TEXT_DUPLICATES_SQL, text_duplicates
 from routeloom.llm.partenum import PartEnum
 from routeloom.llm.tally import Blocking
 from tests.llm.corpora import components, documents, prose, with_odd_rows, words_of
-from tests.support import bag
+from tests.support import assert_same, bag
 
 
 def shingles(text):
@@ -89,3 +91,10 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     dropped = [(9, text), (8, f"{text} more"), (3, text), (None, text), (5, None)]
     kept = [(3, text), (3, "the same id"), (4, ""), (5, None), (6, None), (None, "no id")]
     assert bag(drop_similar_texts(documents(spark, dropped + kept))) == bag(documents(spark, kept))
+
+
+def test_the_sample_corpus_gets_the_groups_that_its_sql_states(spark, sample_dir):
+    with duckdb.connect() as database:
+        database.read_parquet(f"{sample_dir}/documents.parquet").to_view("documents")
+        expected = database.sql(TEXT_DUPLICATES_SQL).to_arrow_table()
+    assert_same(text_duplicates(spark, sample_dir), expected)

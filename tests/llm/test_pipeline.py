@@ -13,11 +13,11 @@ from tests.support import rows_of
 
 def test_every_stage_takes_effect_and_leaves_no_scratch_behind(spark, tmp_path):
     random = Random(0)
-    clean = {key: prose(random, 60) for key in range(300)} | {300: prose(random, 30_000)}
-    rows = [(key, text, "en", "hot" if key < 260 else None) for key, text in clean.items()]
+    clean = {key: prose(random, 60) for key in range(1000)} | {1000: prose(random, 30_000)}
+    rows = [(key, text, "en", "hot" if key < 800 else None) for key, text in clean.items()]
     private = f"{prose(random, 40)} kim@mail.example"
     odd = [None, "", "12345", clean[299], f"{clean[299]} and so on", private]
-    rows += [rows[-2], *((key, text, None, None) for key, text in enumerate(odd, 400))]
+    rows += [rows[-2], *((key, text, None, None) for key, text in enumerate(odd, 2000))]
     documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
 
@@ -27,9 +27,9 @@ def test_every_stage_takes_effect_and_leaves_no_scratch_behind(spark, tmp_path):
     tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
     texts = {key: tokenizer.decode(ids[:-1]) for key, ids in packed.items()}
 
-    assert texts.pop(405) == private.replace("kim@mail.example", "<EMAIL>")
+    assert texts.pop(2005) == private.replace("kim@mail.example", "<EMAIL>")
     assert texts.items() <= clean.items()
-    assert texts.keys() >= set(range(260, 301))
+    assert texts.keys() >= set(range(800, 1001))
     assert 0.8 * len(clean) <= len(texts) < len(clean)
     assert not list(shared.glob("routeloom-*/0"))
 
