@@ -61,8 +61,10 @@ class Cuts:
     def plan(cls, events: DataFrame, before: Progress, min_loads: int = 1) -> Self:
         """Divide the events after ``before``, into ``min_loads`` or more if there are enough."""
         is_covered = before.covers()
-        extent = events.agg(F.count_if(is_covered), F.count_if(~is_covered), F.max("seq"))
-        covered, fresh, last = extent.first()
+        counts = map(F.count_if, (is_covered, ~is_covered, F.col("seq").isNull()))
+        covered, fresh, unnumbered, last = events.agg(*counts, F.max("seq")).first()
+        if unnumbered:
+            raise ValueError(f"{unnumbered} events have no seq, and so no place in the order")
         if not fresh:
             return cls(before, (), covered)
         loads = max(ceil(fresh / max_load_events(events.sparkSession)), min_loads)

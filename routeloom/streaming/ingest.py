@@ -126,7 +126,7 @@ class RouteIngest:
         def write(batch: DataFrame, batch_id: int) -> None:
             # The query id lasts as long as the checkpoint, and so do the batch numbers.
             query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            before = ledger.progress_before(batch_id)
+            name, before = f"{query_id}-{batch_id}", ledger.progress_before(batch_id)
             batch = _slimmed(batch, is_late=False if from_topic else before.covers())
             # The source bounds the batches of a topic.
             with cached(batch) if from_topic else ledger.holding(batch) as held:
@@ -134,11 +134,11 @@ class RouteIngest:
                     held = number_events(held, before.last_seq)
                 cuts = ledger.cuts_of(batch_id, held)
                 for progress, part in cuts.loads(held):
-                    self._fan_out(self.store.open_load(f"{query_id}-{progress.events}"), part)
+                    self._fan_out(self.store.open_load(f"{name}-{progress.events}"), part)
                 if cuts.covered:
                     late = held.where(before.covers())
                     late = late.withColumn("reason", F.coalesce("reason", F.lit(LATE)))
-                    self.quarantine.write(f"{LATE}-{query_id}-{batch_id}", rejected_events(late))
+                    self.quarantine.write(f"{LATE}-{name}", rejected_events(late))
 
         prepared = self._prepare(events).observe("intake", *intake_counts())
         return runner.start(prepared.writeStream.foreachBatch(write), checkpoint, interval)

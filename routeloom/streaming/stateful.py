@@ -92,7 +92,7 @@ class RouteCounts(StatefulStream):
             cached(_superseding(batch, self.state.lookup(batch, before=load), "seq")) as newer,
         ):
             replaced = newer.where(F.col("replaced").isNotNull()).select("replaced.*")
-            earlier = [label for label in self.counts.loads() if label < load]
+            earlier = [label for label in self.counts.known_loads() if label < load]
             counts = (
                 self.counts.read(earlier[-1:])
                 .unionByName(_contribution(newer, +1))
