@@ -48,7 +48,8 @@ def merged_groups(links: DataFrame) -> DataFrame:
 def dealt_into_chunks(homes: DataFrame, capacity: int) -> DataFrame:
     """Add a ``chunk`` to rows of ``node``, ``home`` and ``weight``.
 
-    Items of one home share a chunk. A home that outweighs ``capacity`` is split at random.
+    Items of one home share a chunk. A home that outweighs ``capacity`` is split at random over
+    neighbouring chunks.
     """
     count, weight = homes.agg(F.count("*"), F.sum("weight")).first()
     chunks = max(ceil((weight or 0) / capacity), 1)
@@ -57,7 +58,7 @@ def dealt_into_chunks(homes: DataFrame, capacity: int) -> DataFrame:
     return (
         HotKeySplit.plan(homes, ["home"], [F.xxhash64("node")], count)
         .join(homes, pieces.where(F.col("pieces") > 1), "left")
-        .withColumn("chunk", F.pmod(F.xxhash64("home", piece), F.lit(chunks)))
+        .withColumn("chunk", (F.pmod(F.xxhash64("home"), F.lit(chunks)) + piece) % chunks)
         .drop("home", "weight", "pieces")
     )
 
@@ -68,18 +69,24 @@ def split_by_key(entries: DataFrame) -> HotKeySplit:
 
 
 def visits(visitors: DataFrame, hosts: DataFrame, split: HotKeySplit) -> DataFrame:
-    """Each ``node`` of the visitors with each ``tile`` where a host has one of its keys.
+    """Each ``node`` of the visitors, once with each ``tile`` where a host has one of its keys.
 
-    Both tables have ``key``, ``node`` and ``chunk``. A visit is listed once for each shared key.
+    Both tables have ``key``, ``node`` and ``chunk``. The chunks that host a key travel as bit sets
+    of 64 neighbours, and are listed only after all keys of a visitor are combined.
     """
-    hosting = hosts.groupBy("key", F.col("chunk").alias("host_chunk")).agg(
-        F.min("node").alias("first_host"), F.max("node").alias("last_host")
+    chunk, first, bits = F.col("chunk"), F.col("first_host"), F.col("hosts")
+    own_bit = F.call_function("shiftleft", F.lit(1).cast("long"), (chunk % 64).cast("int"))
+    hosting = hosts.groupBy("key", (chunk - chunk % 64).alias("first_host")).agg(
+        F.bit_or(own_bit).alias("hosts")
     )
-    node, chunks = F.col("node"), ("chunk", "host_chunk")
+    places = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda place: F.getbit(bits, place) == 1)
+    pair = chunk, first + F.col("place")
     return (
         split.join(visitors, hosting)
-        .where((F.col("first_host") != node) | (F.col("last_host") != node))
-        .select(node, (F.shiftleft(F.least(*chunks), 32) + F.greatest(*chunks)).alias("tile"))
+        .groupBy("node", chunk, first)
+        .agg(F.bit_or(bits).alias("hosts"))
+        .withColumn("place", F.explode(places))
+        .select("node", (F.shiftleft(F.least(*pair), 32) + F.greatest(*pair)).alias("tile"))
     )
 
 
