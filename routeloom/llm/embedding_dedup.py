@@ -3,14 +3,18 @@
 Equal vectors are first folded into one. Two vectors are candidates if they enter a common cell of
 :class:`~routeloom.llm.lattice.LatticeHash`. They are compared in :mod:`~routeloom.llm.tiles`,
 which give back only a count and one link per vector, never the pairs.
+
+A crowd of near copies needs no comparisons among its members. Those within half the allowed angle
+of their cell's first vector form a *ball*, in which every pair links by the triangle inequality.
 """
 
 from collections.abc import Iterator
+from math import sqrt
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routeloom.llm import tiles
@@ -22,6 +26,7 @@ from routeloom.llm.vectors import directions_of, inner_products, is_usable, matr
 from routeloom.operators.skew import join_skewed
 
 _HASHED_AT_ONCE = 1024
+_ROUNDING = 1e-9
 
 
 def near_duplicate_vectors(
@@ -60,20 +65,10 @@ def near_duplicate_vectors(
             tiles.smallest_id("vec_id"), F.count("*").alias("copies")
         )
         nodes = scratch.table(_with_cells(distinct, lattice))
-        found = scratch.table(_compare(_tiles(nodes, chunk_rows, scratch), min_cosine))
-        links = found.select("group", "joins").toDF("source", "target").dropna()
-        partners = found.groupBy("group").agg(F.sum("partners").alias("partners"))
-        answers = stored(
-            nodes.withColumn("group", tiles.own_group())
-            .join(partners, "group", "left")
-            .join(tiles.merged_groups(links), "group", "left")
-            .select(
-                *identity,
-                (F.col("copies") - 1 + F.coalesce("partners", F.lit(0))).alias("n_links"),
-                tiles.id_of(F.coalesce("merged", "group")).alias("component_id"),
-            )
-            .where(F.col("n_links") > 0)
-        )
+        placed = scratch.table(_in_balls(_placed(nodes, chunk_rows, scratch), min_cosine))
+        visits = placed.join(tiles.visits(placed, scratch, within_chunks=True), "node")
+        found = scratch.table(_compare(visits, min_cosine))
+        answers = stored(_answers(nodes, placed, found))
     component = F.coalesce("component_id", "vec_id")
     return join_skewed(rows, answers, identity, "left", told_apart_by="vec_id").select(
         "vec_id",
@@ -109,48 +104,87 @@ def _of_one_length(embeddings: pa.Array) -> Iterator[np.ndarray]:
         yield from np.split(rows, range(_HASHED_AT_ONCE, len(rows), _HASHED_AT_ONCE))
 
 
-def _tiles(nodes: DataFrame, chunk_rows: int, scratch: Scratch) -> DataFrame:
-    """Each node once per tile where it has company. Its fullest cell decides on its chunk."""
+def _placed(nodes: DataFrame, chunk_rows: int, scratch: Scratch) -> DataFrame:
+    """The nodes with company, their shared ``keys``, the fullest as ``home``, and a ``chunk``."""
     entries = nodes.select("node", F.explode("keys").alias("key"))
-    split = tiles.split_by_key(entries)
     crowds = entries.groupBy("key").count().where(F.col("count") > 1)
     homes = (
-        split.join(entries, crowds)
+        tiles.split_by_key(entries)
+        .join(entries, crowds)
         .groupBy("node")
         .agg(
             F.max(F.struct("count", "key"))["key"].alias("home"),
             F.collect_list("key").alias("keys"),
             F.lit(1).alias("weight"),
         )
+        .join(nodes.drop("keys"), "node")
+    )
+    return scratch.table(tiles.dealt_into_chunks(scratch.table(homes), chunk_rows))
+
+
+def _in_balls(placed: DataFrame, min_cosine: float) -> DataFrame:
+    """Add ``group``: that of the home's first node if this one lies in its ball, else its own."""
+    itself = F.struct(tiles.own_group().alias("group"), "embedding")
+    centres = placed.groupBy("home").agg(F.min(itself).alias("centre"))
+    at_half_angle = sqrt((1 + min_cosine) / 2)
+    cosine = _cosine(F.col("embedding"), F.col("centre.embedding"))
+    is_inside = cosine.between(at_half_angle + _ROUNDING, 1 + _ROUNDING)
+    return (
+        join_skewed(placed, centres, ["home"], "inner", told_apart_by="node")
+        .withColumn("group", F.when(is_inside, F.col("centre.group")).otherwise(tiles.own_group()))
+        .drop("centre", "home")
     )
-    placed = scratch.table(tiles.dealt_into_chunks(scratch.table(homes), chunk_rows))
-    entries = placed.select("node", "chunk", F.explode("keys").alias("key"))
-    visits = tiles.visits(entries, entries, split).distinct()
-    return nodes.drop("keys").join(placed, "node").join(visits, "node")
+
+
+def _cosine(one: Column, other: Column) -> Column:
+    def product(left: Column, right: Column) -> Column:
+        terms = F.zip_with(left, right, lambda a, b: a.cast("double") * b.cast("double"))
+        return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+
+    return F.try_divide(product(one, other), F.sqrt(product(one, one) * product(other, other)))
 
 
 def _compare(visits: DataFrame, min_cosine: float) -> DataFrame:
-    """Per tile, each linked node's ``group``, its ``partners`` and the group that it ``joins``."""
+    """Per tile, each ``node`` that has ``partners`` outside its ball, and a link between groups."""
 
     def compare(tile: pa.Table) -> pa.Table:
         directions, copies = directions_of(matrix_of(tile["embedding"])), tile["copies"].to_numpy()
         labels = tile["label_hash"].to_numpy()
         forest, partners = Forest(tile), np.zeros(len(tile), np.int64)
-        for row, others in candidates_in(tile):
+        for row, sharing in candidates_in(tile):
+            others = sharing[forest.given[sharing] != forest.given[row]]
             cosines = inner_products(directions[others], directions[row])
             linked = others[(cosines >= min_cosine) & (labels[others] == labels[row])]
             if len(linked):
                 partners[row] += copies[linked].sum()
                 partners[linked] += copies[row]
                 forest.link(row, linked)
-        columns = {"group": tile["group"], "partners": partners, "joins": forest.new_groups()}
-        return pa.table(columns).filter(partners > 0)
+        link = {"source": tile["group"], "target": forest.new_groups()}
+        return pa.table({"node": tile["node"], "partners": partners, **link}).filter(partners > 0)
 
     rows = visits.select(
-        *("tile", "chunk", "keys", "embedding", "copies"),
+        *("tile", "chunk", "node", "group", "keys", "embedding", "copies"),
         F.size("embedding").alias("length"),
         F.xxhash64("label").alias("label_hash"),
-        tiles.own_group().alias("group"),
     )
-    schema = f"group {tiles.GROUP}, partners long, joins {tiles.GROUP}"
+    schema = f"node long, partners long, source {tiles.GROUP}, target {tiles.GROUP}"
     return rows.groupBy("tile", "length").applyInArrow(compare, schema)
+
+
+def _answers(nodes: DataFrame, placed: DataFrame, found: DataFrame) -> DataFrame:
+    """``n_links`` and ``component_id`` of each ``label`` and ``embedding`` that has a link."""
+    balls = placed.groupBy("group").agg(F.sum("copies").alias("ball_rows"))
+    merged = tiles.merged_groups(found.select("source", "target").dropna())
+    members = placed.select("node", "group")
+    balls = join_skewed(
+        members, balls.join(merged, "group", "left"), ["group"], "inner", told_apart_by="node"
+    )
+    partners = found.groupBy("node").agg(F.sum("partners").alias("partners"))
+    links = F.coalesce("ball_rows", "copies") - 1 + F.zeroifnull("partners")
+    component = tiles.id_of(F.coalesce("merged", "group", tiles.own_group()))
+    return (
+        nodes.join(balls, "node", "left")
+        .join(partners, "node", "left")
+        .select("label", "embedding", links.alias("n_links"), component.alias("component_id"))
+        .where(F.col("n_links") > 0)
+    )

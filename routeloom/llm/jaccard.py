@@ -184,7 +184,7 @@ def _groups(sets: DataFrame, scheme: PartEnum, chunk_shingles: int, scratch: Scr
     placed = sets.select("node", "group", "keys").join(first_chunks, "node")
     placed = scratch.table(_regrouped(placed, links))
 
-    visits = _open_visits(placed, scratch)
+    visits = tiles.visits(placed, scratch, within_chunks=False)
     across_chunks = placed.join(sets.select("node", "size", "shared"), "node").join(visits, "node")
     links = scratch.table(_compare(across_chunks, scheme))
     return _regrouped(placed.select("node", "group"), links)
@@ -196,37 +196,6 @@ def _regrouped(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return joined.withColumn("group", F.coalesce("merged", "group")).drop("merged")
 
 
-def _open_visits(placed: DataFrame, scratch: Scratch) -> DataFrame:
-    """The visits that bring together all sets of different groups and chunks with a common key.
-
-    The holders of a key are those of its commonest group, and strangers. Strangers have to meet
-    everyone, but the others need not meet each other, however many they are.
-    """
-    group = F.col("group.node").alias("group")
-    entries = placed.select("node", "chunk", group, F.explode("keys").alias("key"))
-    split = tiles.split_by_key(entries)
-    holders = entries.groupBy("key", "group").agg(
-        F.count("*").alias("count"), F.min("chunk").alias("low"), F.max("chunk").alias("high")
-    )
-    open_keys = (
-        holders.groupBy("key")
-        .agg(
-            F.max_by("group", "count").alias("commonest"),
-            ((F.count("*") > 1) & (F.min("low") != F.max("high"))).alias("is_open"),
-        )
-        .where("is_open")
-    )
-    everyone = scratch.table(split.join(entries, scratch.table(open_keys)))
-    strangers = everyone.where(F.col("group") != F.col("commonest"))
-    insiders = everyone.where(F.col("group") == F.col("commonest"))
-    return (
-        tiles.visits(strangers, everyone, split)
-        .union(tiles.visits(insiders, strangers, split))
-        .where(tiles.spans_two_chunks())
-        .distinct()
-    )
-
-
 def _compare(visits: DataFrame, scheme: PartEnum) -> DataFrame:
     """Links from ``source`` to ``target`` that connect all groups with similar sets in a tile."""
 

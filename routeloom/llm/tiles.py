@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from routeloom.llm.scratch import Scratch
 from routeloom.operators.graph import connected_components
 from routeloom.operators.skew import HotKeySplit
 
@@ -59,7 +60,7 @@ def dealt_into_chunks(homes: DataFrame, capacity: int) -> DataFrame:
         HotKeySplit.plan(homes, ["home"], [F.xxhash64("node")], count)
         .join(homes, pieces.where(F.col("pieces") > 1), "left")
         .withColumn("chunk", (F.pmod(F.xxhash64("home"), F.lit(chunks)) + piece) % chunks)
-        .drop("home", "weight", "pieces")
+        .drop("weight", "pieces")
     )
 
 
@@ -68,7 +69,42 @@ def split_by_key(entries: DataFrame) -> HotKeySplit:
     return HotKeySplit.plan(entries, ["key"], [F.xxhash64("key", "node")])
 
 
-def visits(visitors: DataFrame, hosts: DataFrame, split: HotKeySplit) -> DataFrame:
+def visits(placed: DataFrame, scratch: Scratch, *, within_chunks: bool) -> DataFrame:
+    """Each ``node`` with each ``tile`` where it may meet an item of another group.
+
+    The holders of a key are those of its commonest group, and strangers. Strangers have to meet
+    everyone, but the others need not meet each other, however many they are.
+
+    Args:
+        placed: Each ``node`` with its ``keys``, its ``chunk``, and the ``group`` that it is in.
+        scratch: For the intermediate tables.
+        within_chunks: Whether items of one and the same chunk have yet to meet, too.
+    """
+    group = F.col("group.node").alias("group")
+    entries = placed.select("node", "chunk", group, F.explode("keys").alias("key"))
+    split = split_by_key(entries)
+    holders = entries.groupBy("key", "group").agg(
+        F.count("*").alias("count"), F.min("chunk").alias("low"), F.max("chunk").alias("high")
+    )
+    is_open = (F.count("*") > 1) & ((F.min("low") != F.max("high")) | within_chunks)
+    open_keys = (
+        holders.groupBy("key")
+        .agg(F.max_by("group", "count").alias("commonest"), is_open.alias("is_open"))
+        .where("is_open")
+    )
+    everyone = scratch.table(split.join(entries, scratch.table(open_keys)))
+    strangers = everyone.where(F.col("group") != F.col("commonest"))
+    insiders = everyone.where(F.col("group") == F.col("commonest"))
+    spans_two_chunks = F.shiftright("tile", 32) != F.col("tile") % 2**32
+    return (
+        _visits(strangers, everyone, split)
+        .union(_visits(insiders, strangers, split))
+        .where(spans_two_chunks | within_chunks)
+        .distinct()
+    )
+
+
+def _visits(visitors: DataFrame, hosts: DataFrame, split: HotKeySplit) -> DataFrame:
     """Each ``node`` of the visitors, once with each ``tile`` where a host has one of its keys.
 
     Both tables have ``key``, ``node`` and ``chunk``. The chunks that host a key travel as bit sets
@@ -90,11 +126,6 @@ def visits(visitors: DataFrame, hosts: DataFrame, split: HotKeySplit) -> DataFra
     )
 
 
-def spans_two_chunks() -> Column:
-    """Whether the ``tile`` of a visit is other than that of one chunk with itself."""
-    return F.shiftright("tile", 32) != F.col("tile") % 2**32
-
-
 def candidates_in(tile: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
     """Each row of a tile that shares one of its ``keys`` with earlier rows, and those rows.
 
@@ -115,15 +146,20 @@ def candidates_in(tile: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
 
 
 class Forest:
-    """Which rows of a tile are known to be linked, starting from the ``group`` of each."""
+    """Which rows of a tile are known to be linked, starting from the ``group`` of each.
+
+    Attributes:
+        given: For each row, the number of its group among those of the tile.
+        roots: For each row, the smallest such number that it is linked with by now.
+    """
 
     def __init__(self, tile: pa.Table) -> None:
         self._groups = tile["group"].combine_chunks()
         names = np.column_stack([part.to_numpy() for part in self._groups.flatten()])
-        _, self._firsts, self._given = np.unique(
+        _, self._firsts, self.given = np.unique(
             names, axis=0, return_index=True, return_inverse=True
         )
-        self.roots = self._given.copy()
+        self.roots = self.given.copy()
 
     def link(self, row: int, others: np.ndarray) -> None:
         """Join the trees of all these rows."""
@@ -133,5 +169,5 @@ class Forest:
 
     def new_groups(self) -> pa.StructArray:
         """For each row, the smallest group that it is now linked with; null if that is its own."""
-        firsts = pa.array(self._firsts[self.roots], mask=self.roots == self._given)
+        firsts = pa.array(self._firsts[self.roots], mask=self.roots == self.given)
         return self._groups.take(firsts)

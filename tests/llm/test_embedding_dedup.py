@@ -40,7 +40,7 @@ def test_pairs_at_the_threshold_meet_at_every_size_and_strangers_do_not(rivals):
 def test_links_and_groups_equal_those_of_all_pairs(spark):
     random = np.random.default_rng(2)
     loners = directions_of(random.normal(size=(150, 64)))
-    crowd = turned(random, loners[[0] * 120], 0.998)
+    crowd = turned(random, loners[[0] * 120], random.choice([[0.999], [0.999], [0.98]], 120))
     angles = np.arange(12)[:, None] * 0.13
     chain = np.cos(angles) * loners[1] + np.sin(angles) * turned(random, loners[[1]], 0)
     near_misses = turned(random, loners[2:60], 0.929)
