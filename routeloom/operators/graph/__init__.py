@@ -4,8 +4,8 @@ Every iteration ends in a reliable checkpoint, which keeps plans short and lets
 executors without starting over. Only a few totals per iteration leave the cluster.
 """
 
-from routeloom.operators.graph.components import connected_components
+from routeloom.operators.graph.components import component_labels, connected_components
 from routeloom.operators.graph.paths import cheapest_paths
 from routeloom.operators.graph.ranking import page_rank
 
-__all__ = ["cheapest_paths", "connected_components", "page_rank"]
+__all__ = ["cheapest_paths", "component_labels", "connected_components", "page_rank"]

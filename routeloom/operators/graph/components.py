@@ -16,6 +16,14 @@ from routeloom.runtime import cut_lineage
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node``, the smallest node of its undirected ``component``, and ``component_size``."""
+    labels = component_labels(edges)
+    sizes = labels.groupBy("component").agg(F.count("*").alias("component_size"))
+    split = HotKeySplit.plan(labels, ["component"], [F.xxhash64("node")])
+    return split.join(labels, sizes).select("node", "component", "component_size")
+
+
+def component_labels(edges: DataFrame) -> DataFrame:
+    """Each ``node`` and the smallest node of its undirected ``component``."""
     node, neighbour = F.col("node"), F.col("neighbour")
     ends = edges.select(F.greatest("source", "target"), F.least("source", "target"))
     given = cut_lineage(ends.toDF("node", "neighbour").distinct())
@@ -31,10 +39,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     # A node whose only edge is a loop takes no part in the stars.
     loops = given.where(node == neighbour)
     labels = _smallest_around(around.drop("degree").toDF("node", "neighbour").union(loops))
-    labels = cut_lineage(labels.select(node, F.col("smallest").alias("component")))
-    sizes = labels.groupBy("component").agg(F.count("*").alias("component_size"))
-    split = HotKeySplit.plan(labels, ["component"], [F.xxhash64(node)])
-    return split.join(labels, sizes).select(node, "component", "component_size")
+    return cut_lineage(labels.select(node, F.col("smallest").alias("component")))
 
 
 def _large_star(links: DataFrame, around: DataFrame, link_count: int) -> DataFrame:
