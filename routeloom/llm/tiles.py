@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routeloom.llm.scratch import Scratch
-from routeloom.operators.graph import connected_components
+from routeloom.operators.graph import component_labels
 from routeloom.operators.skew import HotKeySplit
 
 # Names a group of linked items by one of them; the smallest name belongs to the smallest id.
@@ -43,7 +43,7 @@ def id_of(group: Column) -> Column:
 
 def merged_groups(links: DataFrame) -> DataFrame:
     """Each ``group`` that is the ``source`` or ``target`` of a link, and its ``merged`` name."""
-    return connected_components(links).select("node", "component").toDF("group", "merged")
+    return component_labels(links).toDF("group", "merged")
 
 
 def dealt_into_chunks(homes: DataFrame, capacity: int) -> DataFrame:
