@@ -13,9 +13,11 @@ numbers, so no result depends on how rows are partitioned. Texts are never shuff
 import hashlib
 from collections.abc import Collection, Iterable, Iterator
 from dataclasses import dataclass
+from math import inf
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,23 +31,31 @@ _GRAM_LETTERS = 3
 _BLOCK_BYTES = 2**19
 _ROW_BYTES = 1024
 _GRAMS_AT_ONCE = 512
+_FULL_BYTES = 1000
 # Bounds the prototypes, which are broadcast, to 64 MB.
 _MAX_COMPONENTS = 2**23
 
 
 @dataclass(frozen=True)
 class LanguageProfiles:
-    """The learned languages in alphabetical order, and a row of ``prototypes`` for each."""
+    """What was learned of each language.
+
+    Attributes:
+        languages: Their names, in alphabetical order.
+        prototypes: A row for each.
+        usual_scores: About the mean cosine of each language's own texts with its prototype.
+    """
 
     languages: tuple[str, ...]
     prototypes: np.ndarray
+    usual_scores: np.ndarray
 
     def identify(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The nearest language of each text, and the cosine with it if that is positive."""
         names = np.array([*self.languages, UNDETERMINED], object)
         if not self.languages:
             return names.repeat(len(texts)), np.zeros(len(texts))
-        profiles = _bundles(texts, np.arange(len(texts)), self.prototypes.shape[1])
+        profiles, _ = _bundles(texts, np.arange(len(texts)), self.prototypes.shape[1])
         norms = np.outer(np.linalg.norm(profiles, axis=1), np.linalg.norm(self.prototypes, axis=1))
         cosines = profiles @ self.prototypes.T / np.maximum(norms, 1)
         nearest = np.where(profiles.any(axis=1), cosines.argmax(axis=1), -1)
@@ -65,7 +75,8 @@ def learn_languages(docs: DataFrame, dimensions: int = 2048) -> LanguageProfiles
         sums = {}
         for block in in_blocks(batches, _BLOCK_BYTES, _ROW_BYTES):
             langs = block["lang"].dictionary_encode()
-            bundles = _bundles(block["text"], langs.indices.to_numpy(), dimensions)
+            # The summed lengths of the texts' vectors travel as one more component.
+            bundles = np.column_stack(_bundles(block["text"], langs.indices.to_numpy(), dimensions))
             for lang, vector in zip(langs.dictionary.to_pylist(), bundles, strict=True):
                 sums[lang] = sums.get(lang, 0) + vector.astype(np.int64)
         for lang, vector in sums.items():
@@ -83,8 +94,9 @@ def learn_languages(docs: DataFrame, dimensions: int = 2048) -> LanguageProfiles
         .toArrow()
         .sort_by([("lang", "ascending"), ("dimension", "ascending")])
     )
-    prototypes = components["component"].to_numpy().reshape(-1, dimensions).astype(float)
-    return LanguageProfiles(tuple(components["lang"].unique().to_pylist()), prototypes)
+    sums = components["component"].to_numpy().reshape(-1, dimensions + 1).astype(float)
+    languages, prototypes = tuple(components["lang"].unique().to_pylist()), sums[:, :-1].copy()
+    return LanguageProfiles(languages, prototypes, np.linalg.norm(prototypes, axis=1) / sums[:, -1])
 
 
 def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame:
@@ -109,30 +121,35 @@ def keep_languages(
     docs: DataFrame,
     profiles: LanguageProfiles,
     wanted: Collection[str] | None = None,
-    min_score: float = 0.1,
+    min_likeness: float = 0.5,
 ) -> DataFrame:
     """The rows, with all their columns, whose text is recognized as a ``wanted`` language.
 
     By default every learned language is wanted. Rejected are texts that are null or have no
-    letter, and those that score below ``min_score``; the default lies well above the score of a
-    text in an unknown script. Repeated rows all stay or all go.
+    letter, and those that score below ``min_likeness`` times what is usual in their language, as
+    unknown scripts and a few words repeated over and over do. Since short texts score lower, the
+    bar falls with the root of the length below 1,000 bytes. Repeated rows all stay or all go.
     """
     fetch_profiles = broadcast(docs.sparkSession, profiles)
-    accepted = list(profiles.languages if wanted is None else wanted)
+    bars = dict(zip(profiles.languages, min_likeness * profiles.usual_scores, strict=True))
+    bars = {lang: bar for lang, bar in bars.items() if wanted is None or lang in wanted}
 
     def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         learned = fetch_profiles()
         for block in in_blocks(batches, _BLOCK_BYTES, _ROW_BYTES):
-            langs, scores = learned.identify(block["text"].fill_null(""))
-            yield block.filter(np.isin(langs, accepted) & (scores >= min_score))
+            texts = block["text"].fill_null("")
+            langs, scores = learned.identify(texts)
+            fullness = pc.binary_length(texts).to_numpy().clip(1, _FULL_BYTES) / _FULL_BYTES
+            needed = np.sqrt(fullness) * [bars.get(lang, inf) for lang in langs]
+            yield block.filter(scores >= needed)
 
     # Other columns pass under plain names, since ``mapInArrow`` cannot take every name.
     plain = docs.toDF(*(n if n == "text" else f"_{place}" for place, n in enumerate(docs.columns)))
     return plain.mapInArrow(keep, plain.schema).toDF(*docs.columns)
 
 
-def _bundles(texts: pa.Array, groups: np.ndarray, dimensions: int) -> np.ndarray:
-    """For each group of texts, the sum of their trigram vectors.
+def _bundles(texts: pa.Array, groups: np.ndarray, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each group of texts, the sum of their vectors, and about the sum of their lengths.
 
     A trigram counts for the root of its occurrences in a text, so that repetition cannot drown
     the rest. Signs are held as bits, for which multiplying is an exclusive or.
@@ -157,7 +174,10 @@ def _bundles(texts: pa.Array, groups: np.ndarray, dimensions: int) -> np.ndarray
         counts = np.bincount(cells, weights[uses], len(minus_ones) * len(bound))
         signs = np.unpackbits(bound, 1, dimensions).astype(np.float32)
         minus_ones += counts.reshape(-1, len(bound)).astype(np.float32) @ signs
-    return np.bincount(bundle_of, weights, len(minus_ones))[:, None] - 2 * minus_ones
+    sums = np.bincount(bundle_of, weights, len(minus_ones))[:, None] - 2 * minus_ones
+    # The vectors of different trigrams are nearly orthogonal.
+    lengths = np.sqrt(dimensions * np.bincount(users, weights**2, len(texts))).round()
+    return sums, np.bincount(groups, lengths)
 
 
 def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -56,7 +56,8 @@ def test_just_the_texts_without_letters_are_undetermined(spark, profiles):
 
 def test_the_filter_rejects_unknown_scripts_and_unwanted_languages(spark, profiles):
     kept = [(1, "abc def"), (1, "abc def"), (None, "κατο μηπο")]
-    docs = documents(spark, [*kept, (2, "cba fed"), (3, "שלום עולם"), (4, None), (5, "42")])
+    rejected = [(2, "cba fed"), (3, "שלום עולם"), (4, None), (5, "42"), (6, "κ " * 400)]
+    docs = documents(spark, kept + rejected)
     assert bag(keep_languages(docs, profiles, ["ab", "el"])) == bag(documents(spark, kept))
     assert keep_languages(docs, profiles).count() == 4
 
