@@ -11,6 +11,7 @@ whole text. Nothing is shuffled; only the vocabulary is broadcast.
 
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Self
 
 import numpy as np
@@ -32,6 +33,8 @@ _SCORE_UNIT = 2.0**-20
 _LONG_CHARACTERS = 0xE0
 _DEAD, _ROOT = 0, 1
 _WORDS_PER_TRIE = 20_000
+# For the tails of so few words, arrays cost more than they save.
+_FEW_WORDS = 16
 
 
 @dataclass(frozen=True)
@@ -79,6 +82,28 @@ class UnigramVocabulary:
         advanced[rows, columns] = (self.edges.take(found, mode="clip") == wanted) * (found + 2)
         return advanced
 
+    def finish(self, open_pieces: list[tuple[int, float, int]], rest: bytes) -> tuple[int, float]:
+        """The token count and score of one word, from the ``rest`` of it and the pieces under way.
+
+        Each of these, shortest first, is a state with the score and count of all that precedes it.
+        """
+        steps, scores = self._as_plain_python
+        for byte in rest:
+            open_pieces = [
+                (following, score, count)
+                for state, score, count in open_pieces
+                if (following := steps.get(state * 256 + byte))
+            ]
+            state, score, count = max(open_pieces, key=lambda piece: piece[1] + scores[piece[0]])
+            open_pieces.insert(0, (_ROOT, score + scores[state], count + 1))
+        _, score, count = open_pieces[0]
+        return count, score
+
+    @cached_property
+    def _as_plain_python(self) -> tuple[dict[int, int], list[float]]:
+        steps = {edge: state for state, edge in enumerate(self.edges.tolist(), _ROOT + 1)}
+        return steps, self.scores.tolist()
+
 
 def sentencepiece_scores(model_path: str) -> dict[str, float]:
     """The log-probability of each ordinary piece of a SentencePiece model, spaces spelled out.
@@ -142,7 +167,7 @@ def _best_splits(words: pa.BinaryArray, vocabulary: UnigramVocabulary) -> np.nda
     terminals = np.empty((2, len(words)))
     walking, places, nodes = np.arange(len(words)), bounds[:-1], np.zeros(len(words), np.int64)
     scores, counts, states = np.zeros((1, 1)), np.zeros((1, 1), np.int64), np.full((1, 1), _ROOT)
-    while len(walking):
+    while len(walking) > _FEW_WORDS:
         edges = nodes * 256 + content[places]
         is_new = starts_run(edges)
         nodes, (parents, last_bytes) = is_new.cumsum() - 1, np.divmod(edges[is_new], 256)
@@ -161,4 +186,9 @@ def _best_splits(words: pa.BinaryArray, vocabulary: UnigramVocabulary) -> np.nda
         if ends.any():
             terminals[:, walking[ends]] = counts[nodes[ends], 0], scores[nodes[ends], 0]
             walking, places, nodes = walking[~ends], places[~ends], nodes[~ends]
+
+    for word, place, node in zip(walking, places, nodes, strict=True):
+        under_way = zip(*(columns[node].tolist() for columns in (states, scores, counts)))
+        rest = content[place : bounds[word + 1]].tobytes()
+        terminals[:, word] = vocabulary.finish(list(under_way), rest)
     return terminals

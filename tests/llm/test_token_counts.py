@@ -46,6 +46,11 @@ def test_counts_equal_those_of_the_whole_text(spark, scores_of):
     assert found == [pytest.approx(row, rel=1e-6) for row in expected]
 
 
+def test_a_word_of_a_million_letters_is_counted_whole(spark):
+    counted = count_tokens(documents(spark, [(1, "aba" * 333_333)]), UnigramVocabulary.of(TINY))
+    assert counted.collect() == [(1, 333_334, -1 - 5 * 333_333)]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
 def test_no_text_has_no_tokens(spark, rows):
     counted = count_tokens(documents(spark, rows), UnigramVocabulary.of(TINY))
