@@ -15,7 +15,9 @@ from routeloom.operators.ordered import OrderedGroups, running_count
 from routeloom.operators.skew import HotKeySplit
 from routeloom.schemas import BIGINT, INT, TEXT, layout
 from routeloom.sources.endpoint import Endpoint
+from routeloom.sources.folders import Folder
 from routeloom.sources.loads import LoadTable
+from routeloom.sources.tables import empty_table
 
 # Default names of the input and the output topic.
 EVENT_TOPIC = "routes"
@@ -60,6 +62,8 @@ class TopicFeed:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The ``key`` and ``value`` of all messages that the topic holds, as texts."""
+        if self.endpoint.path and not Folder(spark, self.endpoint.path).names():
+            return empty_table(spark, _MESSAGES)
         options = dict(self.endpoint.options)
         if "topic" in options:
             options["subscribe"] = options.pop("topic")

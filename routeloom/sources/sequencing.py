@@ -109,17 +109,25 @@ class Ledger:
         """The cuts of a batch of a stream, which are planned the first time that it is seen."""
         return self._recorded(number) or self._record(number, self._plan(number, events))
 
+    def unfinished(self, cuts: Cuts, events: DataFrame) -> Iterator[tuple[Progress, DataFrame]]:
+        """The loads of a batch, less those that an earlier attempt got past."""
+        for progress, part in cuts.loads(events):
+            if not self._folder.holds(marker := f"done-{progress.events}"):
+                yield progress, part
+                if progress != cuts.after:
+                    self._folder.mark(marker)
+
     def loads_of_log(self, log: DataFrame) -> Iterator[tuple[Progress, DataFrame]]:
         """The loads of the last run, which may be unfinished, and of what the log gained since."""
         number = sum(name.isdigit() for name in self._folder.names())
         if number:
-            yield from self._recorded(number - 1).loads(log)
+            yield from self.unfinished(self._recorded(number - 1), log)
         cuts = self._plan(number, log).require_none_late()
         if len(cuts.steps) > self._min_loads:
             with self._staged(log.where(~cuts.before.covers())) as staged:
-                yield from self._record(number, cuts).loads(staged)
+                yield from self.unfinished(self._record(number, cuts), staged)
         elif cuts.steps:
-            yield from self._record(number, cuts).loads(log)
+            yield from self.unfinished(self._record(number, cuts), log)
 
     @contextmanager
     def holding(self, batch: DataFrame) -> Iterator[DataFrame]:

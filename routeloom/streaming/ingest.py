@@ -133,7 +133,7 @@ class RouteIngest:
                 if from_topic:
                     held = number_events(held, before.last_seq)
                 cuts = ledger.cuts_of(batch_id, held)
-                for progress, part in cuts.loads(held):
+                for progress, part in ledger.unfinished(cuts, held):
                     self._fan_out(self.store.open_load(f"{name}-{progress.events}"), part)
                 if cuts.covered:
                     late = held.where(before.covers())

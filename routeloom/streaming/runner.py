@@ -59,7 +59,7 @@ def start_in_order(
     def write_batch(label: str, batch: DataFrame) -> None:
         with ledger.holding(batch) as held:
             cuts = ledger.cuts_of(int(label), held)
-            for progress, part in cuts.loads(held):
+            for progress, part in ledger.unfinished(cuts, held):
                 write(f"{progress.events:019d}", part)
             if cuts.covered:
                 late.write(label, held.where(cuts.before.covers()))

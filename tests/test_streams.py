@@ -2,7 +2,9 @@
 
 import json
 from datetime import timedelta
+from functools import partial
 from random import Random
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -81,6 +83,16 @@ def test_equal_events_give_equal_messages_in_order_unless_coalesced(spark, tmp_p
     assert [json.loads(message.value)["stops"] for message in merged.collect()] == [1]
 
 
+def test_a_restart_inside_a_backlog_sends_no_finished_load_again(spark, tmp_path):
+    data_dir = add_rows(tmp_path / "data", route_events=event_rows("{}", "{}", "{}"))
+    topic = Mock(**{"write.side_effect": [None, ConnectionError("down"), None, None]})
+    publish = partial(all_jobs()["publish_route_topic"], sink=topic, output_dir=f"{tmp_path}/out")
+    with pytest.raises(StreamingQueryException, match="down"):
+        publish(spark, data_dir)
+    publish(spark, data_dir)
+    assert [int(call.args[0]) for call in topic.write.call_args_list] == [1, 2, 2, 3]
+
+
 def test_a_late_event_is_no_real_change(spark, run, tmp_path):
     late, newer = event_rows(payload(stops=1), payload(stops=2))
     run("stream_real_changes", route_events=[newer])
