@@ -11,7 +11,6 @@ whole text. Nothing is shuffled; only the vocabulary is broadcast.
 
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
-from functools import cached_property
 from typing import Self
 
 import numpy as np
@@ -43,12 +42,14 @@ class UnigramVocabulary:
 
     Attributes:
         edges: Sorted ``state * 256 + byte``; the edge in place ``i`` leads to state ``i + 2``.
+        steps: The same edges as a dictionary.
         scores: The score of the piece that ends in each state, or minus infinity.
         longest: The bytes in the longest piece.
         may_cut: For two bytes, whether the second starts a new pre-token.
     """
 
     edges: np.ndarray
+    steps: dict[int, int]
     scores: np.ndarray
     longest: int
     may_cut: np.ndarray
@@ -62,7 +63,7 @@ class UnigramVocabulary:
         prefixes = {piece[: end + 1] for piece in pieces for end in range(len(piece))}
         prefixes = sorted(prefixes, key=lambda prefix: (len(prefix), prefix))
         states = {prefix: state for state, prefix in enumerate([b"", *prefixes], _ROOT)}
-        edges = np.array([states[prefix[:-1]] * 256 + prefix[-1] for prefix in prefixes])
+        steps = {states[prefix[:-1]] * 256 + prefix[-1]: states[prefix] for prefix in prefixes}
         scores = np.array([pieces.get(prefix, -np.inf) for prefix in [b"", b"", *prefixes]])
 
         # A pre-token starts at what is no letter, and at each character of the unspaced scripts.
@@ -71,7 +72,8 @@ class UnigramVocabulary:
         may_cut[:, [byte for byte in range(128) if not chr(byte).isalpha()]] = True
         for pair in {prefix[-2:] for prefix in prefixes if len(prefix) > 1}:
             may_cut[pair[0], pair[1]] = False
-        return cls(edges, np.round(scores / _SCORE_UNIT) * _SCORE_UNIT, len(prefixes[-1]), may_cut)
+        scores = np.round(scores / _SCORE_UNIT) * _SCORE_UNIT
+        return cls(np.array(list(steps)), steps, scores, len(prefixes[-1]), may_cut)
 
     def advance(self, states: np.ndarray, next_bytes: np.ndarray) -> np.ndarray:
         """The states after one more byte, which is the same for all states in a row."""
@@ -87,23 +89,18 @@ class UnigramVocabulary:
 
         Each of these, shortest first, is a state with the score and count of all that precedes it.
         """
-        steps, scores = self._as_plain_python
+        steps, gain = self.steps, self.scores.item
         for byte in rest:
             open_pieces = [
                 (following, score, count)
                 for state, score, count in open_pieces
                 if (following := steps.get(state * 256 + byte))
             ]
-            state, score, count = max(open_pieces, key=lambda piece: piece[1] + scores[piece[0]])
-            open_pieces.insert(0, (_ROOT, score + scores[state], count + 1))
+            state, score, count = max(open_pieces, key=lambda piece: piece[1] + gain(piece[0]))
+            open_pieces.insert(0, (_ROOT, score + gain(state), count + 1))
         _, score, count = open_pieces[0]
         return count, score
 
-    @cached_property
-    def _as_plain_python(self) -> tuple[dict[int, int], list[float]]:
-        steps = {edge: state for state, edge in enumerate(self.edges.tolist(), _ROOT + 1)}
-        return steps, self.scores.tolist()
-
 
 def sentencepiece_scores(model_path: str) -> dict[str, float]:
     """The log-probability of each ordinary piece of a SentencePiece model, spaces spelled out.
