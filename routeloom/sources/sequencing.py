@@ -10,7 +10,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
-from itertools import pairwise
+from itertools import count, pairwise
 from math import ceil
 from typing import Self
 
@@ -95,15 +95,25 @@ class Cuts:
 
 
 class Ledger:
-    """The cuts of the numbered batches of one source, kept so that a retry cuts the same way."""
+    """The cuts of the numbered batches of one source, kept so that a retry cuts the same way.
 
-    def __init__(self, spark: SparkSession, path: str, min_loads: int = 1) -> None:
-        self._path, self._folder, self._min_loads = path, Folder(spark, path), min_loads
+    The source starts after ``origin``. Each batch is cut into ``min_loads`` loads or more.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, min_loads: int = 1, origin: Progress = Progress()
+    ) -> None:
+        self._path, self._folder = path, Folder(spark, path)
+        self._min_loads, self._origin = min_loads, origin
+
+    def runs(self) -> int:
+        """How many runs over a whole log have found something new."""
+        return next(number for number in count() if not self._folder.holds(str(number)))
 
     def progress_before(self, number: int) -> Progress:
         """Where the batches before this one have left the source."""
         earlier = self._recorded(number - 1)
-        return earlier.after if earlier else Progress()
+        return earlier.after if earlier else self._origin
 
     def cuts_of(self, number: int, events: DataFrame) -> Cuts:
         """The cuts of a batch of a stream, which are planned the first time that it is seen."""
@@ -119,7 +129,7 @@ class Ledger:
 
     def loads_of_log(self, log: DataFrame) -> Iterator[tuple[Progress, DataFrame]]:
         """The loads of the last run, which may be unfinished, and of what the log gained since."""
-        number = sum(name.isdigit() for name in self._folder.names())
+        number = self.runs()
         if number:
             yield from self.unfinished(self._recorded(number - 1), log)
         cuts = self._plan(number, log).require_none_late()

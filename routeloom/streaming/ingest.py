@@ -66,7 +66,8 @@ class RouteIngest:
     a half-written batch without repeating any of it.
 
     A backlog is worked off in bounded loads of consecutive ``seq``, each committed on its own. An
-    event that comes after a later one of its source was applied is quarantined as ``late``.
+    event that comes after a later one of its source, or of the store's backfill, was applied is
+    quarantined as ``late``.
 
     Args:
         store: The routes table and its audit trail.
@@ -91,6 +92,7 @@ class RouteIngest:
         self.feed = feed or feed_table(store)
         self.quarantine = quarantine or quarantine_table(store)
         self.mirror, self.coalesce = mirror, coalesce
+        self._backfills = Ledger(store.spark, f"{store.root}/_backfill_ranges")
         if mirror:
             mirror.require_wide_revisions()
 
@@ -111,8 +113,7 @@ class RouteIngest:
         others = [load for load in self.store.loads() if load.split("-")[1] != "backfill"]
         if others:
             raise StoreConflict(f"a backfill needs an empty store, but there is {others[0]}")
-        ledger = Ledger(self.store.spark, f"{self.store.root}/_backfill_ranges")
-        for progress, part in ledger.loads_of_log(events):
+        for progress, part in self._backfills.loads_of_log(events):
             load = self.store.open_load(f"backfill-{progress.events}")
             with cached(_slimmed(self._prepare(part))) as batch:
                 # The first load is the whole table, and as a snapshot it gets buckets.
@@ -121,7 +122,8 @@ class RouteIngest:
     def _start(
         self, events: DataFrame, checkpoint: str, interval: timedelta | None, *, from_topic: bool
     ) -> StreamingQuery:
-        ledger = Ledger(self.store.spark, f"{checkpoint}/ranges")
+        backfilled = self._backfills.progress_before(self._backfills.runs())
+        ledger = Ledger(self.store.spark, f"{checkpoint}/ranges", origin=backfilled)
 
         def write(batch: DataFrame, batch_id: int) -> None:
             # The query id lasts as long as the checkpoint, and so do the batch numbers.

@@ -150,9 +150,13 @@ def test_shuffled_files_in_bounded_loads_equal_one_batch_even_after_a_failure(
     assert not list((tmp_path / "checkpoint" / "ranges").glob("_backlog-*"))
 
 
-def test_a_late_event_is_quarantined_and_overwrites_nothing(ingest, store):
+@pytest.mark.parametrize("backfilled", [False, True])
+def test_a_late_event_is_quarantined_and_overwrites_nothing(spark, ingest, store, backfilled):
     first, second, third = event_rows(payload(stops=1), payload(stops=2), payload("QF"))
-    ingest([second])
+    if backfilled:
+        RouteIngest(store).backfill(frame(spark, [second], EVENTS))
+    else:
+        ingest([second])
     ingest([first, third])
     assert sorted(store.routes().select("airline", "stops").collect()) == [("BA", 2), ("QF", 0)]
     assert rows_of(quarantine_table(store).read()) == [first | {"sent_at": None, "reason": "late"}]
