@@ -88,7 +88,7 @@ def json_member_types(payload: Column) -> Column:
 
 
 def integer_from_number(marked: Column) -> Column:
-    """One of the :func:`marked_values` cut toward zero; null unless a number of 32 bits is left.
+    """A number among the :func:`marked_values`, cut toward zero; null if that exceeds 32 bits.
 
     It is cut from its digits, since rounding to a double first could carry it to the next integer.
     """
@@ -100,7 +100,7 @@ def integer_from_number(marked: Column) -> Column:
     places = F.length(digits) - F.length(fraction) + F.zeroifnull(exponent.try_cast("double"))
     # Eleven digits are already too many.
     kept = F.rpad(digits, F.least(F.greatest(places, F.lit(0)), F.lit(11)).cast("int"), "0")
-    return F.when(whole != "", F.concat(sign, F.lit("0"), kept).try_cast("int"))
+    return F.concat(sign, F.lit("0"), kept).try_cast("int")
 
 
 def may_hold_container_or_fraction(payload: Column) -> Column:

@@ -49,16 +49,16 @@ def drop_bad_records(parsed: DataFrame) -> DataFrame:
 @cache
 def _steps() -> tuple[dict[str, Column], ...]:
     """The columns to add, each step building on the one before. Built once, not per batch."""
-    sent, members, stand_in = F.col("msg_value"), F.col("_members"), F.col("_stand_in")
-    payload = F.coalesce(stand_in, sent)
+    payload, members = F.col("msg_value"), F.col("_members")
+    readings = payload, wire.within_reader_limits(payload)
     # Types settle only what texts leave open, so few payloads need to be read a second time.
-    marked = F.when(wire.may_hold_container_or_fraction(payload), wire.marked_values(payload))
+    details = F.transform(F.coalesce(*map(wire.marked_values, readings)), _type_and_integer)
     converted = {"stops": _stops(), "departure_time": wire.time_from_text(_text("departure_time"))}
     return (
-        {"_members": wire.json_members(sent)},
-        {"_stand_in": F.when(members.isNull(), wire.within_reader_limits(sent))},
-        {"_members": F.coalesce(members, wire.json_members(stand_in)), "_marked": marked},
-        {"_marked_stops": F.when(F.col("_marked").isNotNull(), _marked("stops"))},
+        {
+            "_members": F.coalesce(*map(wire.json_members, readings)),
+            "_details": F.when(wire.may_hold_container_or_fraction(payload), details),
+        },
         {f"_{field}": members[name] for field, name in WIRE_NAMES.items()},
         {field: _text(field) for field in TEXT_FIELDS} | converted,
         {"_outcome": F.struct(*ROUTE_FIELDS, _first_fault().alias("reason"))},
@@ -69,9 +69,14 @@ def _text(field: str) -> Column:
     return F.col(f"_{field}")
 
 
-def _marked(field: str) -> Column:
+def _type_and_integer(marked: Column) -> Column:
+    integer = F.when(wire.json_type(marked) == "number", wire.integer_from_number(marked))
+    return F.struct(wire.json_type(marked).alias("type"), integer.alias("integer"))
+
+
+def _details(field: str) -> Column:
     place = F.array_position(F.map_keys("_members"), WIRE_NAMES[field])
-    return F.get("_marked", place.cast("int") - 1)
+    return F.get("_details", place.cast("int") - 1)
 
 
 def _stops() -> Column:
@@ -80,7 +85,7 @@ def _stops() -> Column:
     return F.coalesce(
         wire.integer_from_text(text),
         F.when(wire.is_absent(text), 0),
-        wire.integer_from_number(F.col("_marked_stops")),
+        _details("stops")["integer"],
     )
 
 
@@ -92,13 +97,13 @@ def _has_unknown_field() -> Column:
 
 
 def _first_fault() -> Column:
-    nested = any_of(F.substring(_marked(field), 1, 1).isin("{", "[") for field in TEXT_FIELDS)
+    nested = any_of(_details(field)["type"].isin("object", "array") for field in TEXT_FIELDS)
     bad_time = F.col("departure_time").isNull() & ~wire.is_absent(_text("departure_time"))
     unreadable = F.when(is_blank(F.col("msg_value")), BLANK).otherwise(MALFORMED_JSON)
     return (
         F.when(F.col("_members").isNull(), unreadable)
         .when(_has_unknown_field(), UNKNOWN_FIELD)
-        .when(F.col("_marked").isNotNull() & nested, BAD_FIELD_TYPE)
+        .when(F.col("_details").isNotNull() & nested, BAD_FIELD_TYPE)
         .when(F.col("stops").isNull(), BAD_STOPS)
         .when(bad_time, BAD_DEPARTURE_TIME)
     )
