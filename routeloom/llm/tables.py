@@ -7,13 +7,16 @@ from routeloom.runtime import estimated_bytes
 from routeloom.sources.tables import read_as_stored
 
 _MIN_TASK_BYTES = 2**20
+# By default Spark cuts files no finer than this.
+_MIN_SPLIT_BYTES = 4 * 2**20
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All of ``documents``, dealt out to the cores if its files have too few splits for them."""
+    """All of ``documents``, dealt out to the cores if it is too small to be split among them."""
     docs = read_as_stored(spark, data_dir, "documents")
-    tasks = min(spark.sparkContext.defaultParallelism, estimated_bytes(docs) // _MIN_TASK_BYTES)
-    if 2 * max(docs.rdd.getNumPartitions(), 1) > tasks:
+    size = estimated_bytes(docs)
+    tasks = min(spark.sparkContext.defaultParallelism, size // _MIN_TASK_BYTES)
+    if 2 * (size // _MIN_SPLIT_BYTES + 1) > tasks:
         return docs
     # Sorted, so that a task that runs again sees its rows in the same order.
     return docs.repartition(tasks, "doc_id").sortWithinPartitions("doc_id", "text")
