@@ -52,6 +52,13 @@ def _has_octets(address: Column) -> Column:
     return F.forall(parts, lambda part: F.coalesce(part.try_cast("int") <= 255, F.lit(False)))
 
 
+def _has_hextets(address: Column) -> Column:
+    """Eight groups, or three to seven and one ``::``. Shorter forms identify nobody."""
+    groups = F.regexp_count(address, F.lit("[^:]+"))
+    gaps = F.regexp_count(address, F.lit("::"))
+    return F.when(gaps == 0, groups == 8).otherwise((gaps == 1) & groups.between(3, 7))
+
+
 def _is_dialable(number: Column) -> Column:
     return F.length(_digits(number)).between(9, 15)
 
@@ -88,6 +95,21 @@ class Recognizer:
 _CARD_WORDS = ("card", "credit", "debit", "visa", "mastercard", "amex", "karte", "carte", "tarjeta")
 _PHONE_WORDS = ("phone", "tel", "call", "mobile", "fax", "telefon", "téléphone", "teléfono")
 _SERIAL_WORDS = ("order", "invoice", "serial", "tracking", "isbn", "sku")
+_HOST_WORDS = ("ip", "address", "host", "server", "client", "login")
+_BANK_WORDS = ("iban", "account", "bank", "transfer", "konto", "compte", "cuenta")
+
+# The countries whose IBANs end with a full group of four, by the length that ISO 13616 gives them.
+_FULL_GROUP_COUNTRIES = {
+    16: "BE",
+    20: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV",
+    32: "LC",
+}
+_FULL_GROUP_IBAN = "|".join(
+    rf"(?<={countries})[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{{length // 4 - 1}}}"
+    for length, countries in _FULL_GROUP_COUNTRIES.items()
+)
 
 # These score so high that no context takes them below MIN_SCORE.
 CORE_RECOGNIZERS = (
@@ -106,7 +128,7 @@ CORE_RECOGNIZERS = (
         pattern=r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}",
         score=0.7,
         confirms=_has_octets,
-        supporting=("ip", "address", "host", "server", "client", "login"),
+        supporting=_HOST_WORDS,
         doubting=("version", "release", "section", "build"),
     ),
     Recognizer(
@@ -157,7 +179,26 @@ RECOGNIZERS = (
         r"(?![A-Za-z0-9])",
         score=0.8,
         confirms=passes_mod_97,
-        supporting=("iban", "account", "bank", "transfer", "konto", "compte", "cuenta"),
+        supporting=_BANK_WORDS,
+    ),
+    # After a full last group, the pattern above takes a word such as BIC or EUR for one more.
+    Recognizer(
+        name="iban_length",
+        kind="iban",
+        pattern=rf"[A-Z](?<![A-Za-z0-9].)[A-Z](?:{_FULL_GROUP_IBAN})(?![A-Za-z0-9])",
+        score=0.8,
+        confirms=passes_mod_97,
+        supporting=_BANK_WORDS,
+    ),
+    # Global addresses start with 2 or 3, and local ones with f.
+    Recognizer(
+        name="ipv6",
+        kind="ip",
+        pattern=r"[23Ff](?<![A-Za-z0-9].)[0-9A-Fa-f]{3}(?:::?[0-9A-Fa-f]{1,4}){2,8}+"
+        r"(?![A-Za-z0-9])",
+        score=0.7,
+        confirms=_has_hextets,
+        supporting=_HOST_WORDS,
     ),
     # These two have no checksum, and reach MIN_SCORE only with a supporting word.
     Recognizer(

@@ -60,7 +60,14 @@ def test_core_spans_are_those_of_the_plain_patterns(spark, tmp_path):
         (f"{CARD} is the invoice", [("card", CARD, 0.6)]),
         ("pay 4111 1111 1111 1112", []),
         (f"to {IBAN}, not {IBAN[:-1]}3", [("iban", IBAN, 0.8)]),
+        ("BE68 5390 0754 7034 BIC ABCDBEBB", [("iban", "BE68 5390 0754 7034", 0.8)]),
+        ("AT611904300234573201 EUR 5", [("iban", "AT611904300234573201", 0.8)]),
+        ("ES91 2100 0418 4502 0005 1332.", [("iban", "ES91 2100 0418 4502 0005 1332", 0.8)]),
+        ("BE68 5390 0754 7035 BIC ABCDBEBB", []),
         ("version 1.2.3.4", [("ip", "1.2.3.4", 0.5)]),
+        ("host [2001:db8::8a2e:7334]:443", [("ip", "2001:db8::8a2e:7334", 1.0)]),
+        ("2001:DB8:0:0:8:800:200C:417A.", [("ip", "2001:DB8:0:0:8:800:200C:417A", 0.7)]),
+        ("10/Oct/2000:13:55:36 00:1a:2b:3c:4d:5e 2001::db8::1 face::add 2001:1:2:3:4:5:6:7:8", []),
         ("SSN: 078-05-1120", [("ssn", "078-05-1120", 0.6)]),
         ("part 078-05-1120, ssn 000-05-1120".replace(",", "," + " " * 30), []),
         ("call 030 1234 5678", [("phone", "030 1234 5678", 0.6)]),
