@@ -7,11 +7,15 @@ collisions reach a threshold. See Huang et al., "Query-Aware Locality-Sensitive
 Approximate Nearest Neighbor Search" (2015). One more coordinate turns the largest inner product
 into the smallest distance, as in Neyshabur and Srebro (2015).
 
+Windows grow by whole pages of an array. The vectors in any run of pages are the difference of two
+stored bit sets, so collisions are counted for 64 vectors at a time, however wide the windows are.
+
 Every vector is indexed, in shards of bounded size. Each block of queries visits each shard, and
 the best of all shards are merged.
 """
 
 from dataclasses import dataclass
+from itertools import pairwise
 from math import ceil, inf, sqrt
 from typing import Self
 
@@ -27,8 +31,9 @@ _HALF_WINDOW = 1.4
 # Distances between unit vectors end at 2. The last step takes in whatever is still outside.
 _RADII = (0.25, 0.5, 1.0, sqrt(2), 2.0, inf)
 _CALIBRATION_DIRECTIONS = 4096
-# So many places can be compared with a window in the time that it takes to visit one entry.
-_COMPARISONS_PER_VISIT = 16
+_PAGES_PER_ARRAY = 256
+_QUERIES_AT_ONCE = 16
+_WORD = np.dtype("<u8")
 _FOUND = pa.struct(
     {"query_id": pa.int64(), "vec_id": pa.list_(pa.int64()), "score": pa.list_(pa.float64())}
 )
@@ -77,8 +82,9 @@ def nearest_neighbours(
         found = []
         if len(block) and len(shard):
             index = _Index.of(shard["vec_id"].to_numpy(), matrix_of(shard["embedding"]), search)
-            own_ids, wanted = block["vec_id"].to_pylist(), matrix_of(block["embedding"])
-            found = [(own, *index.search(query, own, k)) for own, query in zip(own_ids, wanted)]
+            for first in range(0, len(block), _QUERIES_AT_ONCE):
+                some = block.slice(first, _QUERIES_AT_ONCE)
+                found += index.search(some["vec_id"].to_pylist(), matrix_of(some["embedding"]), k)
         return pa.Table.from_struct_array(pa.array(found, _FOUND))
 
     found = (
@@ -123,9 +129,8 @@ class _Index:
         axes: A column per projection.
         origins: A shift for each projection that keeps its values apart from those of the others,
             so that one binary search serves all arrays.
-        values: The sorted arrays, shifted, one after the other.
-        rows: The vector behind each of the ``values``.
-        places: Per projection, where each vector lies in its sorted array.
+        fences: The shifted value at which each page starts, for one array after the other.
+        before: For each page, the exclusive or of the bit sets of all earlier pages.
         threshold: The collisions that a vector within the radius has, with the wanted recall.
     """
 
@@ -134,9 +139,8 @@ class _Index:
     longest: float
     axes: np.ndarray
     origins: np.ndarray
-    values: np.ndarray
-    rows: np.ndarray
-    places: np.ndarray
+    fences: np.ndarray
+    before: np.ndarray
     threshold: int
 
     @classmethod
@@ -154,47 +158,93 @@ class _Index:
         collisions = (np.abs(at_radius @ axes) <= _HALF_WINDOW).sum(axis=1)
         threshold = int(np.quantile(collisions, 1 - search.recall))
 
-        origins = 8 * sqrt(size) * np.arange(search.projections)
-        projected = (on_sphere @ axes + origins).T
-        rows = projected.argsort(axis=1).astype(np.min_scalar_type(len(ids)))
-        values = np.take_along_axis(projected, rows, axis=1).ravel()
-        places = np.ascontiguousarray(rows.argsort(axis=1, kind="stable"), rows.dtype)
-        return cls(ids, vectors, longest, axes, origins, values, rows.ravel(), places, threshold)
-
-    def search(self, query: np.ndarray, own_id: int, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The best ids and scores. Windows grow until the ``k``-th best lies within the radius."""
-        direction = directions_of(query[None])[0]
-        centres = direction @ self.axes[:-1] + self.origins
-        windows = self.values.searchsorted([centres, centres])
-        collisions, is_open = np.zeros(len(self.ids), np.int64), self.ids != own_id
-        ids, scores, enough = self.ids[:0], np.zeros(0), inf
+        origins = 10 * sqrt(size) * np.arange(search.projections)
+        fences, before = _paged(axes.T @ on_sphere.T + origins[:, None])
+        # An array's first page starts below all its windows, and above those of the array before.
+        fences[:, 0] = origins - 5 * sqrt(size)
+        return cls(ids, vectors, longest, axes, origins, fences.ravel(), before, threshold)
+
+    def search(
+        self, query_ids: list[int], queries: np.ndarray, k: int
+    ) -> list[tuple[int, np.ndarray, np.ndarray]]:
+        """Each query's id, with its best ids and their scores.
+
+        The windows of a query grow until its ``k``-th best lies within the radius.
+        """
+        directions = directions_of(queries)
+        lengths = np.einsum("ij,ij->i", queries, directions)
+        centres = directions @ self.axes[:-1] + self.origins
+        found = [(own_id, self.ids[:0], np.zeros(0)) for own_id in query_ids]
+        verified = np.zeros((len(queries), self.before.shape[1]), _WORD)
+        searching, enough = np.arange(len(queries)), np.full(len(queries), inf)
         for radius in _RADII:
-            reach = min(_HALF_WINDOW * min(radius, enough), 3 * sqrt(len(self.axes)))
-            wider = self.values.searchsorted([centres - reach, centres + reach])
-            collisions, windows = self._widened(collisions, windows, wider), wider
-            frequent = np.flatnonzero(is_open & (collisions >= self.threshold))
-            is_open[frequent] = False
-            verified = inner_products(self.vectors[frequent], query)
-            ids, scores = _best(np.append(ids, self.ids[frequent]), np.append(scores, verified), k)
-            if len(ids) == k:
-                cosine = scores[-1] / self.longest / (query @ direction)
-                enough = sqrt(max(2 - 2 * cosine, 0))
-            if enough <= radius:
+            frequent = self._frequent(centres[searching], np.minimum(enough[searching], radius))
+            fresh = frequent & ~verified[searching]
+            verified[searching] |= fresh
+            has_fresh = fresh.any(axis=1)
+            for query, members in zip(searching[has_fresh], fresh[has_fresh], strict=True):
+                own_id, ids, scores = found[query]
+                rows = _members_of(members, len(self.ids))
+                rows = rows[self.ids[rows] != own_id]
+                exact = inner_products(self.vectors.take(rows, axis=0), queries[query])
+                ids, scores = _best(np.append(ids, self.ids[rows]), np.append(scores, exact), k)
+                found[query] = own_id, ids, scores
+                if len(ids) == k:
+                    cosine = scores[-1] / self.longest / lengths[query]
+                    enough[query] = sqrt(max(2 - 2 * cosine, 0))
+            if not len(searching := np.flatnonzero(enough > radius)):
                 break
-        return ids, scores
-
-    def _widened(
-        self, collisions: np.ndarray, windows: np.ndarray, wider: np.ndarray
-    ) -> np.ndarray:
-        """The collisions once the windows, given by their starts and stops, have grown."""
-        starts, stops = np.append(wider[0], windows[1]), np.append(windows[0], wider[1])
-        if (stops - starts).sum() * _COMPARISONS_PER_VISIT < len(self.rows):
-            entered = np.concatenate([self.rows[slice(*ends)] for ends in zip(starts, stops)])
-            return collisions + np.bincount(entered, minlength=len(self.ids))
-        firsts = len(self.ids) * np.arange(len(self.places))
-        start, stop = (wider - firsts).astype(self.places.dtype)[:, :, None]
-        inside = (self.places - start < stop - start).view(np.uint8)
-        return inside.sum(axis=0, dtype=np.min_scalar_type(len(self.places)))
+        return found
+
+    def _frequent(self, centres: np.ndarray, radii: np.ndarray) -> np.ndarray:
+        """For each query, the bit set of the vectors whose collisions reach the threshold."""
+        reach = np.minimum(_HALF_WINDOW * radii, 3 * sqrt(len(self.axes)))
+        starts, stops = self.fences.searchsorted([centres.T - reach, centres.T + reach])
+        windows = self.before.take(stops, axis=0)
+        windows ^= self.before.take(starts - 1, axis=0)
+        return _in_at_least(windows, self.threshold)
+
+
+def _paged(projected: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sort each row and cut it into pages: their first values, and the bit sets before them."""
+    arrays, count = projected.shape
+    rows, page_rows, words = projected.argsort(), ceil(count / _PAGES_PER_ARRAY), ceil(count / 64)
+    fences = np.take_along_axis(projected, rows[:, ::page_rows], axis=1)
+    pages = fences.shape[1] * np.arange(arrays)[:, None] + np.arange(count) // page_rows
+    before = np.zeros((fences.size + 1, words), _WORD)
+    cells, bits = (pages + 1) * words + (rows >> 6), 1 << (rows & 63).astype(_WORD)
+    np.add.at(before.ravel(), cells.ravel(), bits.ravel())
+    for earlier, page in pairwise(before):
+        page ^= earlier
+    return fences, before
+
+
+def _in_at_least(sets: np.ndarray, threshold: int) -> np.ndarray:
+    """The members of ``threshold`` or more of the bit sets along the first axis.
+
+    Counts are held as one bit set per binary digit, and half of them are added to the other half
+    until one is left.
+    """
+    digits = [sets]
+    while (count := len(digits[0])) > 1:
+        if count % 2:
+            digits = [np.concatenate([digit, np.zeros_like(digit[:1])]) for digit in digits]
+        (one, other), *higher = (digit.reshape(2, -1, *sets.shape[1:]) for digit in digits)
+        digits, carry = [one ^ other], one & other
+        for one, other in higher:
+            either = one ^ other
+            digits.append(either ^ carry)
+            carry = one & other | either & carry
+        digits.append(carry)
+    reached = ~np.zeros_like(sets[0])
+    for place, (digit,) in enumerate(digits):
+        reached = reached & digit if threshold >> place & 1 else reached | digit
+    return reached
+
+
+def _members_of(bits: np.ndarray, count: int) -> np.ndarray:
+    flags = np.unpackbits(bits.view(np.uint8), count=count, bitorder="little")
+    return np.flatnonzero(flags.view(bool))
 
 
 def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:

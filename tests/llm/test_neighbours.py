@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from routeloom.llm.neighbours import CollisionSearch, nearest_neighbours
+from routeloom.llm.neighbours import CollisionSearch, _in_at_least, nearest_neighbours
 from tests.llm.corpora import ODD_VECTORS, vectors
 from tests.support import rows_of
 
@@ -31,6 +31,15 @@ def test_scores_are_exact_and_recall_is_above_nine_tenths(spark, shape):
     assert np.mean([np.isin(*lists).mean() for lists in zip(nearest, ids)]) >= 0.95
 
 
+@pytest.mark.parametrize("windows", [1, 2, 7, 49, 64])
+def test_collisions_counted_in_bit_sets_equal_plain_sums(windows):
+    inside = np.random.default_rng(windows).random((windows, 3, 256)) < np.linspace(0, 1, 256)
+    sets = np.packbits(inside, axis=2).view(np.uint64)
+    for threshold in range(windows + 1):
+        frequent = np.unpackbits(_in_at_least(sets, threshold).view(np.uint8), axis=1)
+        assert (frequent == (inside.sum(axis=0) >= threshold)).all()
+
+
 def test_ties_go_to_the_smaller_id_among_many_copies(spark):
     rows = vectors(spark, [(key, [0.1, 0.7, 0.3] * 7) for key in range(300)])
     found = nearest_neighbours(rows.where("vec_id = 2"), rows, 4, CollisionSearch(shard_rows=70))
