@@ -7,14 +7,15 @@ number of slots, every source is then less than one block away from its target.
 "Proportionate Progress: A Notion of Fairness in Resource Allocation" (1996).
 
 Weights are whole-numbered shares, so the schedule repeats after as many slots as there are
-shares. One such period is all that is ever worked out in one place; a block finds its slot by a
-join. Positions within a source come from a two-level prefix sum, so no task gets a whole source.
+shares. One such period is worked out by ranges of slots in :mod:`routeloom.llm.pfair`; a block
+finds its slot by a join. Sources stay in tables, so there may be any number of them. Positions
+within a source come from a two-level prefix sum, so no task gets a whole source.
 """
 
-import heapq
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
-from math import ceil, floor
+from itertools import accumulate
+from math import ceil
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
@@ -22,10 +23,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-MAX_PERIOD = 100_000
+from routeloom.llm.pfair import period_of, period_turns
+from routeloom.llm.scratch import stored
+from routeloom.operators.skew import join_skewed
 
-_OTHERS = -1
-_MIN_OWN_SHARE = 20
+# How the key of a stream begins. Keys are never null, and sort in this order.
+_OTHERS, _NAMED, _UNNAMED = "012"
 _STRETCHES_PER_TASK = 16
 
 
@@ -42,17 +45,15 @@ class TargetMix:
     others: int = 0
 
     def __post_init__(self) -> None:
-        shares = [*self.shares.values(), self.others]
-        if min(shares) < 0 or max(sum(shares), len(self.shares)) > MAX_PERIOD:
-            raise ValueError(f"shares must not be negative, nor add up to more than {MAX_PERIOD}")
+        if min([*self.shares.values(), self.others]) < 0:
+            raise ValueError("shares must not be negative")
 
 
-def evenest_mix(docs: DataFrame, budget: float = 0.8) -> TargetMix:
-    """The most even weights at which the sources last for a ``budget`` share of all documents.
+def evenest_mix(docs: DataFrame, budget: float = 0.8) -> DataFrame:
+    """The most even quotas that add up to a ``budget`` share of all documents.
 
     Small sources are used whole, and the large ones share the rest equally. See Chung et al.,
-    "UniMax" (2023). Sources too small for a precise share of their own are pooled, so at most
-    5,000 names are collected however many there are.
+    "UniMax" (2023). Returns one row per ``source``, with its ``quota`` of documents.
     """
     sizes = docs.groupBy(F.col("source").cast("string").alias("source")).count()
     # N documents make at most sqrt(2 N) different sizes.
@@ -64,25 +65,23 @@ def evenest_mix(docs: DataFrame, budget: float = 0.8) -> TargetMix:
         if cap <= size:
             break
         missing, unspent = missing - size * sources, unspent - sources
-    total = sum(min(size, cap) * sources for size, sources in histogram)
-    if not total:
-        return TargetMix({})
-
-    quota = F.least("count", F.lit(cap))
-    named = sizes.where(quota * MAX_PERIOD >= _MIN_OWN_SHARE * total).select("source", quota)
-    quotas, scale = dict(named.collect()), min(MAX_PERIOD / total, 1)
-    shares = {source: floor(quota * scale) for source, quota in quotas.items()}
-    return TargetMix(shares, floor((total - sum(quotas.values())) * scale))
+    return sizes.select("source", F.least("count", F.lit(cap)).alias("quota"))
 
 
 def schedule_sources(
-    docs: DataFrame, mix: TargetMix, block_size: int = 8, size: Column | None = None, seed: int = 0
+    docs: DataFrame,
+    mix: TargetMix | DataFrame,
+    block_size: int = 8,
+    size: Column | None = None,
+    seed: int = 0,
 ) -> DataFrame:
     """Give every row its place in a stream that holds the sources at their target weights.
 
     Args:
         docs: Rows with ``doc_id`` and ``source``.
         mix: The target. Sources without rows are left out of it, and the others keep their ratios.
+            A table of ``source`` and ``quota`` gives each source as many shares as its quota takes
+            blocks. One period then serves all quotas in full, even those of less than a block.
         block_size: The ``size`` of a block. A row belongs to the block in which it starts.
         size: What a row counts for, such as its tokens; 1 if not given, null or less than that.
         seed: Decides the order of the rows within each source.
@@ -93,52 +92,47 @@ def schedule_sources(
         whether that slot comes before the first one for which a source has nothing left.
 
     Rows of a source without a share have no slot and are not in the mix. Rows with the same id,
-    null included, follow each other in no particular order. Texts play no part.
+    null included, follow each other in no particular order. Texts play no part. Of blocks with
+    equal deadlines, that of the larger share goes first, and then that of the smaller name.
+
+    The result reads two tables that stay in the shared folder: the sources, and one period.
     """
-    spark, names = docs.sparkSession, sorted(mix.shares, key=lambda name: (name is None, name))
-    named = _small_table(spark, "stream long, name string", enumerate(names))
     size = F.lit(1) if size is None else F.greatest(size.cast("long"), F.lit(1))
     draw = F.xxhash64("doc_id", F.lit(seed))
-    rows = (
-        docs.select(F.struct("*").alias("doc"), "source", size.alias("size"), draw.alias("draw"))
-        .join(named, F.col("source").cast("string").eqNullSafe(F.col("name")), "left")
-        .withColumn("stream", F.coalesce("stream", F.lit(_OTHERS)))
-    )
-    totals = dict(rows.groupBy("stream").sum("size").collect())
-    shares = {_OTHERS: mix.others} | {stream: mix.shares[name] for stream, name in enumerate(names)}
-    shares = {stream: share for stream, share in shares.items() if share and stream in totals}
-    period, owners = sum(shares.values()), earliest_deadline_first(shares)
-    phases = ((phase, *owner) for phase, owner in enumerate(owners))
-    turns = _small_table(spark, "phase long, stream long, turn long", phases)
-    weights = _small_table(spark, "stream long, share long", shares.items())
-    blocks = {stream: -(-totals[stream] // block_size) for stream in shares}
-    end_of_mix = min(
-        (
-            blocks[stream] // shares[stream] * period + phase
-            for phase, (stream, turn) in enumerate(owners)
-            if turn == blocks[stream] % shares[stream]
-        ),
-        default=0,
-    )
+    rows = docs.select(F.struct("*").alias("doc"), "source", size.alias("size"), draw.alias("draw"))
+    rows, targets = _keyed(rows, mix, block_size)
+    totals = rows.groupBy("key").agg(_rounded_up(F.sum("size"), F.lit(block_size)).alias("blocks"))
+    streams = _numbered(totals.join(targets.where("share != 0"), "key"))
+
+    # A period of P slots has at most sqrt(2 P) different shares.
+    groups = streams.groupBy("share").agg(F.min("stream"), F.count("*")).collect()
+    shares = {first: share for share, first, _ in groups}
+    peers = {first: count for _, first, count in groups}
+    if min(shares.values(), default=0) < 0:
+        raise ValueError("quotas must not be negative")
+    period, turns = period_of(shares, peers), stored(period_turns(docs.sparkSession, shares, peers))
 
     block, share = F.col("block"), F.col("share")
     slot = _quotient(block, share) * period + F.col("phase")
-    return (
-        _with_positions(rows)
-        .join(weights, "stream", "left")
+    missing = streams.withColumn("block", F.col("blocks")).withColumn("turn", block % share)
+    end_of_mix = missing.join(turns, ["stream", "turn"]).agg(F.min(slot)).first()[0] or 0
+
+    placed = (
+        _with_positions(rows, streams.drop("blocks"))
         .withColumn("block", _quotient(F.col("position"), F.lit(block_size)))
         .withColumn("turn", block % share)
-        .join(turns, ["stream", "turn"], "left")
-        .select(
-            "doc",
-            F.coalesce(share / max(period, 1), F.lit(0.0)).alias("weight"),
-            "block",
-            "position",
-            _quotient(block * period, share).alias("release"),
-            _quotient((block + 1) * period + share - 1, share).alias("deadline"),
-            slot.alias("slot"),
-            F.coalesce(slot < end_of_mix, F.lit(False)).alias("in_mix"),
-        )
+    )
+    # Both factors grow with the corpus, so their product may not fit 64 bits.
+    scaled = block.cast("decimal(19,0)") * period
+    return join_skewed(placed, turns, ["stream", "turn"], "left", told_apart_by="position").select(
+        "doc",
+        F.coalesce(share / max(period, 1), F.lit(0.0)).alias("weight"),
+        "block",
+        "position",
+        _quotient(scaled, share).alias("release"),
+        _rounded_up(scaled + period, share).alias("deadline"),
+        slot.alias("slot"),
+        F.coalesce(slot < end_of_mix, F.lit(False)).alias("in_mix"),
     )
 
 
@@ -147,26 +141,39 @@ def mixed_documents(schedule: DataFrame) -> DataFrame:
     return schedule.where("in_mix").orderBy("slot", "position").select("doc.*")
 
 
-def earliest_deadline_first(shares: Mapping[int, int]) -> list[tuple[int, int]]:
-    """For each slot of one period, the stream and which of its blocks gets it.
-
-    Of equal deadlines, the stream with the smaller number goes first.
-    """
-    period, owners = sum(shares.values()), []
-    unreleased, released = [(0, stream, 0) for stream in sorted(shares)], []
-    for slot in range(period):
-        while unreleased and unreleased[0][0] <= slot:
-            _, stream, block = heapq.heappop(unreleased)
-            deadline = -(-(block + 1) * period // shares[stream])
-            heapq.heappush(released, (deadline, stream, block))
-        _, stream, block = heapq.heappop(released)
-        owners.append((stream, block))
-        heapq.heappush(unreleased, ((block + 1) * period // shares[stream], stream, block + 1))
-    return owners
-
-
-def _with_positions(rows: DataFrame) -> DataFrame:
-    """Add the summed ``size`` of the stream's rows with a lower ``draw``."""
+def _keyed(
+    rows: DataFrame, mix: TargetMix | DataFrame, block_size: int
+) -> tuple[DataFrame, DataFrame]:
+    """``rows`` with the ``key`` of their stream, and a table of each key's ``share``."""
+    key = F.coalesce(F.concat(F.lit(_NAMED), F.col("source").cast("string")), F.lit(_UNNAMED))
+    spark, rows = rows.sparkSession, rows.withColumn("key", key)
+    if isinstance(mix, DataFrame):
+        quota = F.ceil(F.sum("quota")).cast("long")
+        share = F.when(quota > 0, _rounded_up(quota, F.lit(block_size))).otherwise(quota)
+        return rows, mix.groupBy(key.alias("key")).agg(share.alias("share"))
+
+    named = _small_table(spark, "source string, share long", mix.shares.items())
+    named = named.select(key.alias("key"), "share")
+    others = _small_table(spark, "key string, share long", [(_OTHERS, mix.others)])
+    own_key = F.when(F.col("share").isNotNull(), F.col("key")).otherwise(_OTHERS)
+    rows = rows.join(F.broadcast(named), "key", "left").withColumn("key", own_key).drop("share")
+    return rows, named.union(others)
+
+
+def _numbered(streams: DataFrame) -> DataFrame:
+    """Add the number of each ``stream``, counted from 0 by falling ``share`` and then ``key``."""
+    places = {"part": F.spark_partition_id(), "stream": F.monotonically_increasing_id()}
+    ordered = stored(streams.orderBy(F.desc("share"), "key").withColumns(places))
+    parts = sorted(ordered.groupBy("part").agg(F.min("stream"), F.count("*")).collect())
+    firsts = accumulate((count for _, _, count in parts), initial=0)
+    shifts = ((part, first - lowest) for (part, lowest, _), first in zip(parts, firsts))
+    shifts = _small_table(streams.sparkSession, "part int, shift long", shifts)
+    shifted = ordered.join(F.broadcast(shifts), "part")
+    return shifted.withColumn("stream", F.col("stream") + F.col("shift")).drop("part", "shift")
+
+
+def _with_positions(rows: DataFrame, streams: DataFrame) -> DataFrame:
+    """Add the stream's columns, and the summed ``size`` of its rows with a lower ``draw``."""
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     stretch = F.shiftright("draw", 64 - (tasks * _STRETCHES_PER_TASK).bit_length())
     rows = rows.withColumn("stretch", stretch)
@@ -174,19 +181,22 @@ def _with_positions(rows: DataFrame) -> DataFrame:
     def size_before(window: WindowSpec) -> Column:
         return F.sum("size").over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
 
-    stretches = rows.groupBy("stream", "stretch").agg(F.sum("size").alias("size"))
-    start = size_before(Window.partitionBy("stream").orderBy("stretch"))
-    starts = stretches.select("stream", "stretch", start.alias("start"))
-    within = Window.partitionBy("stream", "stretch").orderBy("draw", "source", "size")
-    placed = rows.join(starts, ["stream", "stretch"])
+    stretches = rows.groupBy("key", "stretch").agg(F.sum("size").alias("size"))
+    start = size_before(Window.partitionBy("key").orderBy("stretch"))
+    starts = stretches.select("key", "stretch", start.alias("start")).join(streams, "key", "left")
+    within = Window.partitionBy("key", "stretch").orderBy("draw", "source", "size")
+    placed = rows.join(starts, ["key", "stretch"])
     return placed.withColumn("position", F.col("start") + size_before(within))
 
 
 def _small_table(spark: SparkSession, columns: str, rows: Iterable[tuple]) -> DataFrame:
-    """A table of at most :data:`MAX_PERIOD` rows, marked for broadcast."""
     table = pa.array(list(rows), pa.struct(to_arrow_schema(StructType.fromDDL(columns))))
-    return F.broadcast(spark.createDataFrame(pa.Table.from_struct_array(table)))
+    return spark.createDataFrame(pa.Table.from_struct_array(table))
 
 
 def _quotient(dividend: Column, divisor: Column) -> Column:
     return F.call_function("div", dividend, divisor)
+
+
+def _rounded_up(dividend: Column, divisor: Column) -> Column:
+    return _quotient(dividend + divisor - 1, divisor)

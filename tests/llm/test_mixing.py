@@ -8,13 +8,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from routeloom.llm.mixing import (
-    TargetMix,
-    earliest_deadline_first,
-    evenest_mix,
-    mixed_documents,
-    schedule_sources,
-)
+from routeloom.llm.mixing import TargetMix, evenest_mix, mixed_documents, schedule_sources
+from routeloom.llm.pfair import earliest_deadline_first, least_backlogs
 from tests import support
 from tests.llm.corpora import documents
 from tests.support import bag, rows_of
@@ -41,6 +36,74 @@ def test_no_source_is_ever_a_whole_block_off(shares):
     assert largest_deviation([key for key, _ in earliest_deadline_first(shares)], shares) < 1
 
 
+@settings(max_examples=300, deadline=None, derandomize=True, database=None)
+@given(
+    groups=st.lists(st.tuples(st.integers(1, 30), st.integers(1, 4)), min_size=1, max_size=6),
+    length=st.integers(1, 40),
+)
+def test_ranges_of_slots_give_the_schedule_of_a_single_run(groups, length):
+    shares, peers, singly = {}, {}, []
+    for share, count in groups:
+        shares[len(singly)], peers[len(singly)] = share, count
+        singly += [share] * count
+    period, owners, lows, backlogs = sum(singly), [], {}, {}
+    for start in range(0, period, length):
+        slots = range(start, min(start + length, period))
+        owners += earliest_deadline_first(shares, peers, slots, backlogs)
+        for first, block, low in least_backlogs(shares, peers, slots):
+            backlogs[first] = lows[first, block] = min(low, lows.get((first, block), low))
+
+    served = [0] * len(singly)
+    for slot in range(period):
+        _, stream = min(
+            (-(-(served[stream] + 1) * period // share), stream)
+            for stream, share in enumerate(singly)
+            if served[stream] * period // share <= slot
+        )
+        assert owners[slot] == (stream, served[stream])
+        served[stream] += 1
+
+
+def assert_each_source_is_scheduled_by_its_own_share(schedule, shares):
+    names, period = sorted(shares, key=lambda name: (-shares[name], name)), sum(shares.values())
+    owners = earliest_deadline_first({stream: shares[name] for stream, name in enumerate(names)})
+    phases = {(names[stream], turn): phase for phase, (stream, turn) in enumerate(owners)}
+    for row in schedule.select("doc.source", "*").drop("doc").toArrow().to_pylist():
+        source, block, share = row["source"], row["block"], shares[row["source"]]
+        assert row["weight"] == share / period
+        assert row["release"] == block * period // share <= row["slot"]
+        assert row["deadline"] == -(-(block + 1) * period // share) > row["slot"]
+        assert row["slot"] == block // share * period + phases[source, block % share]
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_a_hot_source_among_thousands_is_held_to_its_quota(spark):
+    source = F.when(F.col("id") < 60_000, (F.col("id") % 6000).cast("string")).otherwise("hot")
+    docs = spark.range(70_000).select(F.col("id").alias("doc_id"), source.alias("source"))
+    schedule = schedule_sources(docs, evenest_mix(docs), block_size=2)
+    sources = [*map(str, range(6000)), "hot"]
+    assert bag(mixed_documents(schedule).select("source")) == {(name,): 10 for name in sources}
+    assert schedule.count() == 70_000
+    assert_each_source_is_scheduled_by_its_own_share(schedule, dict.fromkeys(sources, 5))
+
+
+def test_sources_of_less_than_a_block_are_used_whole(spark):
+    source = F.when(F.col("id") < 10_000, "hot").otherwise(F.col("id").cast("string"))
+    docs = spark.range(30_000).select(F.col("id").alias("doc_id"), source.alias("source"))
+    with support.settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        schedule = schedule_sources(docs, evenest_mix(docs))
+    tail = dict.fromkeys(map(str, range(10_000, 30_000)), 1)
+    assert_each_source_is_scheduled_by_its_own_share(schedule, tail | {"hot": 500})
+    mixed = Counter(row.source for row in mixed_documents(schedule).collect())
+    assert mixed == tail | {"hot": 4008}
+
+
+def test_a_long_period_keeps_its_exact_shares(spark):
+    shares = {"a": 100_003, "b": 50_021, "c": 7}
+    schedule = schedule_sources(of_sources(spark, dict.fromkeys(shares, 100)), TargetMix(shares))
+    assert_each_source_is_scheduled_by_its_own_share(schedule, shares)
+
+
 def test_the_stream_holds_the_target_until_a_source_runs_out(spark):
     docs = of_sources(spark, {"hot": 400, "rare": 40, None: 60, "x": 30, "y": 30, "barred": 5})
     mix = TargetMix({"hot": 5, "rare": 2, None: 1, "barred": 0, "absent": 9}, others=1)
@@ -72,12 +135,13 @@ def test_blocks_can_be_measured_in_text_and_odd_rows_get_places_of_their_own(spa
     assert bag(schedule.select("doc.source", "position", "slot")) == Counter(expected)
 
 
-def test_the_evenest_mix_uses_small_sources_whole_and_pools_tiny_ones(spark):
+def test_the_evenest_mix_uses_small_sources_whole_however_many_there_are(spark):
     docs = of_sources(spark, {"hot": 600, "warm": 300, None: 100})
-    assert evenest_mix(docs, budget=0.6) == TargetMix({"hot": 250, "warm": 250, None: 100})
+    assert dict(evenest_mix(docs, budget=0.6).collect()) == {"hot": 250, "warm": 250, None: 100}
     source = F.when(F.col("id") < 10_000, "hot").otherwise(F.col("id").cast("string"))
     long_tail = spark.range(30_000).select(source.alias("source"))
-    assert evenest_mix(long_tail) == TargetMix({"hot": 4000}, others=20_000)
+    quotas = dict.fromkeys(map(str, range(10_000, 30_000)), 1) | {"hot": 4000}
+    assert dict(evenest_mix(long_tail).collect()) == quotas
 
 
 def test_an_empty_table_stays_empty_and_shares_are_checked(spark):
@@ -85,3 +149,6 @@ def test_an_empty_table_stays_empty_and_shares_are_checked(spark):
     assert schedule_sources(docs, evenest_mix(docs)).isEmpty()
     with pytest.raises(ValueError, match="negative"):
         TargetMix({"a": -1})
+    docs = of_sources(spark, {"a": 1})
+    with pytest.raises(ValueError, match="negative"):
+        schedule_sources(docs, docs.select("source", F.lit(-1).alias("quota")))
