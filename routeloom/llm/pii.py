@@ -295,15 +295,16 @@ def _spans(text: Column, recognizers: Sequence[Recognizer], min_score: float) ->
 def _proposed(text: Column, recognizer: Recognizer) -> Column:
     """The spans of one recognizer, unconfirmed ones without a score; null if there is no match."""
 
-    def spans(matches: Column, gaps: Column) -> Column:
+    def spans(matches: Column, gaps: Column, wide: Column) -> Column:
         def span(end: Column, place: Column) -> Column:
             match = matches[place]
-            before = F.right(gaps[place], F.lit(_CHARS_BEFORE))
-            after = F.left(gaps[place + 1], F.lit(_CHARS_AFTER))
+            start = end - F.length(match)
+            before = _between(wide, F.greatest(start - _CHARS_BEFORE, F.lit(0)), start)
+            after = _between(wide, end, end + _CHARS_AFTER)
             score = _score(recognizer, F.concat_ws(" ", before, after))
             return F.struct(
                 F.lit(recognizer.kind).alias("kind"),
-                (end - F.length(match)).alias("start"),
+                start.alias("start"),
                 end.alias("end"),
                 F.when(recognizer.confirms(match), score).alias("score"),
                 F.lit(recognizer.name).alias("recognizer"),
@@ -312,10 +313,15 @@ def _proposed(text: Column, recognizer: Recognizer) -> Column:
         strides = F.transform(matches, lambda match, place: F.length(gaps[place]) + F.length(match))
         return F.transform(_running(strides, _plus), span)
 
-    gaps = F.split(text, recognizer.pattern)
+    def located(matches: Column) -> Column:
+        return _let(
+            F.split(text, recognizer.pattern),
+            lambda gaps: _let(F.encode(text, "UTF-32"), lambda wide: spans(matches, gaps, wide)),
+        )
+
     return _let(
         F.regexp_extract_all(text, F.lit(recognizer.pattern), 0),
-        lambda matches: F.when(F.size(matches) > 0, _let(gaps, lambda cut: spans(matches, cut))),
+        lambda matches: F.when(F.size(matches) > 0, located(matches)),
     )
 
 
@@ -337,22 +343,22 @@ def _outermost(spans: Column) -> Column:
     return _with_reach(spans, uncovered)
 
 
-def _replaced(text: Column, spans: Column) -> Column:
+def _between(wide: Column, start: Column, end: Column) -> Column:
     """In UTF-32 a slice takes time by its own length, and not by its distance from the start."""
+    # The decoder swallows a leading byte order mark, so it is given one that is not the text's.
+    marked = F.concat(F.lit(b"\0\0\xfe\xff"), F.substr(wide, 4 * start + 1, 4 * (end - start)))
+    return F.decode(marked, "UTF-32")
 
-    def between(wide: Column, start: Column, end: Column) -> Column:
-        # The decoder swallows a leading byte order mark, so it is given one that is not the text's.
-        marked = F.concat(F.lit(b"\0\0\xfe\xff"), F.substr(wide, 4 * start + 1, 4 * (end - start)))
-        return F.decode(marked, "UTF-32")
 
+def _replaced(text: Column, spans: Column) -> Column:
     def joined(ordered: Column, reach: Column, wide: Column) -> Column:
         def up_to_tag(span: Column, place: Column) -> Column:
             kept_from = _before(reach, place)
             tag = F.format_string("<%s>", upper_case(span["kind"]))
-            kept = between(wide, kept_from, span["start"])
+            kept = _between(wide, kept_from, span["start"])
             return F.when(span["start"] >= kept_from, F.concat(kept, tag))
 
-        tail = between(wide, F.element_at(reach, -1), F.shiftright(F.length(wide), 2))
+        tail = _between(wide, F.element_at(reach, -1), F.shiftright(F.length(wide), 2))
         return F.concat_ws("", F.transform(ordered, up_to_tag), tail)
 
     return _let(

@@ -82,6 +82,22 @@ def test_checksums_confirm_and_context_words_adjust(spark, text, expected):
     assert found_in(spark, text) == expected
 
 
+def test_context_words_count_across_neighbouring_matches(spark):
+    first, second = "078-05-1120", "219-09-9999"
+    expected = {
+        f"SSN: {first}, {second}": "SSN: <SSN>, <SSN>",
+        "phone 555-123-4567 or 555-987-6543": "phone <PHONE> or <PHONE>",
+        # The context is 40 code points before a match and 20 after it.
+        f"\ufeffé SSN {first}{'🛩' * 25}{second}": f"\ufeffé SSN <SSN>{'🛩' * 25}<SSN>",
+        f"\ufeffé SSN {first}{'🛩' * 26}{second}": f"\ufeffé SSN <SSN>{'🛩' * 26}{second}",
+        f"{first}{'🛩' * 5}{second} SSN": f"<SSN>{'🛩' * 5}<SSN> SSN",
+        f"{first}{'🛩' * 6}{second} SSN": f"{first}{'🛩' * 6}<SSN> SSN",
+    }
+    redacted = redact_personal_data(documents(spark, enumerate(expected)))
+    assert [row["text"] for row in rows_of(redacted, "doc_id")] == list(expected.values())
+    assert found_in(spark, f"SSN: {first}, {second}") == [("ssn", first, 0.6), ("ssn", second, 0.6)]
+
+
 def test_redaction_changes_only_spans_and_their_length(spark):
     texts = ["\ufeff🛩 a@b.cd\ufeff é 10.0.0.1 z", "1.2.3.4@b.cd", f"{CARD}a@b.cd!"]
     docs = documents(spark, with_odd_rows(texts))
