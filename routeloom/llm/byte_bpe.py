@@ -10,7 +10,8 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 from routeloom.llm.arrays import bounds_of
-from routeloom.llm.texts import Words, slices_of, utf8_of
+from routeloom.llm.memory import release_freed_memory
+from routeloom.llm.texts import Words, in_portions, slices_of, utf8_of
 
 # The code points of all white space beyond ASCII.
 _WIDE_SPACES = (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
@@ -33,31 +34,33 @@ class ByteBpe:
     @classmethod
     def of(cls, definition: str) -> Self:
         """The tokenizer that the content of a ``tokenizers`` JSON file defines."""
-        parts = json.loads(definition)
-        splitter = parts["pre_tokenizer"] or {}
-        if (
-            parts["normalizer"]
-            or splitter.get("type") != "ByteLevel"
-            or splitter["add_prefix_space"]
-            or not splitter.get("use_regex", True)
-            or not all(token["special"] for token in parts["added_tokens"])
-        ):
-            raise ValueError("needs a plain byte-level tokenizer that leaves its input as it is")
+        token_bytes = _token_bytes(definition)
         tokenizer = Tokenizer.from_str(definition)
         tokenizer.encode_special_tokens = True
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        vocabulary = parts["model"]["vocab"]
-        token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
-        token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         return cls(tokenizer, token_bytes)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of non-null texts, one after the other, and the bounds of each text in them."""
         may_cut = _safe_cuts()
-        words = Words.between_cuts(texts, may_cut)
-        spelled = self._encode_words(words.distinct, may_cut).take(words.indices)
-        return spelled.values.to_numpy(), spelled.offsets.to_numpy()[bounds_of(words.lengths)]
+        portions = [Words.between_cuts(some, may_cut) for some in in_portions(texts)]
+        release_freed_memory()
+        distinct = pa.concat_arrays([words.distinct for words in portions]).dictionary_encode()
+        release_freed_memory()
+        spellings = self._encode_words(distinct.dictionary, may_cut)
+        release_freed_memory()
+
+        ends = bounds_of([len(words.distinct) for words in portions])[1:-1]
+        placed = list(zip(portions, np.split(distinct.indices.to_numpy(), ends), strict=True))
+        sizes = np.diff(spellings.offsets.to_numpy())
+        starts = bounds_of([sizes[places][words.indices].sum() for words, places in placed])
+        ids, bounds = np.empty(starts[-1], "<u4"), [starts[:1]]
+        for start, (words, places) in zip(starts[:-1], placed, strict=True):
+            spelled = spellings.take(places[words.indices])
+            ids[start : start + len(spelled.values)] = spelled.values.to_numpy()
+            bounds.append(start + spelled.offsets.to_numpy()[bounds_of(words.lengths)[1:]])
+        return ids, np.concatenate(bounds)
 
     def _encode_words(self, words: pa.BinaryArray, may_cut: np.ndarray) -> pa.ListArray:
         """Calls cost more than words, so words go in as runs wherever the joint is a safe cut."""
@@ -78,6 +81,24 @@ class ByteBpe:
         return pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
 
 
+def _token_bytes(definition: str) -> np.ndarray:
+    """The bytes of text for each id, which are fixed only in a plain byte-level tokenizer."""
+    parts = json.loads(definition)
+    splitter = parts["pre_tokenizer"] or {}
+    if (
+        parts["normalizer"]
+        or splitter.get("type") != "ByteLevel"
+        or splitter["add_prefix_space"]
+        or not splitter.get("use_regex", True)
+        or not all(token["special"] for token in parts["added_tokens"])
+    ):
+        raise ValueError("needs a plain byte-level tokenizer that leaves its input as it is")
+    vocabulary = parts["model"]["vocab"]
+    token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
+    token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+    return token_bytes
+
+
 def _safe_cuts() -> np.ndarray:
     """For two bytes, whether the pattern splits between them whatever stands around them.
 

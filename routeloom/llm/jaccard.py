@@ -29,10 +29,11 @@ from routeloom.llm.arrays import (
     places_within,
     starts_run,
 )
+from routeloom.llm.memory import release_freed_memory
 from routeloom.llm.partenum import PartEnum
 from routeloom.llm.scratch import Scratch, stored
 from routeloom.llm.tally import Blocking, Counts, Tally
-from routeloom.llm.texts import Words, ids_and_texts, whole_text
+from routeloom.llm.texts import Words, ids_and_texts, in_portions, whole_text
 from routeloom.llm.tiles import Forest, candidates_in
 from routeloom.operators.skew import join_skewed
 
@@ -134,7 +135,7 @@ def _sets(
 
     def sign(block: pa.RecordBatch, frequencies: np.ndarray) -> pa.Table:
         shingles, members, sizes = _shingle_sets(block["text"], shingle_words)
-        is_shared, bounds = frequencies[members] > 1, bounds_of(sizes)
+        is_shared, bounds = (frequencies > 1)[members], bounds_of(sizes)
         shareable = np.diff(bounds_of(is_shared)[bounds])
         shared, keys = [[]] * len(block), [[]] * len(block)
         for row in np.flatnonzero((sizes > 0) & scheme.is_similar(shareable, sizes, shareable)):
@@ -153,6 +154,14 @@ def _sets(
 
 def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct shingles, the sets of all texts as places among them, and the size of each."""
+    hashes, sizes = zip(*(_own_shingles(some, width) for some in in_portions(texts)), strict=True)
+    hashes = np.concatenate(hashes)
+    release_freed_memory()
+    return *distinct_hashes(hashes), np.concatenate(sizes)
+
+
+def _own_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct shingles of every text in turn, in rising order, and how many each text has."""
     words = Words.between_spaces(pc.ascii_lower(texts))
     counts = np.maximum(words.lengths - width + 1, words.lengths > 0)
     # Each text is followed by blanks, which fill up the only shingle of a short one.
@@ -165,7 +174,8 @@ def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray,
     shingles, places = distinct_hashes(hashes[starts])
     memberships = np.sort(owners_of(counts).astype(np.int64) << 32 | places)
     memberships = memberships[starts_run(memberships)]
-    return shingles, memberships & (2**32 - 1), np.bincount(memberships >> 32, minlength=len(texts))
+    sizes = np.bincount(memberships >> 32, minlength=len(texts))
+    return shingles[memberships & (2**32 - 1)], sizes
 
 
 def _groups(sets: DataFrame, scheme: PartEnum, chunk_shingles: int, scratch: Scratch) -> DataFrame:
@@ -202,6 +212,7 @@ def _compare(visits: DataFrame, scheme: PartEnum) -> DataFrame:
     def compare(tile: pa.Table) -> pa.Table:
         sizes, lengths = tile["size"].to_numpy(), pc.list_value_length(tile["shared"]).to_numpy()
         shingles, places = distinct_hashes(pc.list_flatten(tile["shared"]).to_numpy().view("u8"))
+        release_freed_memory()
         members = np.split(places, bounds_of(lengths)[1:-1])
         forest, is_own = Forest(tile), np.zeros(len(shingles), bool)
         for row, others in candidates_in(tile):

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routeloom.llm.arrays import owners_of, starts_run
+from routeloom.llm.memory import releasing_memory
 from routeloom.llm.shipping import broadcast
 from routeloom.llm.texts import ids_and_texts, in_blocks, whole_text
 
@@ -87,7 +88,7 @@ def learn_languages(docs: DataFrame, dimensions: int = 2048) -> LanguageProfiles
     if labelled.select("lang").distinct().count() * dimensions > _MAX_COMPONENTS:
         raise ValueError(f"lang has more than {_MAX_COMPONENTS // dimensions} distinct values")
     components = (
-        labelled.mapInArrow(bundle, "lang string, vector array<long>")
+        labelled.mapInArrow(releasing_memory(bundle), "lang string, vector array<long>")
         .select("lang", F.posexplode("vector").alias("dimension", "part"))
         .groupBy("lang", "dimension")
         .agg(F.sum("part").alias("component"))
@@ -145,7 +146,7 @@ def keep_languages(
 
     # Other columns pass under plain names, since ``mapInArrow`` cannot take every name.
     plain = docs.toDF(*(n if n == "text" else f"_{place}" for place, n in enumerate(docs.columns)))
-    return plain.mapInArrow(keep, plain.schema).toDF(*docs.columns)
+    return plain.mapInArrow(releasing_memory(keep), plain.schema).toDF(*docs.columns)
 
 
 def _bundles(texts: pa.Array, groups: np.ndarray, dimensions: int) -> tuple[np.ndarray, np.ndarray]:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from routeloom.llm.arrays import bounds_of
 from routeloom.llm.byte_bpe import ByteBpe
+from routeloom.llm.memory import release_freed_memory, releasing_memory
 from routeloom.llm.shipping import broadcast
 from routeloom.llm.texts import in_blocks, slices_of, utf8_of, whole_text
 
@@ -97,8 +98,9 @@ def pack_examples(
             first_id = block["partition"][0].as_py() * _SEQUENCES_PER_PARTITION + sequences
             yield _pieces(placed, first_id, block["doc_id"], ids, lengths, prompts)
             sequences += len(placed)
+            del block, ids, placed
 
-    return examples.mapInArrow(pack, _PIECES)
+    return examples.mapInArrow(releasing_memory(pack), _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, length: int, pad_id: int = 0) -> DataFrame:
@@ -172,7 +174,7 @@ def _tokenized(
     halves = np.repeat(bounds, 2)[:-1]
     halves[1::2] += block["prompt_bytes"].to_numpy()
     ids, cuts = tokenizer.encode(slices_of(content, halves))
-    cuts = cuts.astype(np.int64)
+    release_freed_memory()
     return np.insert(ids, cuts[2::2], end_id), np.diff(cuts[::2]) + 1, np.diff(cuts)[::2]
 
 

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from routeloom.llm.arrays import bounds_of, distinct_hashes, run_bounds
+from routeloom.llm.memory import release_freed_memory, releasing_memory
 from routeloom.llm.scratch import Scratch
 from routeloom.llm.texts import in_blocks
 
@@ -78,7 +79,7 @@ class Tally:
                     for family, counts in enumerate(count(_rows_in(packed))):
                         yield from _requests(family, 0, sender.as_py(), counts, ranges).to_batches()
 
-        requests = blocks.mapInArrow(send, _REQUESTS)
+        requests = blocks.mapInArrow(releasing_memory(send), _REQUESTS)
         return cls(blocks, scratch.table(_replies(requests, senders, ranges, blocking.fan_out)))
 
     def size_of(self, family: int) -> tuple[int, int]:
@@ -92,7 +93,9 @@ class Tally:
         """What ``use`` makes of each block and its totals, in the order that they were counted."""
 
         def apply(block: pa.Table, replies: pa.Table) -> pa.Table:
-            return use(_rows_in(block["rows"][0]), _totals_in(replies))
+            result = use(_rows_in(block["rows"][0]), _totals_in(replies))
+            release_freed_memory()
+            return result
 
         paired = self.blocks.groupBy("sender").cogroup(self.replies.groupBy("sender"))
         return paired.applyInArrow(apply, schema)
@@ -110,7 +113,7 @@ def _blocks(rows: DataFrame, blocking: Blocking) -> DataFrame:
             size = block["text"].nbytes
             yield pa.record_batch({"rows": [packed.getvalue().to_pybytes()], "text_bytes": [size]})
 
-    blocks = rows.mapInArrow(pack, "rows binary, text_bytes long")
+    blocks = rows.mapInArrow(releasing_memory(pack), "rows binary, text_bytes long")
     return blocks.withColumn("sender", F.monotonically_increasing_id())
 
 
@@ -158,9 +161,11 @@ def _requests(family: int, own_range: int, sender: int, found: Counts, ranges: i
 def _summed(requests: pa.Table) -> tuple[Counts, list[np.ndarray]]:
     """The sums over some requests, and for each request the places of its keys among them."""
     asked = [np.cumsum(gaps) for gaps in _unpacked(requests["keys"])]
-    keys, places = distinct_hashes(np.concatenate(asked))
+    ends = bounds_of([len(part) for part in asked])[1:-1]
+    asked = np.concatenate(asked)
+    keys, places = distinct_hashes(asked)
     sums = np.bincount(places, np.concatenate(_unpacked(requests["counts"]))).astype(np.int64)
-    return (keys, sums), np.split(places, bounds_of([len(part) for part in asked])[1:-1])
+    return (keys, sums), np.split(places, ends)
 
 
 def _answer_from_sums(requests: pa.Table) -> pa.Table:
@@ -177,6 +182,7 @@ def _answers(
     requests: pa.Table, totals: np.ndarray, places: list[np.ndarray], keys: int, occurrences: int
 ) -> pa.Table:
     """One reply per request. The lowest sender's carries the group's part of the family's size."""
+    release_freed_memory()
     is_first = np.arange(len(requests)) == requests["sender"].to_numpy().argmin()
     return (
         requests.select(["family", "sender_range", "sender", "key_range"])

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import Self
 
 import numpy as np
@@ -11,7 +12,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from routeloom.llm.arrays import bounds_of
+from routeloom.llm.arrays import bounds_of, run_bounds
+
+_PORTION_BYTES = 2**19
 
 
 def whole_text(name: str = "text") -> Column:
@@ -40,12 +43,20 @@ def in_blocks(
             held.append(batch[start:stop])
             room, start = room - (bounds[stop] - bounds[start]), stop
             if room <= 0:
-                yield pa.concat_batches(held)
-                held, room = [], block_bytes
+                # A slice keeps its whole batch alive, so none is held while the block is in use.
+                held, room = [pa.concat_batches(held)], block_bytes
+                yield held.pop()
     if held:
         yield pa.concat_batches(held)
 
 
+def in_portions(texts: pa.Array) -> list[pa.Array]:
+    """Non-null texts in one or more short runs, for steps that need many times their size."""
+    starts = bounds_of(pc.binary_length(texts).to_numpy())[:-1]
+    ends = pairwise(run_bounds(starts // _PORTION_BYTES))
+    return [texts[start:stop] for start, stop in ends] or [texts]
+
+
 def utf8_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of non-null texts, one after the other, and the bounds of each text in them."""
     texts = texts.cast(pa.binary())
